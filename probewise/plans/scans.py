@@ -7,8 +7,6 @@ produced by ``spark.read.format("binaryFile")``).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +20,7 @@ from ..schema import INTENSITY, NORMALIZED, PROBE, PROBESET, SAMPLE, TRANSCRIPT_
 from ..session import checkpoint_dir, scratch_path
 from ..sources import cel
 from ..sources.tables import read_design, read_table
-from . import jobs
+from . import jobs, outputs
 
 OUTPUT_SUFFIX = ".background_corrected.parquet"
 LATE_AFTER_DAYS = 7
@@ -202,31 +200,10 @@ def ingest(spark: SparkSession, files: DataFrame, listing: DataFrame, tc_map: Da
     checkpoint_dir(spark)
     corrected = corrected_from(ann.annotate(cel.read_cel(todo), tc_map, TRANSCRIPT_CLUSTER)).checkpoint()
     named = corrected.withColumn("_output", F.concat(output_stem(), F.lit(OUTPUT_SUFFIX)))
-    staging = output_dir.rstrip("/") + f"/_staging-{uuid.uuid4().hex}"
-    named.repartition("_output").write.mode("errorifexists").partitionBy("_output").parquet(staging)
-    _publish(spark, staging, output_dir)
+    outputs.write_per_key(named, "_output", output_dir)
     return corrected.select(SAMPLE, PROBE, TRANSCRIPT_CLUSTER, INTENSITY)
 
 
-def _publish(spark: SparkSession, staging: str, output_dir: str) -> None:
-    """Rename each staged partition folder to its output name; existing outputs are left alone."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = src.getFileSystem(conf)
-    if not fs.exists(src):
-        return
-    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("_output="):
-            continue
-        target = jvm.org.apache.hadoop.fs.Path(output_dir.rstrip("/") + "/" + unescape(name[len("_output="):]))
-        if not fs.exists(target):
-            fs.rename(status.getPath(), target)
-    fs.delete(src, True)
-
-
 def ingest_scans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     _, tc_map = _maps(spark, data_dir)
     base = output_dir or scratch_path(spark, "corrected_store")
