@@ -50,24 +50,26 @@ def median_polish(matrix: np.ndarray, max_iterations: int = 10, eps: float = 0.0
     converged = False
     s = 0.0
     it = 0
-    for it in range(1, max_iterations + 1):
-        cm = _nanmedian(r, axis=0) if n_rows else np.full(n_cols, np.nan)
-        r -= cm[np.newaxis, :]
-        col_eff = col_eff + cm
-        d = _nanmedian(row_eff) if n_rows else np.nan
-        row_eff = row_eff - d
-        overall += d
-        rm = _nanmedian(r, axis=1) if n_cols else np.full(n_rows, np.nan)
-        r -= rm[:, np.newaxis]
-        row_eff = row_eff + rm
-        d = _nanmedian(col_eff) if n_cols else np.nan
-        col_eff = col_eff - d
-        overall += d
-        s = float(np.nansum(np.abs(r)))
-        if s == 0 or abs(s - previous) <= eps * s:
-            converged = True
-            break
-        previous = s
+    # NaN - NaN warnings are expected: missing cells stay missing.
+    with np.errstate(invalid="ignore"):
+        for it in range(1, max_iterations + 1):
+            cm = _nanmedian(r, axis=0) if n_rows else np.full(n_cols, np.nan)
+            r -= cm[np.newaxis, :]
+            col_eff = col_eff + cm
+            d = _nanmedian(row_eff) if n_rows else np.nan
+            row_eff = row_eff - d
+            overall += d
+            rm = _nanmedian(r, axis=1) if n_cols else np.full(n_rows, np.nan)
+            r -= rm[:, np.newaxis]
+            row_eff = row_eff + rm
+            d = _nanmedian(col_eff) if n_cols else np.nan
+            col_eff = col_eff - d
+            overall += d
+            s = float(np.nansum(np.abs(r)))
+            if s == 0 or abs(s - previous) <= eps * s:
+                converged = True
+                break
+            previous = s
     return PolishFit(r, row_eff, col_eff, float(overall), it, converged, s)
 
 
