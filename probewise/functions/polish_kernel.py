@@ -6,7 +6,6 @@ iteration sweeps columns first, then rows; each target stops on its own.
 
 from __future__ import annotations
 
-import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +23,22 @@ class PolishFit:
 
 
 def _nanmedian(a: np.ndarray, axis=None):
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore", RuntimeWarning)
-        return np.nanmedian(a, axis=axis)
+    """Median skipping NaN, averaging the two middle values; NaN when nothing is left.
+
+    One sort (NaN sorts last) and a gather: much cheaper than ``np.nanmedian``
+    on the small matrices most targets have.
+    """
+    if axis is None:
+        a = a.reshape(-1)
+        axis = 0
+    srt = np.sort(a, axis=axis)
+    n = np.count_nonzero(~np.isnan(srt), axis=axis)
+    lo = np.expand_dims(np.maximum((n - 1) // 2, 0), axis)
+    hi = np.expand_dims(np.maximum(n // 2, 0), axis)
+    with np.errstate(invalid="ignore"):
+        med = (np.take_along_axis(srt, lo, axis) + np.take_along_axis(srt, hi, axis)) / 2.0
+    med = np.squeeze(med, axis=axis)
+    return np.where(n > 0, med, np.nan)
 
 
 def median_polish(matrix: np.ndarray, max_iterations: int = 10, eps: float = 0.01) -> PolishFit:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,15 +47,6 @@ def _lookup(ranked: DataFrame, means: DataFrame, rank_col: str, out: str, broadc
     return ranked.join(F.broadcast(m) if broadcast else m, rank_col, "left")
 
 
-def largest_sample(df: DataFrame, value: str = INTENSITY, sample: str = SAMPLE) -> int:
-    """Rows with a value in the largest sample: the number of ranks, hence rank-mean rows.
-
-    A scan with a partial aggregation, far cheaper than the ranking itself.
-    """
-    row = df.where(F.col(value).isNotNull()).groupBy(sample).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
 def quantile_normalize(df: DataFrame, target: str, value: str = INTENSITY,
                        tiebreak: Sequence[str] | None = None, ties: str = "first",
                        sample: str = SAMPLE, max_broadcast_ranks: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -66,14 +58,17 @@ def quantile_normalize(df: DataFrame, target: str, value: str = INTENSITY,
     averaging the two neighbours for a half rank).  Null values stay null.
     Output: sample, probe, target, normalized_intensity_value.
 
-    The rank-mean table is broadcast when the largest sample has at most
-    ``max_broadcast_ranks`` values; otherwise it is joined by a shuffle on rank.
+    The ranked rows feed both the rank means and the lookup, so they are
+    persisted and ranked once.  The rank-mean table (one row per rank, as many
+    as the largest sample has values) is broadcast when it has at most
+    ``max_broadcast_ranks`` rows; otherwise it is joined by a shuffle on rank.
     """
-    bc = largest_sample(df, value, sample) <= max_broadcast_ranks
     if tiebreak is None:
         tiebreak = (PROBE, target)
     ranked = rank_within_sample(df.select(sample, PROBE, target, value), value, tiebreak, sample)
-    means = rank_means(ranked, value)
+    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+    means = rank_means(ranked, value).persist(StorageLevel.MEMORY_AND_DISK)
+    bc = means.count() <= max_broadcast_ranks
     out_cols = [sample, PROBE, target]
     if ties == "first":
         res = _lookup(ranked, means, RANK, NORMALIZED, bc)

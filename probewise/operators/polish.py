@@ -1,8 +1,8 @@
 """Summarization: log2, probe matrices and median polish per target.
 
 Targets are polished independently.  Ordinary targets are shuffled once by
-target and fitted by a NumPy kernel inside ``applyInArrow`` (Arrow batches, no
-per-row Python).  A hot target whose rows exceed ``hot_rows`` never goes to one
+target and fitted by a NumPy kernel inside ``mapInArrow`` tasks that take many
+targets per Arrow batch (no per-row Python).  A hot target whose rows exceed ``hot_rows`` never goes to one
 task: it is polished by alternating exact ``median`` aggregations over its
 columns and rows, with each iteration's residuals checkpointed to the shared
 checkpoint folder.  Both paths compute the same fit.
@@ -132,11 +132,61 @@ def _kernel(target: str, output: str, align: str, max_iterations: int, eps: floa
 
 
 def polish_groups(df: DataFrame, target: str, output: str = "expression", align: str = "position",
-                  max_iterations: int = 10, eps: float = 0.01) -> DataFrame:
-    """Median polish every target in ``df`` (target, sample, probe, value) inside grouped Arrow tasks."""
+                  max_iterations: int = 10, eps: float = 0.01, partitions: int | None = None) -> DataFrame:
+    """Median polish every target in ``df`` (target, sample, probe, value) with the NumPy kernel.
+
+    One shuffle puts each target's rows in one partition, sorted by target; a
+    ``mapInArrow`` task then walks its Arrow batches, cuts them at target
+    boundaries (carrying a target that spans a batch edge) and fits many
+    targets per Python call, so thousands of small targets cost little more
+    than a few large ones.
+    """
     schema = _output_schema(target, df.schema[target].dataType, output)
-    fn = _kernel(target, output, align, max_iterations, eps, schema)
-    return df.select(target, SAMPLE, PROBE, VALUE).groupBy(target).applyInArrow(fn, schema)
+    fit = _kernel(target, output, align, max_iterations, eps, schema)
+    flush_rows = 65536
+
+    def run(batches):
+        import pyarrow.compute as pc
+        pending: list[pa.Table] = []
+        out: list[pa.Table] = []
+        out_rows = 0
+
+        def emit(tables):
+            nonlocal out_rows
+            for t in tables:
+                out.append(t)
+                out_rows += t.num_rows
+
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            tbl = pa.Table.from_batches([batch])
+            keys = tbl.column(target).combine_chunks()
+            change = pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(change) + 1
+            if pending and pending[-1].column(target)[0] != keys[0]:
+                emit([fit(pa.concat_tables(pending))])
+                pending = []
+            if len(starts) == 0:
+                pending.append(tbl)
+            else:
+                first = tbl.slice(0, int(starts[0]))
+                emit([fit(pa.concat_tables(pending + [first]) if pending else first)])
+                pending = []
+                bounds = list(starts) + [tbl.num_rows]
+                emit([fit(tbl.slice(int(a), int(b - a))) for a, b in zip(bounds[:-2], bounds[1:-1])])
+                pending = [tbl.slice(int(bounds[-2]))]
+            if out_rows >= flush_rows:
+                yield from pa.concat_tables(out).to_batches()
+                out, out_rows = [], 0
+        if pending:
+            emit([fit(pa.concat_tables(pending))])
+        if out:
+            yield from pa.concat_tables(out).to_batches()
+
+    data = df.select(target, SAMPLE, PROBE, VALUE)
+    shuffled = data.repartition(partitions, target) if partitions else data.repartition(target)
+    return shuffled.sortWithinPartitions(target).mapInArrow(run, schema)
 
 
 # ---------------------------------------------------------------------------

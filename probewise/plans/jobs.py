@@ -83,7 +83,9 @@ def summarize_job(spark: SparkSession, input_path: str, output_path: str, num_fi
     df, _, value = conform_intensities(lowered.where(F.col(target).isNotNull()))
     out = summarize(df, target, value, hot_rows=hot_rows)
     if num_files is None:
-        num_files = df.select(SAMPLE).distinct().count() or 1
+        # one file per sample: count samples on the (small) expression table
+        out = out.persist()
+        num_files = out.select(SAMPLE).distinct().count() or 1
     write_parquet(out, output_path, num_files)
     return spark.read.parquet(output_path)
 
