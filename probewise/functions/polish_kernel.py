@@ -22,7 +22,7 @@ class PolishFit:
     abs_residual: float        # sum of absolute residuals after the last iteration
 
 
-def _nanmedian(a: np.ndarray, axis=None):
+def nanmedian(a: np.ndarray, axis=None):
     """Median skipping NaN, averaging the two middle values; NaN when nothing is left.
 
     One sort (NaN sorts last) and a gather: much cheaper than ``np.nanmedian``
@@ -65,16 +65,16 @@ def median_polish(matrix: np.ndarray, max_iterations: int = 10, eps: float = 0.0
     # NaN - NaN warnings are expected: missing cells stay missing.
     with np.errstate(invalid="ignore"):
         for it in range(1, max_iterations + 1):
-            cm = _nanmedian(r, axis=0) if n_rows else np.full(n_cols, np.nan)
+            cm = nanmedian(r, axis=0) if n_rows else np.full(n_cols, np.nan)
             r -= cm[np.newaxis, :]
             col_eff = col_eff + cm
-            d = _nanmedian(row_eff) if n_rows else np.nan
+            d = nanmedian(row_eff) if n_rows else np.nan
             row_eff = row_eff - d
             overall += d
-            rm = _nanmedian(r, axis=1) if n_cols else np.full(n_rows, np.nan)
+            rm = nanmedian(r, axis=1) if n_cols else np.full(n_rows, np.nan)
             r -= rm[:, np.newaxis]
             row_eff = row_eff + rm
-            d = _nanmedian(col_eff) if n_cols else np.nan
+            d = nanmedian(col_eff) if n_cols else np.nan
             col_eff = col_eff - d
             overall += d
             s = float(np.nansum(np.abs(r)))
@@ -129,3 +129,63 @@ def layout(samples: np.ndarray, probes: np.ndarray, values: np.ndarray, align: s
     mat = np.full((len(labels), n_cols), np.nan)
     mat[s_idx, col] = values
     return labels, mat, s_idx, col, keys
+
+
+@dataclass
+class StackFit:
+    residuals: np.ndarray      # groups x samples x slots
+    row_effects: np.ndarray    # groups x samples
+    col_effects: np.ndarray    # groups x slots
+    overall: np.ndarray        # per group
+    iterations: np.ndarray     # per group
+    converged: np.ndarray      # per group
+    abs_residual: np.ndarray   # per group
+
+
+def median_polish_stack(stack: np.ndarray, max_iterations: int = 10, eps: float = 0.01) -> StackFit:
+    """``median_polish`` on many matrices of one shape at once (groups x samples x slots).
+
+    Each matrix keeps its own stopping iteration: its state is frozen when its
+    stop test first holds.  Padding a matrix with all-missing rows or columns
+    does not change its fit, so matrices of different sizes can share a stack.
+    """
+    if not isinstance(max_iterations, (int, np.integer)) or isinstance(max_iterations, bool) or max_iterations < 1:
+        raise ValueError("max_iterations must be an integer of at least 1")
+    r = np.array(stack, dtype=np.float64, copy=True)
+    g, n_rows, n_cols = r.shape
+    row_eff, col_eff = np.zeros((g, n_rows)), np.zeros((g, n_cols))
+    overall, previous = np.zeros(g), np.zeros(g)
+    done = np.zeros(g, dtype=bool)
+    out = StackFit(np.empty_like(r), np.empty_like(row_eff), np.empty_like(col_eff), np.zeros(g),
+                   np.full(g, max_iterations, dtype=np.int64), np.zeros(g, dtype=bool), np.zeros(g))
+    with np.errstate(invalid="ignore"):
+        for it in range(1, max_iterations + 1):
+            cm = nanmedian(r, axis=1) if n_rows else np.full((g, n_cols), np.nan)
+            r -= cm[:, np.newaxis, :]
+            col_eff = col_eff + cm
+            d = nanmedian(row_eff, axis=1) if n_rows else np.full(g, np.nan)
+            row_eff = row_eff - d[:, np.newaxis]
+            overall = overall + d
+            rm = nanmedian(r, axis=2) if n_cols else np.full((g, n_rows), np.nan)
+            r -= rm[:, :, np.newaxis]
+            row_eff = row_eff + rm
+            d = nanmedian(col_eff, axis=1) if n_cols else np.full(g, np.nan)
+            col_eff = col_eff - d[:, np.newaxis]
+            overall = overall + d
+            s = np.nansum(np.abs(r), axis=(1, 2))
+            stop = ((s == 0) | (np.abs(s - previous) <= eps * s)) & ~done
+            last = it == max_iterations
+            take = stop | (~done & last)
+            if take.any():
+                out.residuals[take] = r[take]
+                out.row_effects[take] = row_eff[take]
+                out.col_effects[take] = col_eff[take]
+                out.overall[take] = overall[take]
+                out.iterations[take] = it
+                out.converged[stop] = True
+                out.abs_residual[take] = s[take]
+            done |= stop
+            previous = s
+            if done.all():
+                break
+    return out

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.polish_kernel import layout, median_polish
+from ..functions.polish_kernel import nanmedian, layout, median_polish_stack
 from ..plans.joins import lookup_join
 from ..schema import PROBE, SAMPLE, VALUE
 from ..session import checkpoint_dir
@@ -78,57 +78,98 @@ def _null_nan(a: np.ndarray) -> pa.Array:
     return pa.array(a, type=pa.float64(), from_pandas=True)
 
 
-def _kernel(target: str, output: str, align: str, max_iterations: int, eps: float, schema: T.StructType):
-    arrow_schema = None
-
-    def fit(table: pa.Table) -> pa.Table:
-        nonlocal arrow_schema
-        if arrow_schema is None:
-            from pyspark.sql.pandas.types import to_arrow_schema
-            arrow_schema = to_arrow_schema(schema)
-        key = table.column(target)[0]
-        samples = np.asarray(table.column(SAMPLE).to_pylist(), dtype=object)
-        probes = table.column(PROBE).to_numpy(zero_copy_only=False).astype(np.int64)
-        values = table.column(VALUE).to_numpy(zero_copy_only=False).astype(np.float64)
-        labels, mat, s_idx, col, keys = layout(samples, probes, values, align)
-        res = median_polish(mat, max_iterations, eps)
-        if output == "expression":
-            n = len(labels)
-            cols = [pa.array([key.as_py()] * n, type=arrow_schema.field(0).type),
-                    pa.array(labels.tolist(), type=pa.string()),
-                    _null_nan(res.row_effects + res.overall)]
-        elif output == "cells":
-            n = len(values)
-            cols = [pa.array([key.as_py()] * n, type=arrow_schema.field(0).type),
-                    pa.array(samples.tolist(), type=pa.string()),
-                    pa.array(keys[col], type=pa.int64()),
-                    _null_nan(res.residuals[s_idx, col]),
-                    _null_nan(res.col_effects[col]),
-                    _null_nan(res.row_effects[s_idx]),
-                    _null_nan(np.full(n, res.overall))]
-        elif output == "convergence":
-            present = int(np.count_nonzero(~np.isnan(mat)))
-            cols = [pa.array([key.as_py()], type=arrow_schema.field(0).type),
-                    pa.array([mat.shape[0]], type=pa.int64()), pa.array([mat.shape[1]], type=pa.int64()),
-                    pa.array([len(values)], type=pa.int64()),
-                    pa.array([mat.size - present], type=pa.int64()),
-                    pa.array([res.iterations], type=pa.int32()), pa.array([res.converged]),
-                    pa.array([res.abs_residual], type=pa.float64())]
-        else:  # probes
-            absr = np.abs(res.residuals)
-            with np.errstate(all="ignore"):
-                import warnings
-                with warnings.catch_warnings():
-                    warnings.simplefilter("ignore", RuntimeWarning)
-                    med = np.nanmedian(absr, axis=0) if absr.shape[0] else np.full(absr.shape[1], np.nan)
-            n = len(keys)
-            cols = [pa.array([key.as_py()] * n, type=arrow_schema.field(0).type),
-                    pa.array(keys, type=pa.int64()), _null_nan(res.col_effects),
-                    pa.array(np.count_nonzero(~np.isnan(res.residuals), axis=0), type=pa.int64()),
-                    _null_nan(med)]
-        return pa.Table.from_arrays(cols, schema=arrow_schema)
-
-    return fit
+# Stack width ladder: a matrix is padded (with all-missing columns, which do
+# not change its fit) up to the next step, so targets of similar width share a
+# stack.  Stacks are cut to about this many cells.
+_WIDTHS = np.unique(np.round(1.25 ** np.arange(60)).astype(np.int64))
+STACK_CELLS = 2_000_000
+FLUSH_ROWS = 200_000
+
+
+def _width(c: int) -> int:
+    return int(_WIDTHS[np.searchsorted(_WIDTHS, c)]) if c <= _WIDTHS[-1] else c
+
+
+def _fitter(target: str, output: str, align: str, max_iterations: int, eps: float, schema: T.StructType):
+    """Return ``fit_many(tables) -> pa.Table`` fitting one target per input table."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+    arrow_schema = to_arrow_schema(schema)
+    key_type = arrow_schema.field(0).type
+
+    def fit_many(tables: list[pa.Table]) -> pa.Table:
+        groups = []
+        for t in tables:
+            samples = np.asarray(t.column(SAMPLE).to_pylist(), dtype=object)
+            probes = t.column(PROBE).to_numpy(zero_copy_only=False).astype(np.int64)
+            values = t.column(VALUE).to_numpy(zero_copy_only=False).astype(np.float64)
+            labels, mat, s_idx, col, keys = layout(samples, probes, values, align)
+            groups.append((t.column(target)[0].as_py(), samples, values, labels, mat, s_idx, col, keys))
+        buckets: dict[tuple[int, int], list[int]] = {}
+        for i, g in enumerate(groups):
+            r, c = g[4].shape
+            buckets.setdefault((r, _width(c)), []).append(i)
+        fits: list = [None] * len(groups)
+        for (r, c), idx in buckets.items():
+            per = max(1, STACK_CELLS // max(1, r * c))
+            for lo in range(0, len(idx), per):
+                chunk = idx[lo:lo + per]
+                stack = np.full((len(chunk), r, c), np.nan)
+                for j, i in enumerate(chunk):
+                    m = groups[i][4]
+                    stack[j, :m.shape[0], :m.shape[1]] = m
+                sf = median_polish_stack(stack, max_iterations, eps)
+                for j, i in enumerate(chunk):
+                    fits[i] = (sf, j)
+        return _assemble(groups, fits)
+
+    def _assemble(groups, fits) -> pa.Table:
+        keys_out, cols = [], {}
+
+        def add(name, arr):
+            cols.setdefault(name, []).append(arr)
+
+        for (key, samples, values, labels, mat, s_idx, col, keys), (sf, j) in zip(groups, fits):
+            r, c = mat.shape
+            if output == "expression":
+                keys_out.append(np.full(r, key, dtype=object))
+                add("sample", labels)
+                add("value", sf.row_effects[j, :r] + sf.overall[j])
+            elif output == "cells":
+                n = len(values)
+                keys_out.append(np.full(n, key, dtype=object))
+                add("sample", samples)
+                add("slot", keys[col])
+                add("residual", sf.residuals[j][s_idx, col])
+                add("probe_effect", sf.col_effects[j][col])
+                add("sample_effect", sf.row_effects[j][s_idx])
+                add("overall_effect", np.full(n, sf.overall[j]))
+            elif output == "convergence":
+                present = int(np.count_nonzero(~np.isnan(mat)))
+                keys_out.append(np.array([key], dtype=object))
+                for name, v in (("samples", r), ("slots", c), ("cells", len(values)),
+                                ("missing_cells", r * c - present), ("iterations", sf.iterations[j]),
+                                ("converged", sf.converged[j]), ("final_abs_residual", sf.abs_residual[j])):
+                    add(name, np.array([v]))
+            else:  # probes
+                res = sf.residuals[j, :r, :c]
+                keys_out.append(np.full(c, key, dtype=object))
+                add("slot", keys)
+                add("probe_effect", sf.col_effects[j, :c])
+                add("samples", np.count_nonzero(~np.isnan(res), axis=0))
+                add("abs_residual_median", nanmedian(np.abs(res), axis=0) if r else np.full(c, np.nan))
+        arrays = [pa.array(np.concatenate(keys_out).tolist() if keys_out else [], type=key_type)]
+        for field in list(arrow_schema)[1:]:
+            parts = cols.get(field.name, [])
+            data = np.concatenate(parts) if parts else np.array([])
+            if pa.types.is_floating(field.type):
+                arrays.append(_null_nan(data.astype(np.float64)))
+            elif pa.types.is_string(field.type):
+                arrays.append(pa.array(data.tolist(), type=field.type))
+            else:
+                arrays.append(pa.array(data, type=field.type))
+        return pa.Table.from_arrays(arrays, schema=arrow_schema)
+
+    return fit_many
 
 
 def polish_groups(df: DataFrame, target: str, output: str = "expression", align: str = "position",
@@ -137,25 +178,19 @@ def polish_groups(df: DataFrame, target: str, output: str = "expression", align:
 
     One shuffle puts each target's rows in one partition, sorted by target; a
     ``mapInArrow`` task then walks its Arrow batches, cuts them at target
-    boundaries (carrying a target that spans a batch edge) and fits many
-    targets per Python call, so thousands of small targets cost little more
+    boundaries (carrying a target that spans a batch edge) and fits the
+    collected targets together: targets of similar shape are stacked and
+    polished as one 3-D array, so thousands of small targets cost little more
     than a few large ones.
     """
     schema = _output_schema(target, df.schema[target].dataType, output)
-    fit = _kernel(target, output, align, max_iterations, eps, schema)
-    flush_rows = 65536
+    fit_many = _fitter(target, output, align, max_iterations, eps, schema)
 
     def run(batches):
         import pyarrow.compute as pc
-        pending: list[pa.Table] = []
-        out: list[pa.Table] = []
-        out_rows = 0
-
-        def emit(tables):
-            nonlocal out_rows
-            for t in tables:
-                out.append(t)
-                out_rows += t.num_rows
+        pending: list[pa.Table] = []     # pieces of the target still being read
+        ready: list[pa.Table] = []       # complete targets not yet fitted
+        ready_rows = 0
 
         for batch in batches:
             if batch.num_rows == 0:
@@ -163,26 +198,25 @@ def polish_groups(df: DataFrame, target: str, output: str = "expression", align:
             tbl = pa.Table.from_batches([batch])
             keys = tbl.column(target).combine_chunks()
             change = pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False)
-            starts = np.flatnonzero(change) + 1
+            bounds = [0] + list(np.flatnonzero(change) + 1) + [tbl.num_rows]
             if pending and pending[-1].column(target)[0] != keys[0]:
-                emit([fit(pa.concat_tables(pending))])
-                pending = []
-            if len(starts) == 0:
-                pending.append(tbl)
-            else:
-                first = tbl.slice(0, int(starts[0]))
-                emit([fit(pa.concat_tables(pending + [first]) if pending else first)])
+                ready.append(pa.concat_tables(pending))
                 pending = []
-                bounds = list(starts) + [tbl.num_rows]
-                emit([fit(tbl.slice(int(a), int(b - a))) for a, b in zip(bounds[:-2], bounds[1:-1])])
-                pending = [tbl.slice(int(bounds[-2]))]
-            if out_rows >= flush_rows:
-                yield from pa.concat_tables(out).to_batches()
-                out, out_rows = [], 0
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                piece = tbl.slice(int(a), int(b - a))
+                if b < tbl.num_rows:
+                    ready.append(pa.concat_tables(pending + [piece]) if pending else piece)
+                    pending = []
+                else:
+                    pending.append(piece)
+            ready_rows = sum(t.num_rows for t in ready)
+            if ready_rows >= FLUSH_ROWS:
+                yield from fit_many(ready).to_batches()
+                ready = []
         if pending:
-            emit([fit(pa.concat_tables(pending))])
-        if out:
-            yield from pa.concat_tables(out).to_batches()
+            ready.append(pa.concat_tables(pending))
+        if ready:
+            yield from fit_many(ready).to_batches()
 
     data = df.select(target, SAMPLE, PROBE, VALUE)
     shuffled = data.repartition(partitions, target) if partitions else data.repartition(target)
