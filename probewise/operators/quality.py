@@ -14,9 +14,15 @@ from ..schema import INTENSITY, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER
 STORE_COLUMNS = [SAMPLE, PROBE, PROBESET, TRANSCRIPT_CLUSTER, INTENSITY]
 
 
-def dedupe(store: DataFrame) -> DataFrame:
-    """Exactly repeated rows (all columns equal, nulls equal) kept once; one shuffle on the whole row."""
-    return store.select(*STORE_COLUMNS).distinct()
+def dedupe(store: DataFrame, by: str | None = SAMPLE) -> DataFrame:
+    """Exactly repeated rows (all columns equal, nulls equal) kept once.
+
+    Repeats share their sample, so the rows are hash-partitioned by ``by``
+    (sample) and deduplicated inside partitions.  Per-sample windows and
+    aggregations downstream reuse that partitioning instead of shuffling again.
+    """
+    rows = store.select(*STORE_COLUMNS)
+    return (rows.repartition(by) if by else rows).distinct()
 
 
 def classify_rows(store: DataFrame) -> DataFrame:
@@ -25,7 +31,8 @@ def classify_rows(store: DataFrame) -> DataFrame:
     Returns one row per distinct row and status with ``copies``; rows are never
     expanded back, so the work stays a single aggregation.
     """
-    g = store.select(*STORE_COLUMNS).groupBy(*STORE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    g = store.select(*STORE_COLUMNS).repartition(SAMPLE).groupBy(*STORE_COLUMNS) \
+        .agg(F.count(F.lit(1)).alias("_n"))
     v = F.col(INTENSITY)
     first = (F.when(v.isNull(), "null_value")
              .when(v <= 0, "non_positive")
@@ -57,7 +64,9 @@ def sample_qc(store: DataFrame) -> DataFrame:
     i.e. all distinct probes of the store minus the sample's own.  The median is
     exact, over distinct (probe, intensity) pairs.
     """
-    g = store.select(*STORE_COLUMNS).groupBy(*STORE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    # one shuffle on sample serves the dedupe, the per-sample aggregates and the median
+    g = store.select(*STORE_COLUMNS).repartition(SAMPLE).groupBy(*STORE_COLUMNS) \
+        .agg(F.count(F.lit(1)).alias("_n"))
     total_probes = g.select(PROBE).distinct().groupBy().count().scalar()
     v = F.col(INTENSITY)
     per = g.groupBy(SAMPLE).agg(

@@ -64,7 +64,8 @@ def prepare_store(raw: DataFrame, target: str, dedupe: bool = True) -> DataFrame
     """Working rows of a store: repeats once (all stored columns), non-null target, typed columns."""
     lowered = raw.select([F.col(f"`{c}`").alias(c.lower()) for c in raw.columns])
     if dedupe:
-        lowered = lowered.distinct()
+        # repeats share their sample: one shuffle on sample serves the dedupe and the rank window
+        lowered = lowered.repartition(SAMPLE).distinct()
     df, _, value = conform_intensities(lowered.where(F.col(target).isNotNull()))
     return df.withColumnRenamed(value, INTENSITY) if value != INTENSITY else df
 

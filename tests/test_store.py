@@ -87,5 +87,8 @@ def test_approx_rank_means_within_band(spark, sf001):
         lo = sum(v[max(1, math.floor(k - 0.01 * len(v)))] for v in having) / len(having)
         hi = sum(v[min(len(v), math.ceil(k + 0.01 * len(v)))] for v in having) / len(having)
         assert lo - 1e-9 <= got[k] <= hi + 1e-9
-    vals = [got[k] for k in sorted(got)]
-    assert all(a <= b + 1e-9 for a, b in zip(vals, vals[1:]))
+    # non-decreasing wherever the samples having rank k stay the same; when a
+    # shorter sample runs out, the mean over the rest may drop
+    having = {k: sum(len(v) >= k for v in per.values()) for k in got}
+    ks = sorted(got)
+    assert all(got[a] <= got[b] + 1e-9 for a, b in zip(ks, ks[1:]) if having[a] == having[b])
