@@ -25,6 +25,7 @@ from ..session import checkpoint_dir
 SLOT = "slot"
 # A target with more rows than this is polished by distributed aggregation.
 DEFAULT_HOT_ROWS = 4_000_000
+MAX_BROADCAST_HOT = 100_000
 OUTPUTS = ("expression", "cells", "convergence", "probes")
 
 
@@ -173,7 +174,8 @@ def _fitter(target: str, output: str, align: str, max_iterations: int, eps: floa
 
 
 def polish_groups(df: DataFrame, target: str, output: str = "expression", align: str = "position",
-                  max_iterations: int = 10, eps: float = 0.01, partitions: int | None = None) -> DataFrame:
+                  max_iterations: int = 10, eps: float = 0.01, partitions: int | None = None,
+                  partitioned: bool = False) -> DataFrame:
     """Median polish every target in ``df`` (target, sample, probe, value) with the NumPy kernel.
 
     One shuffle puts each target's rows in one partition, sorted by target; a
@@ -181,7 +183,9 @@ def polish_groups(df: DataFrame, target: str, output: str = "expression", align:
     boundaries (carrying a target that spans a batch edge) and fits the
     collected targets together: targets of similar shape are stacked and
     polished as one 3-D array, so thousands of small targets cost little more
-    than a few large ones.
+    than a few large ones.  ``partitioned=True`` promises that ``df`` is
+    already hash-partitioned by target (for example by a deduplication done
+    after a repartition on target), which saves the shuffle.
     """
     schema = _output_schema(target, df.schema[target].dataType, output)
     fit_many = _fitter(target, output, align, max_iterations, eps, schema)
@@ -219,7 +223,10 @@ def polish_groups(df: DataFrame, target: str, output: str = "expression", align:
             yield from fit_many(ready).to_batches()
 
     data = df.select(target, SAMPLE, PROBE, VALUE)
-    shuffled = data.repartition(partitions, target) if partitions else data.repartition(target)
+    if partitioned:
+        shuffled = data
+    else:
+        shuffled = data.repartition(partitions, target) if partitions else data.repartition(target)
     return shuffled.sortWithinPartitions(target).mapInArrow(run, schema)
 
 
@@ -335,11 +342,12 @@ def polish_distributed(df: DataFrame, target: str, output: str = "expression", a
 
 def median_polish_targets(df: DataFrame, target: str, output: str = "expression", align: str = "position",
                           max_iterations: int = 10, eps: float = 0.01,
-                          hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                          hot_rows: int = DEFAULT_HOT_ROWS, partitioned: bool = False) -> DataFrame:
     """Polish every target of ``df`` (target, sample, probe, value on the log2 scale).
 
     Targets with more than ``hot_rows`` rows take the distributed path; the rest
     are fitted by the grouped NumPy kernel.  Rows with a null target are ignored.
+    ``partitioned=True`` promises ``df`` is already hash-partitioned by target.
     """
     if not isinstance(max_iterations, int) or isinstance(max_iterations, bool) or max_iterations < 1:
         raise ValueError("max_iterations must be an integer of at least 1")
@@ -347,20 +355,27 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     hot = data.groupBy(target).count().where(F.col("count") > hot_rows).select(target)
     hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
-    if hot.count() == 0:
-        return polish_groups(data, target, output, align, max_iterations, eps)
-    small = lookup_join(data, hot, target, "left_anti")
-    big = lookup_join(data, hot, target, "left_semi")
-    return polish_groups(small, target, output, align, max_iterations, eps).unionByName(
+    n_hot = hot.count()
+    if n_hot == 0:
+        return polish_groups(data, target, output, align, max_iterations, eps, partitioned=partitioned)
+    # Hot targets number at most rows / hot_rows; a broadcast split keeps the
+    # input's partitioning, a shuffled one does not.
+    broadcast = n_hot <= MAX_BROADCAST_HOT
+    keys = F.broadcast(hot) if broadcast else hot
+    small = data.join(keys, target, "left_anti")
+    big = data.join(keys, target, "left_semi")
+    return polish_groups(small, target, output, align, max_iterations, eps,
+                         partitioned=partitioned and broadcast).unionByName(
         polish_distributed(big, target, output, align, max_iterations, eps))
 
 
 def summarize(df: DataFrame, target: str, value: str, output: str = "expression", align: str = "position",
-              max_iterations: int = 10, eps: float = 0.01, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+              max_iterations: int = 10, eps: float = 0.01, hot_rows: int = DEFAULT_HOT_ROWS,
+              partitioned: bool = False) -> DataFrame:
     """log2 then median polish per target; for ``expression``: target, sample, value.
 
     Null, zero and negative intensities become missing cells.  The expression of
     a sample is its row effect plus the target's overall effect, on the log2 scale.
     """
     logged = log2_values(df.select(target, SAMPLE, PROBE, value), value, VALUE)
-    return median_polish_targets(logged, target, output, align, max_iterations, eps, hot_rows)
+    return median_polish_targets(logged, target, output, align, max_iterations, eps, hot_rows, partitioned)

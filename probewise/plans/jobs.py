@@ -79,10 +79,12 @@ def summarize_job(spark: SparkSession, input_path: str, output_path: str, num_fi
     raw = spark.read.parquet(input_path)
     target = infer_target_level(raw)
     lowered = raw.select([F.col(f"`{c}`").alias(c.lower()) for c in raw.columns])
+    # repeats share their target: one shuffle on target serves the dedupe and the polish
+    lowered = lowered.repartition(target)
     if dedupe:
         lowered = lowered.distinct()
     df, _, value = conform_intensities(lowered.where(F.col(target).isNotNull()))
-    out = summarize(df, target, value, hot_rows=hot_rows)
+    out = summarize(df, target, value, hot_rows=hot_rows, partitioned=True)
     if num_files is None:
         # one file per sample: count samples on the (small) expression table
         out = out.persist()
@@ -91,9 +93,13 @@ def summarize_job(spark: SparkSession, input_path: str, output_path: str, num_fi
     return spark.read.parquet(output_path)
 
 
-def probeset_rows(store: DataFrame) -> DataFrame:
-    """Distinct (sample, probe, probeset, intensity) rows: the probe set view of a store."""
-    return store.select(SAMPLE, PROBE, PROBESET, INTENSITY).distinct()
+def probeset_rows(store: DataFrame, by: str = SAMPLE) -> DataFrame:
+    """Distinct (sample, probe, probeset, intensity) rows: the probe set view of a store.
+
+    Partitioned by ``by`` (sample for normalization, probeset for polishing)
+    so the next step reuses the dedupe's shuffle.
+    """
+    return store.select(SAMPLE, PROBE, PROBESET, INTENSITY).repartition(by).distinct()
 
 
 def normalize_and_summarize(spark: SparkSession, input_path: str, normalized_path: str, expression_path: str,

@@ -148,8 +148,8 @@ def summarize_job(spark: SparkSession, data_dir: str, output_path: str | None =
 
 
 def summarize_probeset_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    rows = jobs.probeset_rows(_store(spark, data_dir))
-    out = polish.summarize(rows, PROBESET, INTENSITY)
+    rows = jobs.probeset_rows(_store(spark, data_dir), by=PROBESET)
+    out = polish.summarize(rows, PROBESET, INTENSITY, partitioned=True)
     path = output_path or scratch_path(spark, "expression_probesets")
     jobs.write_parquet(out, path)
     return spark.read.parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +120,47 @@ def test_normalize_and_summarize_equals_two_jobs(spark, sf001, scratch):
     b = {(r.transcript_cluster, r.sample): r.value for r in second.collect()}
     assert a.keys() == b.keys()
     assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def _pandas_polish(frame, max_iterations=10, eps=0.01):
+    """Tukey's median polish written with pandas medians, as an independent check."""
+    residual = frame.copy()
+    rows = pd.Series(0.0, index=frame.index)
+    cols = pd.Series(0.0, index=frame.columns)
+    overall, previous = 0.0, 0.0
+    for _ in range(max_iterations):
+        cm = residual.median(axis=0)
+        residual = residual - cm
+        cols = cols + cm
+        shift = rows.median()
+        rows, overall = rows - shift, overall + shift
+        rm = residual.median(axis=1)
+        residual = residual.sub(rm, axis=0)
+        rows = rows + rm
+        shift = cols.median()
+        cols, overall = cols - shift, overall + shift
+        s = residual.abs().sum().sum()
+        if s == 0 or abs(s - previous) <= eps * s:
+            break
+        previous = s
+    return rows + overall
+
+
+def test_summarize_job_matches_pandas_brute_force(spark, sf001, scratch):
+    import os
+    src = pd.read_parquet(os.path.join(sf001, "corrected_probes.parquet")).drop_duplicates()
+    src = src[src["transcript_cluster"].notna()].copy()
+    src["value"] = np.where(src["intensity_value"] > 0, np.log2(src["intensity_value"].where(src["intensity_value"] > 0)),
+                            np.nan)
+    expected = {}
+    for tc, g in src.groupby("transcript_cluster"):
+        g = g.sort_values(["sample", "probe", "value"], na_position="last")
+        g["slot"] = g.groupby("sample").cumcount()
+        frame = g.pivot(index="sample", columns="slot", values="value")
+        for s, v in _pandas_polish(frame).items():
+            expected[(tc, s)] = v
+    got = {(r.transcript_cluster, r.sample): r.value
+           for r in store.summarize_job(spark, sf001, os.path.join(scratch, "e")).collect()}
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert (got[k] is None and np.isnan(v)) or abs(got[k] - v) < 1e-9, (k, got[k], v)
