@@ -27,14 +27,17 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the per-sample export files, target level taken from each file's header."""
     return ex.read_exports(_files(spark, data_dir))
 
 
 def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation of each export file: separator, header, target level, line counts and malformed lines."""
     return ex.export_file_check(_files(spark, data_dir))
 
 
 def infer_target_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file, its target level from the header names (null when neither target column exists)."""
     return ex.infer_target_level(_files(spark, data_dir))
 
 
@@ -66,6 +69,7 @@ def convert_exports_from(spark: SparkSession, files: DataFrame, output_dir: str,
 
 
 def convert_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Convert accepted export files to one Parquet output each; rejected files are reported with a reason."""
     base = output_dir or scratch_path(spark, "converted")
     return convert_exports_from(spark, _files(spark, data_dir), base, base.rstrip("/") + "_rejected")
 
@@ -83,6 +87,7 @@ def normalize_exports_from(rows: DataFrame) -> DataFrame:
 
 
 def normalize_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantile normalization of the exported samples, separately per target level."""
     return normalize_exports_from(ex.read_exports(_files(spark, data_dir)))
 
 
@@ -98,6 +103,7 @@ def summarize_exports_from(rows: DataFrame) -> DataFrame:
 
 
 def summarize_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalization and median polish of the exported samples, separately per target level."""
     return summarize_exports_from(ex.read_exports(_files(spark, data_dir)))
 
 
@@ -193,5 +199,6 @@ def read_sample_tsv(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def write_sample_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                      compression: str | None = "gzip") -> DataFrame:
+    """Write the cluster-level store as one tab-separated text file per sample (gzipped) and read it back."""
     rows = store_rows(read_corrected(spark, table_path(data_dir, "corrected_probes")))
     return write_sample_tsv_from(rows, output_dir or scratch_path(spark, "sample_tsv"), compression)

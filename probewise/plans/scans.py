@@ -42,14 +42,17 @@ def _map_for(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
 # --- decoding and checks ---------------------------------------------------
 
 def read_cel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded intensities of every scan, one file per sample name (the latest), every cell of the array."""
     return cel.read_cel(_files(spark, data_dir))
 
 
 def cel_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation of every scan file: format, size, decodability, reason and duplicate sample names."""
     return cel.cel_file_check(_files(spark, data_dir))
 
 
 def scan_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header facts of each decodable scan: version, size, algorithm, scan time, masked and outlier counts."""
     return cel.scan_headers(_files(spark, data_dir))
 
 
@@ -64,6 +67,7 @@ def late_scans_from(headers: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
 
 
 def late_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan files arriving more than a week after their scan, or earlier-scanned than a file that arrived before them."""
     return late_scans_from(cel.scan_headers(_files(spark, data_dir)))
 
 
@@ -82,6 +86,7 @@ def scan_qc_from(raw: DataFrame, tc_map: DataFrame) -> DataFrame:
 
 
 def scan_qc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-scan raw intensity summary over all cells and PM cells, to spot failed or saturated arrays."""
     _, tc_map = _maps(spark, data_dir)
     return scan_qc_from(cel.read_cel(_files(spark, data_dir)), tc_map)
 
@@ -89,18 +94,22 @@ def scan_qc(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- annotation and correction ---------------------------------------------
 
 def annotate_scans(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Decoded scans restricted to PM probes with their target at ``target`` level, one row per map row."""
     return ann.annotate(cel.read_cel(_files(spark, data_dir)), _map_for(spark, data_dir, target), target)
 
 
 def annotate_scans_tc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded scans restricted to PM probes with their transcript clusters, fanning out per map row."""
     return annotate_scans(spark, data_dir, TRANSCRIPT_CLUSTER)
 
 
 def annotate_scans_ps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded scans restricted to PM probes with their probe set names."""
     return annotate_scans(spark, data_dir, PROBESET)
 
 
 def background_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scan, the fitted background model (mu, sigma, alpha) from its annotated PM intensities."""
     annotated = annotate_scans(spark, data_dir, TRANSCRIPT_CLUSTER)
     return bg.background_params(annotated)
 
@@ -117,6 +126,7 @@ def corrected_from(annotated: DataFrame) -> DataFrame:
 
 
 def background_correct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotated PM intensities replaced by their expected true signal under each scan's fitted model."""
     return corrected_from(annotate_scans(spark, data_dir, TRANSCRIPT_CLUSTER))
 
 
@@ -133,6 +143,7 @@ def _corrected_durable(spark: SparkSession, data_dir: str, target: str) -> DataF
 
 
 def normalize_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Background-corrected scan intensities quantile-normalized across all scans at cluster level."""
     corrected = _corrected_durable(spark, data_dir, TRANSCRIPT_CLUSTER)
     return norm.quantile_normalize(corrected, TRANSCRIPT_CLUSTER)
 
@@ -144,6 +155,7 @@ def expression_from(corrected: DataFrame, target: str) -> DataFrame:
 
 
 def summarize_transcripts_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized scan intensities summarized into one log2 value per cluster and scan."""
     return expression_from(_corrected_durable(spark, data_dir, TRANSCRIPT_CLUSTER), TRANSCRIPT_CLUSTER)
 
 
@@ -180,6 +192,7 @@ def pending_scans(files: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan files that still need processing after a stopped run, with the output name each will get."""
     return pending_scans(_files(spark, data_dir), read_table(spark, data_dir, "output_listing"))
 
 
@@ -205,6 +218,7 @@ def ingest(spark: SparkSession, files: DataFrame, listing: DataFrame, tc_map: Da
 
 
 def ingest_scans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Correct newly arrived scans and add one output per sample, skipping scans already done."""
     _, tc_map = _maps(spark, data_dir)
     base = output_dir or scratch_path(spark, "corrected_store")
     return ingest(spark, _files(spark, data_dir), read_table(spark, data_dir, "output_listing"), tc_map,
