@@ -169,6 +169,18 @@ def expression_probesets(spark: SparkSession, data_dir: str) -> DataFrame:
     return expression_from(_corrected_durable(spark, data_dir, PROBESET), PROBESET)
 
 
+def rma(raw: DataFrame, probe_map: DataFrame, target: str = TRANSCRIPT_CLUSTER) -> DataFrame:
+    """Raw intensities (sample, probe, intensity_value) to expression (target, sample, value).
+
+    The whole method as one chain of DataFrame transforms: keep PM probes and
+    attach targets, correct each sample's background, quantile-normalize
+    across samples, then log2 and median polish per target.
+    """
+    return (raw.transform(lambda df: ann.annotate(df, probe_map, target))
+            .transform(corrected_from)
+            .transform(lambda df: expression_from(df, target)))
+
+
 # --- ingestion with resume -------------------------------------------------
 
 def output_stem(sample_col: str = SAMPLE):

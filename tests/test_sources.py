@@ -170,3 +170,30 @@ def test_sample_tsv_round_trip(spark, odd, scratch):
     with pytest.raises(FileExistsError):
         exports.write_sample_tsv(spark, odd, out)
     assert np.isfinite(back.count())
+
+
+def test_folder_of_scans_and_delimited_text(spark, scratch):
+    from probewise.operators import annotation as ann
+    from probewise.sources.tables import file_listing, read_delimited
+    folder = os.path.join(scratch, "scans")
+    os.makedirs(os.path.join(folder, "b"))
+    rng = np.random.default_rng(5)
+    for name, opener in (("a.CEL", open), (os.path.join("b", "c.CEL.gz"), gzip.open)):
+        # made-up scan: 30 x 20 cells of noise plus exponential signal
+        cells = [round(float(v), 1) for v in rng.normal(100, 15, 600) + rng.exponential(200, 600)]
+        with opener(os.path.join(folder, name), "wb") as fh:
+            fh.write(_v3(30, 20, cells))
+    raw = cel.read_cel(file_listing(spark, folder))
+    assert sorted(r.sample for r in raw.select("sample").distinct().collect()) == ["a.CEL", "c.CEL.gz"]
+    text = os.path.join(scratch, "t.tsv")
+    with open(text, "w") as fh:
+        fh.write("SAMPLE\tProbe\tprobeset\tintensity_value\nNA\t1\tpsA\t2.5\ns2\t2\tpsB\t\n")
+    df = read_delimited(spark, text)
+    assert df.columns == ["sample", "probe", "probeset", "intensity_value"]
+    assert [tuple(r) for r in df.orderBy("probe").collect()] == [("NA", 1, "psA", 2.5), ("s2", 2, "psB", None)]
+    design = (spark.createDataFrame([(i, 10 + (i - 1) % 3) for i in range(1, 601)], "fid long, fsetid long"),
+              spark.createDataFrame([(10, "p1"), (11, "p2"), (12, "p3")], "fsetid long, man_fsetid string"),
+              spark.createDataFrame([(10, "t1"), (11, "t1"), (12, "t2")], "fsetid long, transcript_cluster_id string"))
+    _, tc_map = ann.probe_maps(*design)
+    expr = scans.rma(raw, tc_map)
+    assert expr.count() == 4 and expr.where("value IS NULL").count() == 0
