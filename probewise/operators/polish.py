@@ -340,21 +340,38 @@ def polish_distributed(df: DataFrame, target: str, output: str = "expression", a
     raise ValueError(f"output must be one of {OUTPUTS}, got {output!r}")
 
 
+def hot_targets(df: DataFrame, target: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Targets with more than ``hot_rows`` rows in ``df`` (a scan with a partial aggregation).
+
+    ``df`` may be any table with the same or more rows per target than the
+    polish input, such as the stored source before deduplication: counting
+    extra rows only sends a target to the distributed path, which gives the
+    same fit.
+    """
+    return df.where(F.col(target).isNotNull()).groupBy(target).count() \
+        .where(F.col("count") > hot_rows).select(target)
+
+
 def median_polish_targets(df: DataFrame, target: str, output: str = "expression", align: str = "position",
                           max_iterations: int = 10, eps: float = 0.01,
-                          hot_rows: int = DEFAULT_HOT_ROWS, partitioned: bool = False) -> DataFrame:
+                          hot_rows: int = DEFAULT_HOT_ROWS, partitioned: bool = False,
+                          sizes_from: DataFrame | None = None) -> DataFrame:
     """Polish every target of ``df`` (target, sample, probe, value on the log2 scale).
 
     Targets with more than ``hot_rows`` rows take the distributed path; the rest
-    are fitted by the grouped NumPy kernel.  Rows with a null target are ignored.
-    ``partitioned=True`` promises ``df`` is already hash-partitioned by target.
+    are fitted by the stacked NumPy kernel.  Rows with a null target are
+    ignored.  Row counts per target come from ``sizes_from`` when given (for
+    example the stored source, cheap to scan again); otherwise ``df`` is
+    persisted and counted.  ``partitioned=True`` promises ``df`` is already
+    hash-partitioned by target.
     """
     if not isinstance(max_iterations, int) or isinstance(max_iterations, bool) or max_iterations < 1:
         raise ValueError("max_iterations must be an integer of at least 1")
     data = df.select(target, SAMPLE, PROBE, VALUE).where(F.col(target).isNotNull())
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    hot = data.groupBy(target).count().where(F.col("count") > hot_rows).select(target)
-    hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
+    if sizes_from is None:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+        sizes_from = data
+    hot = hot_targets(sizes_from, target, hot_rows).persist(StorageLevel.MEMORY_AND_DISK)
     n_hot = hot.count()
     if n_hot == 0:
         return polish_groups(data, target, output, align, max_iterations, eps, partitioned=partitioned)
@@ -371,11 +388,12 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
 
 def summarize(df: DataFrame, target: str, value: str, output: str = "expression", align: str = "position",
               max_iterations: int = 10, eps: float = 0.01, hot_rows: int = DEFAULT_HOT_ROWS,
-              partitioned: bool = False) -> DataFrame:
+              partitioned: bool = False, sizes_from: DataFrame | None = None) -> DataFrame:
     """log2 then median polish per target; for ``expression``: target, sample, value.
 
     Null, zero and negative intensities become missing cells.  The expression of
     a sample is its row effect plus the target's overall effect, on the log2 scale.
     """
     logged = log2_values(df.select(target, SAMPLE, PROBE, value), value, VALUE)
-    return median_polish_targets(logged, target, output, align, max_iterations, eps, hot_rows, partitioned)
+    return median_polish_targets(logged, target, output, align, max_iterations, eps, hot_rows, partitioned,
+                                 sizes_from)

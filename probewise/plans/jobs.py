@@ -84,7 +84,8 @@ def summarize_job(spark: SparkSession, input_path: str, output_path: str, num_fi
     if dedupe:
         lowered = lowered.distinct()
     df, _, value = conform_intensities(lowered.where(F.col(target).isNotNull()))
-    out = summarize(df, target, value, hot_rows=hot_rows, partitioned=True)
+    out = summarize(df, target, value, hot_rows=hot_rows, partitioned=True,
+                    sizes_from=raw.select(F.col(f"`{resolve(raw, target)}`").alias(target)))
     if num_files is None:
         # one file per sample: count samples on the (small) expression table
         out = out.persist()
@@ -116,7 +117,7 @@ def normalize_and_summarize(spark: SparkSession, input_path: str, normalized_pat
             raise FileExistsError(f"output path already exists: {p}")
     normalized = normalize_job(spark, input_path, normalized_path)
     target = infer_target_level(normalized)
-    out = summarize(normalized, target, NORMALIZED, hot_rows=hot_rows)
+    out = summarize(normalized, target, NORMALIZED, hot_rows=hot_rows, sizes_from=normalized)
     write_parquet(out, expression_path)
     return spark.read.parquet(expression_path)
 

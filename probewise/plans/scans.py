@@ -151,7 +151,7 @@ def normalize_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 def expression_from(corrected: DataFrame, target: str) -> DataFrame:
     """Quantile-normalize corrected rows, then log2 and median polish per target."""
     normalized = norm.quantile_normalize(corrected, target)
-    return polish.summarize(normalized, target, NORMALIZED)
+    return polish.summarize(normalized, target, NORMALIZED, sizes_from=corrected)
 
 
 def summarize_transcripts_scans(spark: SparkSession, data_dir: str) -> DataFrame:

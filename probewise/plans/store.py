@@ -171,8 +171,9 @@ def summarize_job(spark: SparkSession, data_dir: str, output_path: str | None =
 
 def summarize_probeset_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """log2 and median polish per probe set of the store's distinct probe set rows, written as Parquet."""
-    rows = jobs.probeset_rows(_store(spark, data_dir), by=PROBESET)
-    out = polish.summarize(rows, PROBESET, INTENSITY, partitioned=True)
+    raw = _store(spark, data_dir)
+    rows = jobs.probeset_rows(raw, by=PROBESET)
+    out = polish.summarize(rows, PROBESET, INTENSITY, partitioned=True, sizes_from=raw)
     path = output_path or scratch_path(spark, "expression_probesets")
     jobs.write_parquet(out, path)
     return spark.read.parquet(path)
@@ -191,27 +192,31 @@ def probe_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return polish.probe_matrix(logged, TRANSCRIPT_CLUSTER, VALUE)
 
 
-def _logged_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return polish.log2_values(_cluster_rows(spark, data_dir), INTENSITY, VALUE)
+def _polish_clusters(spark: SparkSession, data_dir: str, output: str, align: str = "position") -> DataFrame:
+    """Deduplicated cluster rows, partitioned by cluster once, log2 and polished."""
+    raw = _store(spark, data_dir)
+    rows = quality.dedupe(raw, by=TRANSCRIPT_CLUSTER).where(F.col(TRANSCRIPT_CLUSTER).isNotNull())
+    logged = polish.log2_values(rows, INTENSITY, VALUE)
+    return polish.median_polish_targets(logged, TRANSCRIPT_CLUSTER, output=output, align=align,
+                                        partitioned=True, sizes_from=raw)
 
 
 def median_polish_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted additive model of every cluster: residual per cell with probe, sample and overall effects."""
-    return polish.median_polish_targets(_logged_clusters(spark, data_dir), TRANSCRIPT_CLUSTER, output="cells")
+    return _polish_clusters(spark, data_dir, "cells")
 
 
 def polish_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster: matrix size, iterations used and whether median polish converged within the limit."""
-    return polish.median_polish_targets(_logged_clusters(spark, data_dir), TRANSCRIPT_CLUSTER, output="convergence")
+    return _polish_clusters(spark, data_dir, "convergence")
 
 
 def probe_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster and slot: fitted probe effect and the median absolute residual, to spot bad probes."""
-    return polish.median_polish_targets(_logged_clusters(spark, data_dir), TRANSCRIPT_CLUSTER, output="probes")
+    return _polish_clusters(spark, data_dir, "probes")
 
 
 def summarize_aligned_by_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster expression with matrix columns aligned by (probe, copy), so a missing probe leaves a gap instead of shifting."""
-    return polish.median_polish_targets(_logged_clusters(spark, data_dir), TRANSCRIPT_CLUSTER,
-                                        output="expression", align="probe")
+    return _polish_clusters(spark, data_dir, "expression", align="probe")
 

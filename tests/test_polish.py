@@ -164,3 +164,15 @@ def test_summarize_job_matches_pandas_brute_force(spark, sf001, scratch):
     assert got.keys() == expected.keys()
     for k, v in expected.items():
         assert (got[k] is None and np.isnan(v)) or abs(got[k] - v) < 1e-9, (k, got[k], v)
+
+
+def test_summarize_job_with_hot_targets_split_off(spark, sf001, scratch):
+    import os
+    from probewise.plans import jobs
+    src = os.path.join(sf001, "corrected_probes.parquet")
+    a = jobs.summarize_job(spark, src, os.path.join(scratch, "a"))
+    b = jobs.summarize_job(spark, src, os.path.join(scratch, "b"), hot_rows=2000)
+    ga = {(r.transcript_cluster, r.sample): r.value for r in a.collect()}
+    gb = {(r.transcript_cluster, r.sample): r.value for r in b.collect()}
+    assert ga.keys() == gb.keys()
+    assert all((ga[k] is None and gb[k] is None) or abs(ga[k] - gb[k]) < 1e-9 for k in ga)
