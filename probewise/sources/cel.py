@@ -221,6 +221,7 @@ SCAN_INFO_SCHEMA = T.StructType([
 
 CELL_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
+    T.StructField("modification_time", T.TimestampType()),
     T.StructField("probe", T.LongType()),
     T.StructField("intensity_value", T.DoubleType()),
 ])
@@ -257,6 +258,7 @@ def _cell_batches(batches):
     schema = to_arrow_schema(CELL_SCHEMA)
     for batch in batches:
         paths = batch.column("path").to_pylist()
+        times = batch.column("modification_time")
         contents = batch.column("content")
         for i, p in enumerate(paths):
             info = inspect_scan(contents[i].as_py(), cells=True)
@@ -267,6 +269,7 @@ def _cell_batches(batches):
                 hi = min(n, lo + CELLS_PER_BATCH)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p] * (hi - lo), type=pa.string()),
+                     pa.repeat(times[i], hi - lo).cast(schema.field(1).type),
                      pa.array(info.probes[lo:hi], type=pa.int64()),
                      pa.array(info.means[lo:hi], type=pa.float64())], schema=schema)
 
@@ -303,23 +306,32 @@ def chosen_scans(info: DataFrame, latest: bool = True) -> DataFrame:
     return info.where("valid").withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
 
+def decoded_cells(files: DataFrame) -> DataFrame:
+    """Cell rows (path, modification_time, sample, probe, intensity_value) of every decodable file."""
+    cells = files.select("path", "modification_time", "content").mapInArrow(_cell_batches, CELL_SCHEMA)
+    return cells.withColumn("sample", basename())
+
+
 def decode_cells(files: DataFrame) -> DataFrame:
     """Cell rows (sample, probe, intensity_value) of every decodable file in ``files``."""
-    cells = files.select("path", "content").mapInArrow(_cell_batches, CELL_SCHEMA)
-    return cells.select(basename().alias("sample"), "probe", "intensity_value")
+    return decoded_cells(files).select("sample", "probe", "intensity_value")
 
 
 def read_cel(files: DataFrame, latest: bool = True) -> DataFrame:
     """Decode scans into (sample, probe, intensity_value), one file per sample.
 
-    Files are first inspected (cheap: no float parsing) to pick, per sample,
-    the decodable file with the latest modification time; only those are
-    decoded.  The chosen-file table has one row per scan and is joined back by
-    path before decoding.
+    Every file's bytes are read once.  Undecodable files emit no cells; among
+    decodable files sharing a sample name the one with the latest (or
+    earliest) modification time wins, ties by path.  The choice is a window
+    partitioned by sample, so the rows leave hash-partitioned by sample, the
+    partitioning the per-sample fit and the rank window need.
     """
-    info = scan_info(files)
-    chosen = chosen_scans(info, latest).select("path")
-    return decode_cells(files.join(chosen, "path", "left_semi"))
+    cells = decoded_cells(files)
+    key = F.struct("modification_time", "path")
+    w = Window.partitionBy("sample")
+    pick = F.max(key).over(w) if latest else F.min(key).over(w)
+    return cells.withColumn("_pick", pick).where(F.col("_pick.path") == F.col("path")) \
+        .select("sample", "probe", "intensity_value")
 
 
 def quarantine(files: DataFrame) -> DataFrame:
