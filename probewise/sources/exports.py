@@ -7,16 +7,17 @@ comma-separated (CRLF allowed), others tab-separated, without quoting, and
 ``transcript_cluster`` column (preferred) or a ``probeset`` column, matched
 ignoring case.
 
-Only gunzipping runs in Python (an Arrow-batched pandas UDF, one value per
-file).  Splitting into lines, resolving the header and parsing fields are
-Spark expressions, so a file's lines are parsed inside whole-stage code.
+Gunzipping, splitting into lines and reading the header run in Arrow tasks
+(one pass per file, lines emitted in bounded batches); parsing the fields of
+every line is done by Spark expressions inside whole-stage code.
 """
 
 from __future__ import annotations
 
 import zlib
 
-import pandas as pd
+import pyarrow as pa
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,18 +27,70 @@ from ..schema import INTENSITY, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER
 EXPORT_ROW_COLUMNS = ["file", SAMPLE, PROBE, "target_level", "target", INTENSITY]
 
 
-@F.pandas_udf(T.BinaryType())
-def gunzip(content: pd.Series) -> pd.Series:
-    """Inflate gzip members; a cut-off stream yields what could be inflated."""
-    def one(b):
-        if b is None:
-            return None
+LINES_PER_BATCH = 1 << 16
+
+LINE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("sep", T.StringType()),
+    T.StructField("header", T.StringType()),
+    T.StructField("level", T.StringType()),
+    T.StructField("n_fields", T.IntegerType()),
+    T.StructField("i_sample", T.IntegerType()),
+    T.StructField("i_probe", T.IntegerType()),
+    T.StructField("i_target", T.IntegerType()),
+    T.StructField("i_value", T.IntegerType()),
+    T.StructField("pos", T.LongType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("last_cut", T.BooleanType()),
+])
+
+
+def _text(path: str, content: bytes | None) -> str:
+    data = content or b""
+    if path.endswith(".gz") and data:
         d = zlib.decompressobj(zlib.MAX_WBITS | 16)
         try:
-            return d.decompress(b)
+            data = d.decompress(data)
         except zlib.error:
-            return b""
-    return content.map(one)
+            data = b""
+    return data.decode("utf-8", "replace")
+
+
+def header_facts(path: str, header: str | None) -> dict:
+    """Separator, lower-cased names, target level and 1-based field positions (0 if absent)."""
+    sep = "," if path.removesuffix(".gz").endswith(".csv") else "\t"
+    names = [n.strip().lower() for n in header.split(sep)] if header is not None else []
+    level = TRANSCRIPT_CLUSTER if TRANSCRIPT_CLUSTER in names else (PROBESET if PROBESET in names else None)
+
+    def at(name):
+        return names.index(name) + 1 if name in names else 0
+    return {"sep": sep, "header": header, "level": level, "n_fields": len(names) if header is not None else None,
+            "i_sample": at(SAMPLE), "i_probe": at(PROBE), "i_target": at(level) if level else 0,
+            "i_value": at(INTENSITY)}
+
+
+def _line_batches(batches):
+    from pyspark.sql.pandas.types import to_arrow_schema
+    schema = to_arrow_schema(LINE_SCHEMA)
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content")
+        for i, path in enumerate(paths):
+            text = _text(path, contents[i].as_py())
+            parts = text.split("\n")
+            header = parts[0].removesuffix("\r") if text else None
+            facts = header_facts(path, header)
+            n = len(parts)
+            for lo in range(0, n, LINES_PER_BATCH):
+                hi = min(n, lo + LINES_PER_BATCH)
+                raw = parts[lo:hi]
+                k = hi - lo
+                cols = {key: [val] * k for key, val in facts.items()}
+                cols["path"] = [path] * k
+                cols["pos"] = list(range(lo, hi))
+                cols["line"] = [r.removesuffix("\r") for r in raw]
+                cols["last_cut"] = [j == n - 1 and r != "" for j, r in zip(range(lo, hi), raw)]
+                yield pa.RecordBatch.from_pydict({f.name: cols[f.name] for f in LINE_SCHEMA.fields}, schema=schema)
 
 
 def _strip_gz(path):
@@ -50,32 +103,11 @@ def export_lines(files: DataFrame) -> DataFrame:
     Columns: path, pos (0 = header), line (without line end), last_cut (the
     file's last line has no line end), sep, n_fields, level and the positions
     of the sample, probe, target and intensity fields (1-based, 0 if absent).
+    Gunzipping and splitting into lines happen in one Arrow task per batch of
+    files, emitting lines in bounded batches, so a large file never becomes one
+    huge row.
     """
-    path = F.col("path")
-    text = F.when(path.endswith(".gz"), gunzip(F.col("content"))).otherwise(F.col("content"))
-    f = files.select("path", F.decode(text, "UTF-8").alias("text"))
-    sep = F.when(_strip_gz(path).endswith(".csv"), F.lit(",")).otherwise(F.lit("\t"))
-    f = f.withColumn("sep", sep).withColumn("parts", F.split(F.col("text"), "\n", -1))
-    header = F.regexp_replace(F.col("parts")[0], "\r$", "")
-    f = f.withColumn("header", F.when(F.length("text") > 0, header))
-    names = F.transform(F.split(F.col("header"), F.when(F.col("sep") == ",", ",").otherwise("\t"), -1),
-                        lambda c: F.lower(F.trim(c)))
-    f = f.withColumn("names", F.when(F.col("header").isNotNull(), names))
-    level = F.when(F.array_contains("names", TRANSCRIPT_CLUSTER), F.lit(TRANSCRIPT_CLUSTER)) \
-        .when(F.array_contains("names", PROBESET), F.lit(PROBESET))
-    f = f.withColumn("level", level) \
-        .withColumn("n_fields", F.size("names")) \
-        .withColumn("i_sample", F.array_position("names", SAMPLE)) \
-        .withColumn("i_probe", F.array_position("names", PROBE)) \
-        .withColumn("i_target", F.coalesce(F.array_position("names", F.col("level")), F.lit(0).cast("long"))) \
-        .withColumn("i_value", F.array_position("names", INTENSITY)) \
-        .withColumn("n_parts", F.size("parts"))
-    lines = f.select("path", "sep", "header", "level", "n_fields", "i_sample", "i_probe", "i_target",
-                     "i_value", "n_parts", F.posexplode("parts").alias("pos", "raw"))
-    return lines.select(
-        "path", "sep", "header", "level", "n_fields", "i_sample", "i_probe", "i_target", "i_value", "pos",
-        F.regexp_replace("raw", "\r$", "").alias("line"),
-        ((F.col("pos") == F.col("n_parts") - 1) & (F.col("raw") != "")).alias("last_cut"))
+    return files.select("path", "content").mapInArrow(_line_batches, LINE_SCHEMA)
 
 
 def parsed_lines(files: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from probewise.operators import annotation as ann
 from probewise.plans import store
 
-from .oracle import assert_same, duck
+from .sql_check import assert_same, duck
 
 
 def _design(spark):
@@ -48,6 +48,6 @@ def test_annotate_fans_out_per_map_row(spark):
     ("build_probe_maps", ann.BUILD_PROBE_MAPS_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, sql, folder):
+def test_matches_sql_statement(spark, data_root, name, sql, folder):
     d = os.path.join(data_root, folder)
     assert_same(getattr(store, name)(spark, d).toPandas(), duck(d, sql))

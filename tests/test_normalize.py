@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from probewise.operators import normalize as norm
 from probewise.plans import store
 
-from .oracle import assert_same, duck
+from .sql_check import assert_same, duck
 
 TIES = [("I", [5, 2, 3, 4]), ("II", [4, 1, 4, 2]), ("III", [3, 4, 6, 8])]
 
@@ -99,7 +99,7 @@ def test_no_unpartitioned_window_and_no_python_row_udf(spark, sf001):
     ("normalize_job", norm.NORMALIZE_JOB_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, sql, folder):
+def test_matches_sql_statement(spark, data_root, name, sql, folder):
     import os
     d = os.path.join(data_root, folder)
     assert_same(getattr(store, name)(spark, d).toPandas(), duck(d, sql))

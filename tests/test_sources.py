@@ -15,7 +15,7 @@ from probewise.plans import exports, scans
 from probewise.sources import cel
 from probewise.sources import exports as ex
 
-from .oracle import assert_same, duck
+from .sql_check import assert_same, duck
 
 # Made-up scans for the test: a 3 x 2 array with known means.
 MEANS = [10.5, 20.25, 30.0, 40.5, 50.0, 60.75]
@@ -87,7 +87,7 @@ def test_scan_table_decodes_every_cell(spark, sf001):
     assert rows and all(r.n == r.cells and r.lo == 1 and r.hi == r.cells for r in rows)
 
 
-def test_resume_matches_reference_sql(spark, sf001):
+def test_resume_matches_sql_statement(spark, sf001):
     assert_same(scans.resume_ingest(spark, sf001).toPandas(), duck(sf001, scans.RESUME_INGEST_SQL))
 
 

@@ -13,7 +13,7 @@ from probewise.plans import store
 from probewise.schema import SchemaError
 from probewise.sources.tables import conform_corrected
 
-from .oracle import assert_same, duck
+from .sql_check import assert_same, duck
 
 
 @pytest.mark.parametrize("name,sql", [
@@ -26,7 +26,7 @@ from .oracle import assert_same, duck
     ("probe_matrix", quality.PROBE_MATRIX_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, sql, folder):
+def test_matches_sql_statement(spark, data_root, name, sql, folder):
     d = os.path.join(data_root, folder)
     assert_same(getattr(store, name)(spark, d).toPandas(), duck(d, sql))
 
