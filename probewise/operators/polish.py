@@ -397,3 +397,112 @@ def summarize(df: DataFrame, target: str, value: str, output: str = "expression"
     logged = log2_values(df.select(target, SAMPLE, PROBE, value), value, VALUE)
     return median_polish_targets(logged, target, output, align, max_iterations, eps, hot_rows, partitioned,
                                  sizes_from)
+
+
+def _polish_sql(cells: str, target: str, iterations: int = 10, eps: float = 0.01) -> str:
+    """CTEs fitting median polish in SQL for ``cells`` (target, sample, slot, r; r null when missing).
+
+    Every iteration is unrolled; each target keeps the state of its first
+    iteration that meets the stop test (or the last one).  Defines ``fit_rows``
+    (target, sample, sample_effect, overall), ``fit_cols`` (target, slot,
+    probe_effect), ``fit_cells`` (target, sample, slot, residual) and
+    ``fit_state`` (target, iterations, converged, s).
+    """
+    t = target
+    ctes = [f"c0 AS ({cells})",
+            f"r0 AS (SELECT DISTINCT {t}, sample, 0.0::DOUBLE AS e FROM c0)",
+            f"k0 AS (SELECT DISTINCT {t}, slot, 0.0::DOUBLE AS e FROM c0)",
+            f"o0 AS (SELECT DISTINCT {t}, 0.0::DOUBLE AS o, 0.0::DOUBLE AS s FROM c0)"]
+    for i in range(1, iterations + 1):
+        p = i - 1
+        ctes += [
+            f"cm{i} AS (SELECT {t}, slot, median(r) AS m FROM c{p} GROUP BY ALL)",
+            f"ca{i} AS (SELECT c.{t}, c.sample, c.slot, c.r - m.m AS r FROM c{p} c JOIN cm{i} m USING ({t}, slot))",
+            f"ka{i} AS (SELECT k.{t}, k.slot, k.e + m.m AS e FROM k{p} k JOIN cm{i} m USING ({t}, slot))",
+            f"d{i} AS (SELECT {t}, median(e) AS d FROM r{p} GROUP BY ALL)",
+            f"ra{i} AS (SELECT r.{t}, r.sample, r.e - d.d AS e FROM r{p} r JOIN d{i} d USING ({t}))",
+            f"rm{i} AS (SELECT {t}, sample, median(r) AS m FROM ca{i} GROUP BY ALL)",
+            f"c{i} AS (SELECT c.{t}, c.sample, c.slot, c.r - m.m AS r FROM ca{i} c JOIN rm{i} m USING ({t}, sample))",
+            f"r{i} AS (SELECT r.{t}, r.sample, r.e + m.m AS e FROM ra{i} r JOIN rm{i} m USING ({t}, sample))",
+            f"e{i} AS (SELECT {t}, median(e) AS d FROM ka{i} GROUP BY ALL)",
+            f"k{i} AS (SELECT k.{t}, k.slot, k.e - e.d AS e FROM ka{i} k JOIN e{i} e USING ({t}))",
+            f"s{i} AS (SELECT {t}, coalesce(sum(abs(r)), 0) AS s FROM c{i} GROUP BY ALL)",
+            f"o{i} AS (SELECT o.{t}, o.o + d.d + e.d AS o, s.s AS s, "
+            f"(s.s = 0 OR abs(s.s - o.s) <= {eps} * s.s) AS conv "
+            f"FROM o{p} o JOIN d{i} d USING ({t}) JOIN e{i} e USING ({t}) JOIN s{i} s USING ({t}))",
+        ]
+    states = " UNION ALL ".join(f"SELECT {t}, {i} AS it, conv FROM o{i}" for i in range(1, iterations + 1))
+    ctes.append(f"fit_state0 AS ({states})")
+    ctes.append(f"fit_last AS (SELECT {t}, coalesce(min(it) FILTER (WHERE conv), {iterations}) AS it "
+                f"FROM fit_state0 GROUP BY ALL)")
+
+    def pick(kind: str, cols: str) -> str:
+        parts = " UNION ALL ".join(f"SELECT {i} AS it, {cols} FROM {kind}{i}" for i in range(1, iterations + 1))
+        return f"SELECT x.* EXCLUDE (it) FROM ({parts}) x JOIN fit_last l ON x.{t} = l.{t} AND x.it = l.it"
+
+    ctes.append(f"fit_rows AS ({pick('r', f'{t}, sample, e AS sample_effect')})")
+    ctes.append(f"fit_cols AS ({pick('k', f'{t}, slot, e AS probe_effect')})")
+    ctes.append(f"fit_cells AS ({pick('c', f'{t}, sample, slot, r AS residual')})")
+    ctes.append(f"fit_over AS ({pick('o', f'{t}, o AS overall, s, conv')})")
+    return "WITH " + ",\n".join(ctes)
+
+
+def _slots_sql(rows: str, target: str) -> str:
+    """Number each (target, sample)'s rows by probe, then log2 value (missing last)."""
+    return (f"SELECT {target}, sample, "
+            f"row_number() OVER (PARTITION BY {target}, sample ORDER BY probe, r NULLS LAST) - 1 AS slot, r "
+            f"FROM (SELECT {target}, sample, probe, "
+            f"CASE WHEN v > 0 THEN log2(v) END AS r FROM ({rows}) q WHERE {target} IS NOT NULL) l")
+
+
+_STORE_CLUSTER_ROWS = ("SELECT transcript_cluster, sample, probe, intensity_value AS v FROM "
+                       "(SELECT DISTINCT sample, probe, probeset, transcript_cluster, intensity_value "
+                       "FROM corrected_probes) d")
+
+_CLUSTER_FIT = _polish_sql(_slots_sql(_STORE_CLUSTER_ROWS, "transcript_cluster"), "transcript_cluster")
+
+SUMMARIZE_JOB_SQL = _CLUSTER_FIT + """
+SELECT r.transcript_cluster, r.sample, r.sample_effect + o.overall AS value
+FROM fit_rows r JOIN fit_over o USING (transcript_cluster)
+"""
+
+MEDIAN_POLISH_FIT_SQL = _CLUSTER_FIT + """
+SELECT c.transcript_cluster, c.sample, c.slot, c.residual, k.probe_effect, r.sample_effect,
+       o.overall AS overall_effect
+FROM fit_cells c JOIN fit_cols k USING (transcript_cluster, slot)
+JOIN fit_rows r USING (transcript_cluster, sample) JOIN fit_over o USING (transcript_cluster)
+"""
+
+POLISH_CONVERGENCE_SQL = _CLUSTER_FIT + """,
+size AS (SELECT transcript_cluster, count(DISTINCT sample) AS samples, count(DISTINCT slot) AS slots,
+                count(*) AS cells, count(r) AS present FROM c0 GROUP BY ALL)
+SELECT transcript_cluster, samples, slots, cells, samples * slots - present AS missing_cells,
+       l.it::INTEGER AS iterations, o.conv AS converged, o.s AS final_abs_residual
+FROM size JOIN fit_last l USING (transcript_cluster) JOIN fit_over o USING (transcript_cluster)
+"""
+
+PROBE_EFFECTS_SQL = _CLUSTER_FIT + """
+SELECT k.transcript_cluster, k.slot, k.probe_effect, count(c.residual) AS samples,
+       median(abs(c.residual)) AS abs_residual_median
+FROM fit_cols k JOIN fit_cells c USING (transcript_cluster, slot) GROUP BY ALL
+"""
+
+SUMMARIZE_PROBESET_JOB_SQL = _polish_sql(_slots_sql(
+    "SELECT DISTINCT probeset, sample, probe, intensity_value AS v FROM corrected_probes", "probeset"),
+    "probeset") + """
+SELECT r.probeset, r.sample, r.sample_effect + o.overall AS value
+FROM fit_rows r JOIN fit_over o USING (probeset)
+"""
+
+
+def _normalize_and_summarize_sql() -> str:
+    from .normalize import NORMALIZE_JOB_SQL
+    rows = (f"SELECT transcript_cluster, sample, probe, normalized_intensity_value AS v "
+            f"FROM ({NORMALIZE_JOB_SQL}) n")
+    return _polish_sql(_slots_sql(rows, "transcript_cluster"), "transcript_cluster") + """
+SELECT r.transcript_cluster, r.sample, r.sample_effect + o.overall AS value
+FROM fit_rows r JOIN fit_over o USING (transcript_cluster)
+"""
+
+
+NORMALIZE_AND_SUMMARIZE_SQL = _normalize_and_summarize_sql()

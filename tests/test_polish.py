@@ -176,3 +176,19 @@ def test_summarize_job_with_hot_targets_split_off(spark, sf001, scratch):
     gb = {(r.transcript_cluster, r.sample): r.value for r in b.collect()}
     assert ga.keys() == gb.keys()
     assert all((ga[k] is None and gb[k] is None) or abs(ga[k] - gb[k]) < 1e-9 for k in ga)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("summarize_job", polish.SUMMARIZE_JOB_SQL),
+    ("summarize_probeset_job", polish.SUMMARIZE_PROBESET_JOB_SQL),
+    ("median_polish_fit", polish.MEDIAN_POLISH_FIT_SQL),
+    ("polish_convergence", polish.POLISH_CONVERGENCE_SQL),
+    ("probe_effects", polish.PROBE_EFFECTS_SQL),
+    ("normalize_and_summarize", polish.NORMALIZE_AND_SUMMARIZE_SQL),
+])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql_statement(spark, data_root, name, sql, folder):
+    import os
+    from .sql_check import assert_same, duck
+    d = os.path.join(data_root, folder)
+    assert_same(getattr(store, name)(spark, d).toPandas(), duck(d, sql))
