@@ -95,7 +95,8 @@ def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_corrected(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Classify store rows; write the non-'ok' rows to a quarantine table; return counts per status."""
-    classified = quality.classify_rows(_store(spark, data_dir))
+    # classified rows feed both the quarantine write and the counts
+    classified = quality.classify_rows(_store(spark, data_dir)).persist()
     jobs.write_parquet(quality.quarantine_rows(classified), quarantine_path or scratch_path(spark, "quarantine"))
     return quality.check_corrected(classified)
 
