@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..plans.joins import global_row_number
 from ..schema import INTENSITY, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER
 
 STORE_COLUMNS = [SAMPLE, PROBE, PROBESET, TRANSCRIPT_CLUSTER, INTENSITY]
@@ -89,20 +90,19 @@ def target_size_profile(rows: DataFrame, target: str = TRANSCRIPT_CLUSTER) -> Da
     """Polish matrix size per target: rows, samples, distinct probes, slots, cells, share, size_rank.
 
     ``rows`` are deduplicated store rows with a non-null target.  size_rank
-    orders targets (one row each, a set bounded by the array design) by rows
-    descending, then name.
+    orders targets by rows descending, then name, numbered without gathering
+    all targets in one task.
     """
     per_sample = rows.groupBy(target, SAMPLE).agg(F.count(F.lit(1)).alias("n"))
     slots = per_sample.groupBy(target).agg(F.max("n").alias("slots"), F.count(F.lit(1)).alias("samples"))
     per = rows.groupBy(target).agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(PROBE).alias("distinct_probes"))
     total = rows.groupBy().count().scalar()
-    w = Window.orderBy(F.col("rows").desc(), F.col(target).asc())
-    return per.join(slots, target).select(
+    prof = per.join(slots, target).select(
         target, F.col("rows").cast("long"), F.col("samples").cast("long"),
         F.col("distinct_probes").cast("long"), F.col("slots").cast("long"),
         (F.col("samples") * F.col("slots")).cast("long").alias("cells"),
-        (F.col("rows") / total).alias("share"),
-        F.row_number().over(w).cast("long").alias("size_rank"))
+        (F.col("rows") / total).alias("share"))
+    return global_row_number(prof, [F.col("rows").desc(), F.col(target).asc()], "size_rank")
 
 
 def approx_target_profile(rows: DataFrame, target: str = TRANSCRIPT_CLUSTER, rsd: float = 0.01) -> DataFrame:

@@ -51,3 +51,21 @@ def running_max(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     w_in = Window.partitionBy("_part").orderBy(F.col(key)).rangeBetween(Window.unboundedPreceding, -1)
     return joined.withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(w_in))) \
         .drop("_part", "_carry")
+
+
+def global_row_number(df: DataFrame, order: list, out: str) -> DataFrame:
+    """Add ``out`` = 1..n in the total order ``order`` (Columns) without a single-task window.
+
+    Rows are range-partitioned on the order, each partition's row count is
+    summed into an offset over the (few) earlier partitions, and rows are
+    numbered inside their own partition.  ``order`` must be a total order.
+    """
+    parts = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    w_prev = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(w_prev), F.lit(0)).alias("_offset"))
+    w_in = Window.partitionBy("_part").orderBy(*order)
+    return parts.join(F.broadcast(offsets), "_part") \
+        .withColumn(out, (F.row_number().over(w_in) + F.col("_offset")).cast("long")) \
+        .drop("_part", "_offset")
