@@ -7,6 +7,8 @@ produced by ``spark.read.format("binaryFile")``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -219,6 +221,11 @@ def ingest(spark: SparkSession, files: DataFrame, listing: DataFrame, tc_map: Da
     output that already exists is never replaced.  Returns the corrected rows
     of this run.
     """
+    present = outputs.existing_outputs(spark, output_dir)
+    if present:
+        # outputs already in the folder count as done, so a rerun after a stop does only the rest
+        listing = listing.select("path").unionByName(
+            spark.createDataFrame([(output_dir.rstrip("/") + "/" + n,) for n in present], "path string"))
     todo = files.join(pending_scans(files, listing).select("path"), "path", "left_semi")
     todo = todo.persist(StorageLevel.MEMORY_AND_DISK)
     jobs.write_parquet(cel.quarantine(todo), quarantine_dir)
@@ -233,8 +240,10 @@ def ingest_scans(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Correct newly arrived scans and add one output per sample, skipping scans already done."""
     _, tc_map = _maps(spark, data_dir)
     base = output_dir or scratch_path(spark, "corrected_store")
+    # each run reports its own undecodable files
+    quarantine = base.rstrip("/") + f"_quarantine/run-{uuid.uuid4().hex[:12]}"
     return ingest(spark, _files(spark, data_dir), read_table(spark, data_dir, "output_listing"), tc_map,
-                  base, base.rstrip("/") + "_quarantine")
+                  base, quarantine)
 
 
 RESUME_INGEST_SQL = """

@@ -103,3 +103,38 @@ def test_matches_sql_statement(spark, data_root, name, sql, folder):
     import os
     d = os.path.join(data_root, folder)
     assert_same(getattr(store, name)(spark, d).toPandas(), duck(d, sql))
+
+
+def test_empty_and_single_sample(spark):
+    empty = spark.createDataFrame([], "sample string, probe long, transcript_cluster string, intensity_value double")
+    assert norm.quantile_normalize(empty, "transcript_cluster").count() == 0
+    one = spark.createDataFrame([("s", 1, "t", 3.0), ("s", 2, "t", 1.0)],
+                                "sample string, probe long, transcript_cluster string, intensity_value double")
+    got = {r.probe: r.normalized_intensity_value for r in norm.quantile_normalize(one, "transcript_cluster").collect()}
+    assert got == {1: 3.0, 2: 1.0}
+
+
+def test_three_way_tie(spark):
+    rows = [("a", 1, 2.0), ("a", 2, 2.0), ("a", 3, 2.0), ("a", 4, 9.0),
+            ("b", 1, 1.0), ("b", 2, 4.0), ("b", 3, 6.0), ("b", 4, 8.0)]
+    df = spark.createDataFrame([(s, p, "t", v) for s, p, v in rows],
+                               "sample string, probe long, transcript_cluster string, intensity_value double")
+    # rank means: 1.5, 3.0, 4.0, 8.5
+    first = _by_sample(norm.quantile_normalize(df, "transcript_cluster", ties="first"))
+    dense = _by_sample(norm.quantile_normalize(df, "transcript_cluster", ties="dense"))
+    avg = _by_sample(norm.quantile_normalize(df, "transcript_cluster", ties="average"))
+    assert first["a"] == [1.5, 3.0, 4.0, 8.5]
+    assert dense["a"] == [1.5, 1.5, 1.5, 3.0]
+    assert avg["a"] == [3.0, 3.0, 3.0, 8.5]     # ranks 1..3 average to 2, the middle rank's mean
+
+
+def test_target_level_inference():
+    from probewise.schema import SchemaError, infer_target_level
+
+    class Cols:
+        def __init__(self, cols):
+            self.columns = cols
+    assert infer_target_level(Cols(["SAMPLE", "Transcript_Cluster", "probeset"])) == "transcript_cluster"
+    assert infer_target_level(Cols(["sample", "PROBESET"])) == "probeset"
+    with pytest.raises(SchemaError):
+        infer_target_level(Cols(["sample", "gene"]))

@@ -192,3 +192,12 @@ def test_matches_sql_statement(spark, data_root, name, sql, folder):
     from .sql_check import assert_same, duck
     d = os.path.join(data_root, folder)
     assert_same(getattr(store, name)(spark, d).toPandas(), duck(d, sql))
+
+
+def test_empty_input_and_invalid_values(spark):
+    empty = spark.createDataFrame([], "sample string, probe long, transcript_cluster string, intensity_value double")
+    assert polish.summarize(empty, "transcript_cluster", "intensity_value").count() == 0
+    rows = [("a", 1, "t", 0.0), ("a", 2, "t", -3.0), ("b", 1, "t", 4.0), ("b", 2, "t", None)]
+    df = spark.createDataFrame(rows, "sample string, probe long, transcript_cluster string, intensity_value double")
+    got = {r.sample: r.value for r in polish.summarize(df, "transcript_cluster", "intensity_value").collect()}
+    assert got["a"] is None and got["b"] == pytest.approx(2.0)

@@ -197,3 +197,13 @@ def test_folder_of_scans_and_delimited_text(spark, scratch):
     _, tc_map = ann.probe_maps(*design)
     expr = scans.rma(raw, tc_map)
     assert expr.count() == 4 and expr.where("value IS NULL").count() == 0
+
+
+def test_ingest_rerun_does_only_missing_scans(spark, sf001, scratch):
+    out = os.path.join(scratch, "store2")
+    first = scans.ingest_scans(spark, sf001, out).select("sample").distinct().count()
+    written = sorted(n for n in os.listdir(out) if n.endswith(scans.OUTPUT_SUFFIX))
+    assert first == len(written) > 0
+    again = scans.ingest_scans(spark, sf001, out)
+    assert again.count() == 0
+    assert sorted(n for n in os.listdir(out) if n.endswith(scans.OUTPUT_SUFFIX)) == written
