@@ -1,0 +1 @@
+"""DataFrame operators of the method: annotation, background, normalization, polish, quality."""

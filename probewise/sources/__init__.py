@@ -1,0 +1 @@
+"""Reading stored tables, raw scan files and delimited exports."""

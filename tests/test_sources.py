@@ -207,3 +207,18 @@ def test_ingest_rerun_does_only_missing_scans(spark, sf001, scratch):
     again = scans.ingest_scans(spark, sf001, out)
     assert again.count() == 0
     assert sorted(n for n in os.listdir(out) if n.endswith(scans.OUTPUT_SUFFIX)) == written
+
+
+def test_scan_qc_matches_pandas(spark, sf001):
+    raw = scans.read_cel(spark, sf001).toPandas()
+    pm = set(r.probe for r in scans._maps(spark, sf001)[1].select("probe").distinct().collect())
+    got = {r.sample: r for r in scans.scan_qc(spark, sf001).collect()}
+    assert set(got) == set(raw["sample"])
+    for s, g in raw.groupby("sample"):
+        v = g["intensity_value"]
+        pmv = g[g["probe"].isin(pm)]["intensity_value"]
+        r = got[s]
+        assert (r.cells, r.pm_cells) == (len(g), len(pmv))
+        assert (r.min_value, r.max_value) == (v.min(), v.max())
+        assert r.mean_value == pytest.approx(v.mean()) and r.pm_median == pytest.approx(pmv.median())
+        assert (r.saturated, r.low) == ((v >= 65535).sum(), (v <= 20).sum())
