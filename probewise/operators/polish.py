@@ -2,10 +2,11 @@
 
 Targets are polished independently.  Ordinary targets are shuffled once by
 target and fitted by a NumPy kernel inside ``mapInArrow`` tasks that take many
-targets per Arrow batch (no per-row Python).  A hot target whose rows exceed ``hot_rows`` never goes to one
-task: it is polished by alternating exact ``median`` aggregations over its
-columns and rows, with each iteration's residuals checkpointed to the shared
-checkpoint folder.  Both paths compute the same fit.
+targets per Arrow batch (no per-row Python).  A hot target whose matrix
+(samples x slots) exceeds ``hot_cells`` cells never goes to one task: it is
+polished by alternating exact ``median`` aggregations over its columns and
+rows, with each iteration's residuals checkpointed to the shared checkpoint
+folder.  Both paths compute the same fit.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from ..schema import PROBE, SAMPLE, VALUE
 from ..session import checkpoint_dir
 
 SLOT = "slot"
-# A target with more rows than this is polished by distributed aggregation.
-DEFAULT_HOT_ROWS = 4_000_000
+# A target whose matrix (samples x slots) has more cells than this is polished
+# by distributed aggregation instead of in one task.
+DEFAULT_HOT_CELLS = 4_000_000
 MAX_BROADCAST_HOT = 100_000
 OUTPUTS = ("expression", "cells", "convergence", "probes")
 
@@ -340,29 +342,30 @@ def polish_distributed(df: DataFrame, target: str, output: str = "expression", a
     raise ValueError(f"output must be one of {OUTPUTS}, got {output!r}")
 
 
-def hot_targets(df: DataFrame, target: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Targets with more than ``hot_rows`` rows in ``df`` (a scan with a partial aggregation).
+def hot_targets(df: DataFrame, target: str, hot_cells: int = DEFAULT_HOT_CELLS) -> DataFrame:
+    """Targets whose polish matrix would exceed ``hot_cells`` cells (samples x largest sample's rows).
 
-    ``df`` may be any table with the same or more rows per target than the
-    polish input, such as the stored source before deduplication: counting
-    extra rows only sends a target to the distributed path, which gives the
-    same fit.
+    Two partial aggregations over ``df`` (target, sample).  ``df`` may be any
+    table with the same or more rows per target and sample than the polish
+    input, such as the stored source before deduplication: over-counting only
+    sends a target to the distributed path, which gives the same fit.
     """
-    return df.where(F.col(target).isNotNull()).groupBy(target).count() \
-        .where(F.col("count") > hot_rows).select(target)
+    per = df.where(F.col(target).isNotNull()).groupBy(target, SAMPLE).count()
+    size = per.groupBy(target).agg(F.count(F.lit(1)).alias("samples"), F.max("count").alias("slots"))
+    return size.where(F.col("samples") * F.col("slots") > hot_cells).select(target)
 
 
 def median_polish_targets(df: DataFrame, target: str, output: str = "expression", align: str = "position",
                           max_iterations: int = 10, eps: float = 0.01,
-                          hot_rows: int = DEFAULT_HOT_ROWS, partitioned: bool = False,
+                          hot_cells: int = DEFAULT_HOT_CELLS, partitioned: bool = False,
                           sizes_from: DataFrame | None = None) -> DataFrame:
     """Polish every target of ``df`` (target, sample, probe, value on the log2 scale).
 
-    Targets with more than ``hot_rows`` rows take the distributed path; the rest
-    are fitted by the stacked NumPy kernel.  Rows with a null target are
-    ignored.  Row counts per target come from ``sizes_from`` when given (for
-    example the stored source, cheap to scan again); otherwise ``df`` is
-    persisted and counted.  ``partitioned=True`` promises ``df`` is already
+    Targets whose matrix has more than ``hot_cells`` cells take the distributed
+    path; the rest are fitted by the stacked NumPy kernel.  Rows with a null
+    target are ignored.  Matrix sizes come from ``sizes_from`` (target and
+    sample columns) when given, for example the stored source, cheap to scan
+    again; otherwise ``df`` is persisted and counted.  ``partitioned=True`` promises ``df`` is already
     hash-partitioned by target.
     """
     if not isinstance(max_iterations, int) or isinstance(max_iterations, bool) or max_iterations < 1:
@@ -371,11 +374,11 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
     if sizes_from is None:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
         sizes_from = data
-    hot = hot_targets(sizes_from, target, hot_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    hot = hot_targets(sizes_from, target, hot_cells).persist(StorageLevel.MEMORY_AND_DISK)
     n_hot = hot.count()
     if n_hot == 0:
         return polish_groups(data, target, output, align, max_iterations, eps, partitioned=partitioned)
-    # Hot targets number at most rows / hot_rows; a broadcast split keeps the
+    # Hot targets number at most rows / sqrt(hot_cells); a broadcast split keeps the
     # input's partitioning, a shuffled one does not.
     broadcast = n_hot <= MAX_BROADCAST_HOT
     keys = F.broadcast(hot) if broadcast else hot
@@ -387,7 +390,7 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
 
 
 def summarize(df: DataFrame, target: str, value: str, output: str = "expression", align: str = "position",
-              max_iterations: int = 10, eps: float = 0.01, hot_rows: int = DEFAULT_HOT_ROWS,
+              max_iterations: int = 10, eps: float = 0.01, hot_cells: int = DEFAULT_HOT_CELLS,
               partitioned: bool = False, sizes_from: DataFrame | None = None) -> DataFrame:
     """log2 then median polish per target; for ``expression``: target, sample, value.
 
@@ -395,7 +398,7 @@ def summarize(df: DataFrame, target: str, value: str, output: str = "expression"
     a sample is its row effect plus the target's overall effect, on the log2 scale.
     """
     logged = log2_values(df.select(target, SAMPLE, PROBE, value), value, VALUE)
-    return median_polish_targets(logged, target, output, align, max_iterations, eps, hot_rows, partitioned,
+    return median_polish_targets(logged, target, output, align, max_iterations, eps, hot_cells, partitioned,
                                  sizes_from)
 
 
@@ -506,3 +509,20 @@ FROM fit_rows r JOIN fit_over o USING (transcript_cluster)
 
 
 NORMALIZE_AND_SUMMARIZE_SQL = _normalize_and_summarize_sql()
+
+
+def _aligned_slots_sql(rows: str, target: str) -> str:
+    """Columns as (probe, copy): copy numbers a sample's rows of one probe by value, missing last."""
+    copies = (f"SELECT {target}, sample, probe, r, "
+              f"row_number() OVER (PARTITION BY {target}, sample, probe ORDER BY r NULLS LAST) AS copy "
+              f"FROM (SELECT {target}, sample, probe, CASE WHEN v > 0 THEN log2(v) END AS r "
+              f"FROM ({rows}) q WHERE {target} IS NOT NULL) l")
+    return (f"SELECT {target}, sample, dense_rank() OVER (PARTITION BY {target} ORDER BY probe, copy) - 1 AS slot, r "
+            f"FROM ({copies}) c")
+
+
+SUMMARIZE_ALIGNED_BY_PROBE_SQL = _polish_sql(_aligned_slots_sql(_STORE_CLUSTER_ROWS, "transcript_cluster"),
+                                             "transcript_cluster") + """
+SELECT r.transcript_cluster, r.sample, r.sample_effect + o.overall AS value
+FROM fit_rows r JOIN fit_over o USING (transcript_cluster)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.normalize import quantile_normalize
-from ..operators.polish import DEFAULT_HOT_ROWS, summarize
+from ..operators.polish import DEFAULT_HOT_CELLS, summarize
 from ..schema import (INTENSITY, NORMALIZED, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER, VALUE,
                       SchemaError, infer_target_level, resolve)
 
@@ -71,7 +71,7 @@ def prepare_store(raw: DataFrame, target: str, dedupe: bool = True) -> DataFrame
 
 
 def summarize_job(spark: SparkSession, input_path: str, output_path: str, num_files: int | None = None,
-                  dedupe: bool = True, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                  dedupe: bool = True, hot_cells: int = DEFAULT_HOT_CELLS) -> DataFrame:
     """log2 and median polish per target of an (already normalized) table; write Parquet.
 
     Output is spread over ``num_files`` files, by default one per sample.
@@ -80,12 +80,12 @@ def summarize_job(spark: SparkSession, input_path: str, output_path: str, num_fi
     target = infer_target_level(raw)
     lowered = raw.select([F.col(f"`{c}`").alias(c.lower()) for c in raw.columns])
     # repeats share their target: one shuffle on target serves the dedupe and the polish
+    sizes = lowered.select(F.col(SAMPLE).cast("string").alias(SAMPLE), target)
     lowered = lowered.repartition(target)
     if dedupe:
         lowered = lowered.distinct()
     df, _, value = conform_intensities(lowered.where(F.col(target).isNotNull()))
-    out = summarize(df, target, value, hot_rows=hot_rows, partitioned=True,
-                    sizes_from=raw.select(F.col(f"`{resolve(raw, target)}`").alias(target)))
+    out = summarize(df, target, value, hot_cells=hot_cells, partitioned=True, sizes_from=sizes)
     if num_files is None:
         # one file per sample: count samples on the (small) expression table
         out = out.persist()
@@ -104,7 +104,7 @@ def probeset_rows(store: DataFrame, by: str = SAMPLE) -> DataFrame:
 
 
 def normalize_and_summarize(spark: SparkSession, input_path: str, normalized_path: str, expression_path: str,
-                            hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                            hot_cells: int = DEFAULT_HOT_CELLS) -> DataFrame:
     """Normalize then summarize, writing both outputs; fails if either path exists.
 
     The expression is computed from the written normalized table, so it equals
@@ -117,7 +117,7 @@ def normalize_and_summarize(spark: SparkSession, input_path: str, normalized_pat
             raise FileExistsError(f"output path already exists: {p}")
     normalized = normalize_job(spark, input_path, normalized_path)
     target = infer_target_level(normalized)
-    out = summarize(normalized, target, NORMALIZED, hot_rows=hot_rows, sizes_from=normalized)
+    out = summarize(normalized, target, NORMALIZED, hot_cells=hot_cells, sizes_from=normalized)
     write_parquet(out, expression_path)
     return spark.read.parquet(expression_path)
 

@@ -72,7 +72,7 @@ def test_distributed_path_matches_kernel(spark, odd, output, align):
     keys = {"expression": ["transcript_cluster", "sample"], "cells": ["transcript_cluster", "sample", "slot"],
             "convergence": ["transcript_cluster"], "probes": ["transcript_cluster", "slot"]}[output]
     small = polish.median_polish_targets(logged, "transcript_cluster", output, align).toPandas()
-    split = polish.median_polish_targets(logged, "transcript_cluster", output, align, hot_rows=1500).toPandas()
+    split = polish.median_polish_targets(logged, "transcript_cluster", output, align, hot_cells=1500).toPandas()
     a = small.sort_values(keys).reset_index(drop=True)
     b = split.sort_values(keys).reset_index(drop=True)
     assert list(a.columns) == list(b.columns) and len(a) == len(b)
@@ -171,7 +171,7 @@ def test_summarize_job_with_hot_targets_split_off(spark, sf001, scratch):
     from probewise.plans import jobs
     src = os.path.join(sf001, "corrected_probes.parquet")
     a = jobs.summarize_job(spark, src, os.path.join(scratch, "a"))
-    b = jobs.summarize_job(spark, src, os.path.join(scratch, "b"), hot_rows=2000)
+    b = jobs.summarize_job(spark, src, os.path.join(scratch, "b"), hot_cells=2000)
     ga = {(r.transcript_cluster, r.sample): r.value for r in a.collect()}
     gb = {(r.transcript_cluster, r.sample): r.value for r in b.collect()}
     assert ga.keys() == gb.keys()
@@ -185,6 +185,7 @@ def test_summarize_job_with_hot_targets_split_off(spark, sf001, scratch):
     ("polish_convergence", polish.POLISH_CONVERGENCE_SQL),
     ("probe_effects", polish.PROBE_EFFECTS_SQL),
     ("normalize_and_summarize", polish.NORMALIZE_AND_SUMMARIZE_SQL),
+    ("summarize_aligned_by_probe", polish.SUMMARIZE_ALIGNED_BY_PROBE_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql_statement(spark, data_root, name, sql, folder):
