@@ -142,13 +142,6 @@ def background_correct(df: DataFrame, params: DataFrame, value: str = INTENSITY,
     return joined.select(*[corrected.alias(c) if c == value else F.col(c) for c in cols])
 
 
-def fixed_params(df: DataFrame, mu: float, sigma: float, alpha: float) -> DataFrame:
-    """The same parameters for every sample of ``df``."""
-    return df.select(SAMPLE).distinct().select(SAMPLE, F.lit(float(mu)).alias("mu"),
-                                               F.lit(float(sigma)).alias("sigma"),
-                                               F.lit(float(alpha)).alias("alpha"))
-
-
 def correct_with(df: DataFrame, mu: float, sigma: float, alpha: float, value: str = INTENSITY) -> DataFrame:
     """Apply the correction formula with constant parameters (no join needed)."""
     corrected = expected_signal(F.col(value).cast("double"), F.lit(float(mu)), F.lit(float(sigma)),

@@ -236,10 +236,6 @@ def polish_groups(df: DataFrame, target: str, output: str = "expression", align:
 # Distributed polish for hot targets
 
 
-def _median(col: str):
-    return F.median(col)
-
-
 def polish_distributed(df: DataFrame, target: str, output: str = "expression", align: str = "position",
                        max_iterations: int = 10, eps: float = 0.01) -> DataFrame:
     """Median polish with Spark aggregations only, for targets too large for one task.
@@ -276,16 +272,16 @@ def polish_distributed(df: DataFrame, target: str, output: str = "expression", a
     done_cells, done_rows, done_cols, done_state = [], [], [], []
 
     for it in range(1, max_iterations + 1):
-        cm = cells.groupBy(target, SLOT).agg(_median("r").alias("cm"))
+        cm = cells.groupBy(target, SLOT).agg(F.median("r").alias("cm"))
         cells = lookup_join(cells, cm, [target, SLOT]).withColumn("r", F.col("r") - F.col("cm")).drop("cm")
         cols = cols.join(cm, [target, SLOT]).withColumn("col_eff", F.col("col_eff") + F.col("cm")).drop("cm")
-        d = rows.groupBy(target).agg(_median("row_eff").alias("d"))
+        d = rows.groupBy(target).agg(F.median("row_eff").alias("d"))
         rows = rows.join(d, target).withColumn("row_eff", F.col("row_eff") - F.col("d")).drop("d")
         state = state.join(d, target).withColumn("overall", F.col("overall") + F.col("d")).drop("d")
-        rm = cells.groupBy(target, SAMPLE).agg(_median("r").alias("rm"))
+        rm = cells.groupBy(target, SAMPLE).agg(F.median("r").alias("rm"))
         cells = lookup_join(cells, rm, [target, SAMPLE]).withColumn("r", F.col("r") - F.col("rm")).drop("rm")
         rows = rows.join(rm, [target, SAMPLE]).withColumn("row_eff", F.col("row_eff") + F.col("rm")).drop("rm")
-        d = cols.groupBy(target).agg(_median("col_eff").alias("d"))
+        d = cols.groupBy(target).agg(F.median("col_eff").alias("d"))
         cols = cols.join(d, target).withColumn("col_eff", F.col("col_eff") - F.col("d")).drop("d")
         cells = cells.checkpoint()
         s = cells.groupBy(target).agg(F.coalesce(F.sum(F.abs("r")), F.lit(0.0)).alias("s_new"))

@@ -26,9 +26,19 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_files")
 
 
-def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the per-sample export files, target level taken from each file's header."""
-    return ex.read_exports(_files(spark, data_dir))
+def read_exports(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Typed rows of the per-sample export files, target level taken from each file's header.
+
+    Lines that could not be parsed, and files without a target column, are
+    written to ``report_path`` (a fresh folder under the checkpoint folder by
+    default) with their reason.
+    """
+    files = _files(spark, data_dir)
+    report = report_path or scratch_path(spark, "export_report")
+    no_level = ex.infer_target_level(files).where(F.col("level").isNull()) \
+        .select("path", F.lit(None).cast("long").alias("line_number"), F.lit("no_target_column").alias("reason"))
+    jobs.write_parquet(ex.bad_lines(files).unionByName(no_level), report)
+    return ex.read_exports(files)
 
 
 def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

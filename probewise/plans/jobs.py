@@ -120,8 +120,3 @@ def normalize_and_summarize(spark: SparkSession, input_path: str, normalized_pat
     out = summarize(normalized, target, NORMALIZED, hot_cells=hot_cells, sizes_from=normalized)
     write_parquet(out, expression_path)
     return spark.read.parquet(expression_path)
-
-
-__all__ = ["normalize_job", "summarize_job", "normalize_and_summarize", "write_parquet",
-           "prepare_store", "probeset_rows", "conform_intensities", "read_intensities",
-           "TRANSCRIPT_CLUSTER", "PROBESET"]

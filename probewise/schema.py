@@ -47,11 +47,6 @@ def resolve(df: DataFrame, name: str) -> str | None:
     return None
 
 
-def lower_columns(df: DataFrame) -> DataFrame:
-    """Rename every column to lower case."""
-    return df.select([F.col(f"`{c}`").alias(c.lower()) for c in df.columns])
-
-
 def infer_target_level(df: DataFrame) -> str:
     """Pick the target level from column names: transcript cluster first, then probe set."""
     for level in TARGET_LEVELS:

@@ -7,7 +7,6 @@ storage; only a local session without it gets a private scratch folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,22 +39,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that the Python side can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Check a path through Hadoop's file system, so any storage Spark reads works."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(conf).exists(hpath))
-
-
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)
