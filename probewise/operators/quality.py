@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..plans.joins import global_row_number
+from ..plans.joins import global_row_number, running_totals
 from ..schema import INTENSITY, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER
 
 STORE_COLUMNS = [SAMPLE, PROBE, PROBESET, TRANSCRIPT_CLUSTER, INTENSITY]
@@ -131,8 +131,8 @@ def approx_rank_means(rows: DataFrame, grid: int = 400, accuracy: int = 10_000)
     sort of the data).  A sample's value at rank k is read from the nearest
     grid quantile, which is within n_s / (2 grid) ranks plus the sketch error.
     Each sample contributes a step function over k; the steps of all samples
-    are added with a difference array and a running sum, then expanded to one
-    row per rank.
+    are added with a difference array and a distributed running sum, then
+    expanded to one row per rank.
     """
     vals = rows.where(F.col(INTENSITY).isNotNull())
     probs = [i / grid for i in range(grid + 1)]
@@ -147,15 +147,11 @@ def approx_rank_means(rows: DataFrame, grid: int = 400, accuracy: int = 10_000)
     events = steps.select(F.col("lo").alias("k"), F.col("v").alias("dv"), F.lit(1).alias("dc")).unionByName(
         steps.select((F.col("hi") + 1).alias("k"), (-F.col("v")).alias("dv"), F.lit(-1).alias("dc")))
     ev = events.groupBy("k").agg(F.sum("dv").alias("dv"), F.sum("dc").alias("dc"))
-    # Event positions are few (samples sharing a size share them), so a running
-    # sum over them is small.
-    w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    w_next = Window.orderBy("k")
-    run = ev.select("k", F.sum("dv").over(w).alias("sv"), F.sum("dc").over(w).alias("sc"),
-                    F.lead("k").over(w_next).alias("k_next"))
-    run = run.where((F.col("sc") > 0) & F.col("k_next").isNotNull())
+    # running sums over event positions, distributed by range of k
+    run = running_totals(ev, "k", ["dv", "dc"], "k_next")
+    run = run.where((F.col("dc") > 0) & F.col("k_next").isNotNull())
     out = run.select(F.explode(F.sequence(F.col("k"), F.col("k_next") - 1)).alias("rank"),
-                     (F.col("sv") / F.col("sc")).alias("mean_intensity"))
+                     (F.col("dv") / F.col("dc")).alias("mean_intensity"))
     return out.select(F.col("rank").cast("long"), "mean_intensity")
 
 

@@ -69,3 +69,27 @@ def global_row_number(df: DataFrame, order: list, out: str) -> DataFrame:
     return parts.join(F.broadcast(offsets), "_part") \
         .withColumn(out, (F.row_number().over(w_in) + F.col("_offset")).cast("long")) \
         .drop("_part", "_offset")
+
+
+def running_totals(df: DataFrame, key: str, values: list[str], next_key: str) -> DataFrame:
+    """Add inclusive running sums of ``values`` in ``key`` order, and ``next_key`` = the next key.
+
+    ``key`` must be unique.  Range partitioning plus a per-partition carry (a
+    table with one row per partition) keeps every task to its own rows.
+    """
+    parts = df.repartitionByRange(F.col(key)).withColumn("_part", F.spark_partition_id())
+    parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
+    summary = parts.groupBy("_part").agg(*[F.sum(v).alias(f"_p_{v}") for v in values],
+                                         F.min(key).alias("_pmin"))
+    w_prev = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    w_next = Window.orderBy("_part")
+    carry = summary.select("_part", *[F.coalesce(F.sum(f"_p_{v}").over(w_prev), F.lit(0)).alias(f"_c_{v}")
+                                      for v in values],
+                           F.lead("_pmin").over(w_next).alias("_next_part_key"))
+    w_run = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    w_lead = Window.partitionBy("_part").orderBy(key)
+    out = parts.join(F.broadcast(carry), "_part")
+    for v in values:
+        out = out.withColumn(v, F.sum(v).over(w_run) + F.col(f"_c_{v}"))
+    out = out.withColumn(next_key, F.coalesce(F.lead(key).over(w_lead), F.col("_next_part_key")))
+    return out.drop("_part", "_next_part_key", *[f"_c_{v}" for v in values])
