@@ -136,7 +136,9 @@ def _decode_v3(data: bytes, info: ScanInfo, cells: bool) -> None:
     vals = vals.reshape(n, 5)
     x, y = vals[:, 0].astype(np.int64), vals[:, 1].astype(np.int64)
     probes = y * info.cols + x + 1
-    if probes.min() < 1 or probes.max() > expected or np.unique(probes).size != expected:
+    # every cell exactly once: an O(n) count instead of sorting the ids
+    if probes.min() < 1 or probes.max() > expected or \
+            not (np.bincount(probes, minlength=expected + 1)[1:] == 1).all():
         info.reason = "truncated"
         return
     info.valid = True
@@ -268,7 +270,7 @@ def _cell_batches(batches):
             for lo in range(0, n, CELLS_PER_BATCH):
                 hi = min(n, lo + CELLS_PER_BATCH)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p] * (hi - lo), type=pa.string()),
+                    [pa.repeat(pa.scalar(p, pa.string()), hi - lo),
                      pa.repeat(times[i], hi - lo).cast(schema.field(1).type),
                      pa.array(info.probes[lo:hi], type=pa.int64()),
                      pa.array(info.means[lo:hi], type=pa.float64())], schema=schema)
