@@ -85,17 +85,24 @@ def median_polish(matrix: np.ndarray, max_iterations: int = 10, eps: float = 0.0
     return PolishFit(r, row_eff, col_eff, float(overall), it, converged, s)
 
 
-def layout(samples: np.ndarray, probes: np.ndarray, values: np.ndarray, align: str = "position"):
+def layout(samples: np.ndarray, probes: np.ndarray, values: np.ndarray, align: str = "position",
+           n_samples: int | None = None):
     """Place one target's rows into a samples x slots matrix.
 
+    ``samples`` holds labels, or integer codes 0..n_samples-1 when
+    ``n_samples`` is given (then the matrix row of a sample is its code).
     ``align="position"``: within each sample, rows are numbered 0, 1, ... by
     probe, then value (missing last); the number is the column, so a sample
     lacking a probe shifts its later probes left.  ``align="probe"``: the column
     is (probe, copy), copy numbering a sample's rows of one probe by value.
-    Returns (sample labels, matrix, row index per input row, column index per
-    input row, column keys).
+    Returns (sample labels or codes, matrix, row index per input row, column
+    index per input row, column keys).
     """
-    labels, s_idx = np.unique(samples, return_inverse=True)
+    if n_samples is None:
+        labels, s_idx = np.unique(samples, return_inverse=True)
+        s_idx = s_idx.reshape(-1)
+    else:
+        labels, s_idx = np.arange(n_samples), np.asarray(samples, dtype=np.int64)
     value_key = np.where(np.isnan(values), np.inf, values)
     nan_last = np.isnan(values)
     # sample, then probe, then value with missing values last
@@ -106,8 +113,7 @@ def layout(samples: np.ndarray, probes: np.ndarray, values: np.ndarray, align: s
     # position of each sorted row within its sample's run
     starts = np.r_[0, np.flatnonzero(ss[1:] != ss[:-1]) + 1]
     run_start = np.repeat(starts, np.diff(np.r_[starts, n]))
-    pos_sorted = np.arange(n) - run_start
-    pos[order] = pos_sorted
+    pos[order] = np.arange(n) - run_start
     if align == "position":
         col = pos
         n_cols = int(col.max()) + 1 if n else 0

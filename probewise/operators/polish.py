@@ -102,14 +102,17 @@ def _fitter(target: str, output: str, align: str, max_iterations: int, eps: floa
     def fit_many(tables: list[pa.Table]) -> pa.Table:
         groups = []
         for t in tables:
-            samples = np.asarray(t.column(SAMPLE).to_pylist(), dtype=object)
+            # integer codes for samples: no per-row Python strings
+            enc = t.column(SAMPLE).combine_chunks().dictionary_encode()
+            names = enc.dictionary
+            codes = enc.indices.to_numpy(zero_copy_only=False).astype(np.int64)
             probes = t.column(PROBE).to_numpy(zero_copy_only=False).astype(np.int64)
             values = t.column(VALUE).to_numpy(zero_copy_only=False).astype(np.float64)
-            labels, mat, s_idx, col, keys = layout(samples, probes, values, align)
-            groups.append((t.column(target)[0].as_py(), samples, values, labels, mat, s_idx, col, keys))
+            _, mat, s_idx, col, keys = layout(codes, probes, values, align, n_samples=len(names))
+            groups.append((t.column(target)[0], names, values, mat, s_idx, col, keys))
         buckets: dict[tuple[int, int], list[int]] = {}
         for i, g in enumerate(groups):
-            r, c = g[4].shape
+            r, c = g[3].shape
             buckets.setdefault((r, _width(c)), []).append(i)
         fits: list = [None] * len(groups)
         for (r, c), idx in buckets.items():
@@ -118,7 +121,7 @@ def _fitter(target: str, output: str, align: str, max_iterations: int, eps: floa
                 chunk = idx[lo:lo + per]
                 stack = np.full((len(chunk), r, c), np.nan)
                 for j, i in enumerate(chunk):
-                    m = groups[i][4]
+                    m = groups[i][3]
                     stack[j, :m.shape[0], :m.shape[1]] = m
                 sf = median_polish_stack(stack, max_iterations, eps)
                 for j, i in enumerate(chunk):
@@ -126,48 +129,49 @@ def _fitter(target: str, output: str, align: str, max_iterations: int, eps: floa
         return _assemble(groups, fits)
 
     def _assemble(groups, fits) -> pa.Table:
-        keys_out, cols = [], {}
+        keys_out: list[pa.Array] = []
+        samples_out: list[pa.Array] = []
+        cols: dict[str, list[np.ndarray]] = {}
 
         def add(name, arr):
             cols.setdefault(name, []).append(arr)
 
-        for (key, samples, values, labels, mat, s_idx, col, keys), (sf, j) in zip(groups, fits):
+        for (key, names, values, mat, s_idx, col, keys), (sf, j) in zip(groups, fits):
             r, c = mat.shape
+            n_out = {"expression": r, "cells": len(values), "convergence": 1, "probes": c}[output]
+            keys_out.append(pa.repeat(key, n_out))
             if output == "expression":
-                keys_out.append(np.full(r, key, dtype=object))
-                add("sample", labels)
+                samples_out.append(names)
                 add("value", sf.row_effects[j, :r] + sf.overall[j])
             elif output == "cells":
-                n = len(values)
-                keys_out.append(np.full(n, key, dtype=object))
-                add("sample", samples)
+                samples_out.append(names.take(pa.array(s_idx)))
                 add("slot", keys[col])
                 add("residual", sf.residuals[j][s_idx, col])
                 add("probe_effect", sf.col_effects[j][col])
                 add("sample_effect", sf.row_effects[j][s_idx])
-                add("overall_effect", np.full(n, sf.overall[j]))
+                add("overall_effect", np.full(len(values), sf.overall[j]))
             elif output == "convergence":
                 present = int(np.count_nonzero(~np.isnan(mat)))
-                keys_out.append(np.array([key], dtype=object))
                 for name, v in (("samples", r), ("slots", c), ("cells", len(values)),
                                 ("missing_cells", r * c - present), ("iterations", sf.iterations[j]),
                                 ("converged", sf.converged[j]), ("final_abs_residual", sf.abs_residual[j])):
                     add(name, np.array([v]))
             else:  # probes
                 res = sf.residuals[j, :r, :c]
-                keys_out.append(np.full(c, key, dtype=object))
                 add("slot", keys)
                 add("probe_effect", sf.col_effects[j, :c])
                 add("samples", np.count_nonzero(~np.isnan(res), axis=0))
                 add("abs_residual_median", nanmedian(np.abs(res), axis=0) if r else np.full(c, np.nan))
-        arrays = [pa.array(np.concatenate(keys_out).tolist() if keys_out else [], type=key_type)]
+        arrays = [pa.concat_arrays([k.cast(key_type) for k in keys_out]) if keys_out else pa.array([], key_type)]
         for field in list(arrow_schema)[1:]:
+            if field.name == SAMPLE:
+                arrays.append(pa.concat_arrays([a.cast(field.type) for a in samples_out])
+                              if samples_out else pa.array([], field.type))
+                continue
             parts = cols.get(field.name, [])
             data = np.concatenate(parts) if parts else np.array([])
             if pa.types.is_floating(field.type):
                 arrays.append(_null_nan(data.astype(np.float64)))
-            elif pa.types.is_string(field.type):
-                arrays.append(pa.array(data.tolist(), type=field.type))
             else:
                 arrays.append(pa.array(data, type=field.type))
         return pa.Table.from_arrays(arrays, schema=arrow_schema)
