@@ -219,3 +219,24 @@ SELECT transcript_cluster, sample,
        probe, value
 FROM ({LOG2_TRANSFORM_SQL})
 """
+
+
+def expression_qc(expression: DataFrame, target: str = TRANSCRIPT_CLUSTER) -> DataFrame:
+    """Per-sample checks of an expression table (target, sample, value).
+
+    Relative log expression (RLE) is a sample's value minus the target's
+    median over all samples; a good array has RLE centred on 0 with a small
+    spread.  Per sample: targets with a value, median and interquartile range
+    of its values, median and interquartile range of its RLE.  Medians and
+    quartiles are exact (linear interpolation between order statistics).
+    """
+    vals = expression.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    centre = vals.groupBy(target).agg(F.median("value").alias("_target_median"))
+    rle = vals.join(centre, target).withColumn("rle", F.col("value") - F.col("_target_median"))
+    q = rle.groupBy(SAMPLE).agg(
+        F.count(F.lit(1)).alias("targets"),
+        F.percentile("value", [0.25, 0.5, 0.75]).alias("_v"),
+        F.percentile("rle", [0.25, 0.5, 0.75]).alias("_r"))
+    return q.select(SAMPLE, F.col("targets").cast("long"),
+                    F.col("_v")[1].alias("median_value"), (F.col("_v")[2] - F.col("_v")[0]).alias("iqr_value"),
+                    F.col("_r")[1].alias("rle_median"), (F.col("_r")[2] - F.col("_r")[0]).alias("rle_iqr"))

@@ -221,3 +221,11 @@ def summarize_aligned_by_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster expression with matrix columns aligned by (probe, copy), so a missing probe leaves a gap instead of shifting."""
     return _polish_clusters(spark, data_dir, "expression", align="probe")
 
+
+
+def expression_qc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sample expression and relative-log-expression summary after normalizing and summarizing the store."""
+    base = scratch_path(spark, "expression_qc")
+    expression = jobs.normalize_and_summarize(spark, table_path(data_dir, "corrected_probes"),
+                                              base + "/normalized", base + "/expression")
+    return quality.expression_qc(expression, TRANSCRIPT_CLUSTER)

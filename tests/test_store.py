@@ -92,3 +92,17 @@ def test_approx_rank_means_within_band(spark, sf001):
     having = {k: sum(len(v) >= k for v in per.values()) for k in got}
     ks = sorted(got)
     assert all(got[a] <= got[b] + 1e-9 for a, b in zip(ks, ks[1:]) if having[a] == having[b])
+
+
+def test_expression_qc_matches_pandas(spark, sf001):
+    import numpy as np
+    got = store.expression_qc(spark, sf001).toPandas().set_index("sample")
+    expr = store.normalize_and_summarize(spark, sf001).toPandas().dropna(subset=["value"])
+    expr["rle"] = expr["value"] - expr.groupby("transcript_cluster")["value"].transform("median")
+    for s, g in expr.groupby("sample"):
+        r = got.loc[s]
+        assert r["targets"] == len(g)
+        assert r["median_value"] == pytest.approx(np.median(g["value"]))
+        assert r["iqr_value"] == pytest.approx(np.quantile(g["value"], 0.75) - np.quantile(g["value"], 0.25))
+        assert r["rle_median"] == pytest.approx(np.median(g["rle"]), abs=1e-12)
+        assert r["rle_iqr"] == pytest.approx(np.quantile(g["rle"], 0.75) - np.quantile(g["rle"], 0.25))
