@@ -93,6 +93,24 @@ def scan_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_qc_from(cel.read_cel(_files(spark, data_dir)), tc_map)
 
 
+def scan_background_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scan: raw quality figures next to the fitted background model, flagging failed fits.
+
+    The decoded cells feed both the quality summary and the fit, so they are
+    persisted and decoded once.  ``fit_ok`` is false when a parameter is
+    missing or not positive (for example a scan too small or too flat to fit).
+    """
+    _, tc_map = _maps(spark, data_dir)
+    raw = cel.read_cel(_files(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    qc = scan_qc_from(raw, tc_map)
+    params = bg.background_params(ann.annotate(raw, tc_map, TRANSCRIPT_CLUSTER))
+    ok = F.coalesce((F.col("mu") > 0) & (F.col("sigma") > 0) & (F.col("alpha") > 0)
+                    & ~F.isnan("mu") & ~F.isnan("sigma") & ~F.isnan("alpha"), F.lit(False))
+    return qc.join(params, SAMPLE, "left").select(
+        SAMPLE, "cells", "pm_cells", "pm_median", "saturated", "low", "mu", "sigma", "alpha",
+        ok.alias("fit_ok"), (F.col("sigma") / F.col("mu")).alias("noise_ratio"))
+
+
 # --- annotation and correction ---------------------------------------------
 
 def annotate_scans(spark: SparkSession, data_dir: str, target: str) -> DataFrame:

@@ -82,3 +82,14 @@ def test_correction_keeps_rows_and_order_within_sample(spark, sf001):
     raw = scans.annotate_scans_tc(spark, sf001)
     assert fixed.count() == raw.count() == fitted.count()
     assert fitted.where(F.col("intensity_value") <= 0).count() == 0
+
+
+def test_scan_background_report_joins_fit_and_quality(spark, sf001):
+    rep = {r.sample: r for r in scans.scan_background_report(spark, sf001).collect()}
+    params = {r.sample: r for r in scans.background_params(spark, sf001).collect()}
+    qc = {r.sample: r for r in scans.scan_qc(spark, sf001).collect()}
+    assert set(rep) == set(qc) == set(params)
+    for s, r in rep.items():
+        assert (r.mu, r.sigma, r.alpha) == (params[s].mu, params[s].sigma, params[s].alpha)
+        assert (r.cells, r.pm_median) == (qc[s].cells, qc[s].pm_median)
+        assert r.fit_ok and r.noise_ratio == pytest.approx(r.sigma / r.mu)
