@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 TAIL = 3.0          # |z| beyond this uses the continued fraction
-SERIES_TERMS = 60
-FRACTION_TERMS = 80
+# Enough terms for double precision on either side of TAIL.
+SERIES_TERMS = 30
+FRACTION_TERMS = 40
 
 
 def pdf(z: Column) -> Column:
@@ -58,7 +59,16 @@ def expected_signal(x: Column, mu: Column, sigma: Column, alpha: Column) -> Colu
     sigma^2 / (mu + alpha sigma^2 - x).
     """
     a = x - mu - alpha * sigma * sigma
-    z = a / sigma
+    return signal_from(a, sigma, a / sigma)
+
+
+def signal_from(a: Column, sigma: Column, z: Column) -> Column:
+    """The corrected signal from a = x - mu - alpha sigma^2 and z = a / sigma.
+
+    Passing ``a`` and ``z`` as plain column references (computed once in an
+    earlier projection) keeps the expression small enough for whole-stage code
+    generation, since every series and fraction term refers to ``z``.
+    """
     centre = a + sigma * pdf(z) / (F.lit(0.5) + pdf(z) * _series(z))
     right = a + sigma * pdf(z) / (F.lit(1.0) - pdf(z) / (z + _tail_fraction(z)))
     left = sigma * _tail_fraction(-z)

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.normal import expected_signal
+from ..functions.normal import signal_from
 from ..plans.joins import lookup_join
 from ..schema import INTENSITY, SAMPLE
 
@@ -138,12 +138,18 @@ def background_correct(df: DataFrame, params: DataFrame, value: str = INTENSITY,
     kw = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
     cols = df.columns
     joined = lookup_join(df, params.select(SAMPLE, "mu", "sigma", "alpha"), SAMPLE, **kw)
-    corrected = expected_signal(F.col(value).cast("double"), F.col("mu"), F.col("sigma"), F.col("alpha"))
-    return joined.select(*[corrected.alias(c) if c == value else F.col(c) for c in cols])
+    return _apply(joined, value, cols, F.col("mu"), F.col("sigma"), F.col("alpha"))
+
+
+def _apply(df: DataFrame, value: str, cols: list[str], mu, sigma, alpha) -> DataFrame:
+    """Correct ``value`` with a and z computed once, then the formula over plain column references."""
+    a = F.col(value).cast("double") - mu - alpha * sigma * sigma
+    staged = df.withColumn("_a", a).withColumn("_sigma", sigma.cast("double")) \
+        .withColumn("_z", F.col("_a") / F.col("_sigma"))
+    corrected = signal_from(F.col("_a"), F.col("_sigma"), F.col("_z"))
+    return staged.select(*[corrected.alias(c) if c == value else F.col(c) for c in cols])
 
 
 def correct_with(df: DataFrame, mu: float, sigma: float, alpha: float, value: str = INTENSITY) -> DataFrame:
     """Apply the correction formula with constant parameters (no join needed)."""
-    corrected = expected_signal(F.col(value).cast("double"), F.lit(float(mu)), F.lit(float(sigma)),
-                                F.lit(float(alpha)))
-    return df.select(*[corrected.alias(c) if c == value else F.col(c) for c in df.columns])
+    return _apply(df, value, df.columns, F.lit(float(mu)), F.lit(float(sigma)), F.lit(float(alpha)))
