@@ -526,3 +526,14 @@ SUMMARIZE_ALIGNED_BY_PROBE_SQL = _polish_sql(_aligned_slots_sql(_STORE_CLUSTER_R
 SELECT r.transcript_cluster, r.sample, r.sample_effect + o.overall AS value
 FROM fit_rows r JOIN fit_over o USING (transcript_cluster)
 """
+
+
+PROBESET_CONVERGENCE_SQL = _polish_sql(_slots_sql(
+    "SELECT DISTINCT probeset, sample, probe, intensity_value AS v FROM corrected_probes", "probeset"),
+    "probeset") + """,
+size AS (SELECT probeset, count(DISTINCT sample) AS samples, count(DISTINCT slot) AS slots,
+                count(*) AS cells, count(r) AS present FROM c0 GROUP BY ALL)
+SELECT probeset, samples, slots, cells, samples * slots - present AS missing_cells,
+       l.it::INTEGER AS iterations, o.conv AS converged, o.s AS final_abs_residual
+FROM size JOIN fit_last l USING (probeset) JOIN fit_over o USING (probeset)
+"""

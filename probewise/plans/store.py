@@ -229,3 +229,10 @@ def expression_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     expression = jobs.normalize_and_summarize(spark, table_path(data_dir, "corrected_probes"),
                                               base + "/normalized", base + "/expression")
     return quality.expression_qc(expression, TRANSCRIPT_CLUSTER)
+
+
+def probeset_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per probe set: matrix size, iterations used and convergence of median polish, to size the many small fits."""
+    raw = _store(spark, data_dir)
+    rows = polish.log2_values(jobs.probeset_rows(raw, by=PROBESET), INTENSITY, VALUE)
+    return polish.median_polish_targets(rows, PROBESET, output="convergence", partitioned=True, sizes_from=raw)

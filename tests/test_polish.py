@@ -186,6 +186,7 @@ def test_summarize_job_with_hot_targets_split_off(spark, sf001, scratch):
     ("probe_effects", polish.PROBE_EFFECTS_SQL),
     ("normalize_and_summarize", polish.NORMALIZE_AND_SUMMARIZE_SQL),
     ("summarize_aligned_by_probe", polish.SUMMARIZE_ALIGNED_BY_PROBE_SQL),
+    ("probeset_convergence", polish.PROBESET_CONVERGENCE_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql_statement(spark, data_root, name, sql, folder):
