@@ -65,21 +65,23 @@ def sample_qc(store: DataFrame) -> DataFrame:
     i.e. all distinct probes of the store minus the sample's own.  The median is
     exact, over distinct (probe, intensity) pairs.
     """
-    # one shuffle on sample serves the dedupe, the per-sample aggregates and the median
+    # One shuffle on sample serves every step: exact repeats are grouped, then
+    # (probe, intensity) pairs, then samples; each key starts with sample.
     g = store.select(*STORE_COLUMNS).repartition(SAMPLE).groupBy(*STORE_COLUMNS) \
         .agg(F.count(F.lit(1)).alias("_n"))
-    total_probes = g.select(PROBE).distinct().groupBy().count().scalar()
+    total_probes = store.select(PROBE).distinct().groupBy().count().scalar()
+    pairs = g.groupBy(SAMPLE, PROBE, INTENSITY).agg(F.count(F.lit(1)).alias("_rows"),
+                                                    F.max(F.col("_n") > 1).alias("_rep"))
     v = F.col(INTENSITY)
-    per = g.groupBy(SAMPLE).agg(
-        F.count(F.lit(1)).alias("rows"),
+    per = pairs.groupBy(SAMPLE).agg(
+        F.sum("_rows").alias("rows"),
         F.countDistinct(PROBE).alias("probes"),
-        F.count(F.when(v.isNull(), 1)).alias("null_values"),
-        F.count(F.when(v <= 0, 1)).alias("non_positive"),
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("_rows"))), F.lit(0)).alias("null_values"),
+        F.coalesce(F.sum(F.when(v <= 0, F.col("_rows"))), F.lit(0)).alias("non_positive"),
         F.min(v).alias("min_value"), F.max(v).alias("max_value"),
-        F.max(F.col("_n") > 1).alias("redelivered"))
-    med = g.where(v.isNotNull()).select(SAMPLE, PROBE, INTENSITY).distinct() \
-        .groupBy(SAMPLE).agg(F.median(INTENSITY).alias("median_value"))
-    return per.join(med, SAMPLE, "left").select(
+        F.median(v).alias("median_value"),
+        F.max("_rep").alias("redelivered"))
+    return per.select(
         SAMPLE, F.col("rows").cast("long"), F.col("probes").cast("long"),
         (total_probes - F.col("probes")).cast("long").alias("missing_probes"),
         F.col("null_values").cast("long"), F.col("non_positive").cast("long"),
