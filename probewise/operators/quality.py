@@ -95,9 +95,12 @@ def target_size_profile(rows: DataFrame, target: str = TRANSCRIPT_CLUSTER) -> Da
     orders targets by rows descending, then name, numbered without gathering
     all targets in one task.
     """
-    per_sample = rows.groupBy(target, SAMPLE).agg(F.count(F.lit(1)).alias("n"))
+    # Every aggregate derives from one (target, sample, probe) table; with rows
+    # already partitioned by target (dedupe by target) none of them shuffles.
+    h = rows.groupBy(target, SAMPLE, PROBE).agg(F.count(F.lit(1)).alias("c"))
+    per_sample = h.groupBy(target, SAMPLE).agg(F.sum("c").alias("n"))
     slots = per_sample.groupBy(target).agg(F.max("n").alias("slots"), F.count(F.lit(1)).alias("samples"))
-    per = rows.groupBy(target).agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(PROBE).alias("distinct_probes"))
+    per = h.groupBy(target).agg(F.sum("c").alias("rows"), F.countDistinct(PROBE).alias("distinct_probes"))
     total = rows.groupBy().count().scalar()
     prof = per.join(slots, target).select(
         target, F.col("rows").cast("long"), F.col("samples").cast("long"),

@@ -108,7 +108,9 @@ def sample_qc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polish matrix size per cluster (rows, samples, slots, cells, share, rank) to find the hot targets."""
-    return quality.target_size_profile(_cluster_rows(spark, data_dir))
+    rows = quality.dedupe(_store(spark, data_dir), by=TRANSCRIPT_CLUSTER) \
+        .where(F.col(TRANSCRIPT_CLUSTER).isNotNull())
+    return quality.target_size_profile(rows)
 
 
 def approx_target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
