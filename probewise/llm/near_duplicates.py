@@ -162,7 +162,8 @@ def join_similar(docs: DataFrame, key: str, text: str, threshold: float = 0.8, t
     placed = members.join(plans, "cluster").select(
         "id", "cluster", "copies", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"),
         F.when(F.col("blocks") > 1, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(lots)) - lots).alias("lot"))
-    first = texts.join(placed, "id").dropDuplicates(["id"])
+    # The clustered texts grow with the corpus, so they are joined by a shuffle at any size.
+    first = texts.join(placed.hint("merge"), "id").dropDuplicates(["id"])
     shingled = first.mapInPandas(
         _shingled, "id long, cluster long, copies long, blocks int, block int, lot long, shingles binary, hashes binary")
     pairs = shingled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
@@ -201,7 +202,7 @@ def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     """One row of each group of near duplicates: that with the smallest key; rows without text all stay."""
     group, place = free_name(docs.columns, "_class"), free_name(docs.columns, "_copy")
     found = join_similar(docs, key, text).where("n_links > 0 and class_id <> " + key).select(key).distinct()
-    return docs.join(found, key, "left_anti").select(*docs.columns)
+    return docs.join(found.hint("merge"), key, "left_anti").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
