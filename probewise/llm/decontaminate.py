@@ -23,6 +23,8 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,28 +91,45 @@ def _search(items: list[tuple[int, str]], least: int, coverage: float):
     return search
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float = 0.5) -> DataFrame:
-    """Pairs of a document (``doc_id``, ``text``) and a benchmark item (``item_id``, ``text``) it contains."""
-    spark = docs.sparkSession
+def _item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's items as broadcast lists of bounded size."""
     items = benchmark.where("text is not null").select("item_id", "text")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
-    found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        sent = spark.sparkContext.broadcast([(r["item_id"], r["text"]) for r in part])
+        yield benchmark.sparkSession.sparkContext.broadcast([(r["item_id"], r["text"]) for r in part])
+
+
+def _searcher(items: Broadcast, least: int, coverage: float):
+    return _search(items.value, least, coverage) if items.value else lambda text: iter(())
+
 
-        def searched(frames: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            search = _search(sent.value, least, coverage) if sent.value else lambda text: ()
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float = 0.5) -> DataFrame:
+    """Pairs of a document (``doc_id``, ``text``) and a benchmark item (``item_id``, ``text``) it contains."""
+    def searched(items: Broadcast) -> DataFrame:
+        def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            search = _searcher(items, least, coverage)
             for frame in frames:
                 yield pd.DataFrame([(key, *hit) for key, text in zip(frame["doc_id"], frame["text"]) for hit in search(text)],
                                    columns=[x.split()[0] for x in LEAKS.split(", ")])
-        found.append(docs.select("doc_id", "text").mapInPandas(searched, LEAKS))
-    return reduce(DataFrame.unionByName, found).withColumn("coverage", F.col("matched_words") / F.col("item_words"))
+        return docs.select("doc_id", "text").mapInPandas(pairs, LEAKS)
+
+    found = reduce(DataFrame.unionByName, map(searched, _item_blocks(benchmark)))
+    return found.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float = 0.5) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns unchanged."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    def without(docs: DataFrame, items: Broadcast) -> DataFrame:
+        place = docs.columns.index("text")
+
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            search = _searcher(items, least, coverage)
+            for batch in batches:
+                yield batch.filter(pa.array([next(search(x.as_py()), None) is None for x in batch.column(place)], pa.bool_()))
+        return docs.mapInArrow(clean, docs.schema)
+
+    return reduce(without, _item_blocks(benchmark), docs)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

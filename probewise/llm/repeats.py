@@ -213,7 +213,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, size: int = 20) -> Data
 
     def gathered(packets: DataFrame, judge, name: str) -> DataFrame:
         found = packets.repartition(ranges, "range").groupBy("range").applyInPandas(judge, FOUND)
-        return written(found, name).groupBy("id").agg(F.collect_list("starts").alias("hits"))
+        return written(found, name).groupBy("id").agg(F.collect_list("starts").alias("hits")).hint("merge")
 
     anchors = gathered(texts.mapInPandas(_anchor_packets(size, ranges), PACKET),
                        _judged(np.uint32, _anchored(size // 2)), "anchors")
