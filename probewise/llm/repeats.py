@@ -10,7 +10,7 @@ earlier: in a document with a smaller key, or further up in the same one.
    union is the maximal repeats.
 
 Windows travel as compressed arrays, one row per batch of documents and hash
-range.  Equal windows of a batch are merged before they are sent, so a passage
+range, and the answers as one row per hash range and lot of documents.  Equal windows of a batch are merged before they are sent, so a passage
 that a third of all documents share arrives once per batch.
 
 Defined results for odd input: a null or empty text has no words; texts shorter
@@ -20,6 +20,7 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ from probewise.llm.shingles import mixed, window_hashes, word_hashes
 BATCH_WORDS = 1_000_000
 CHARS_PER_RANGE = 12_000_000
 PACKET = "range int, n_docs int, n int, ids binary, ends binary, places binary, keys binary"
-FOUND = "id long, starts binary"
+FOUND = "lot int, n int, ids binary, starts binary"
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -115,15 +116,16 @@ def _anchor_packets(size: int, ranges: int):
 def _window_packets(size: int, ranges: int):
     half = size // 2
 
-    def make(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, words, hits in _batches(frames):
+    def make(docs: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        starts, rows = _by_document(found), []
+        docs = docs[docs["id"].isin(starts.keys())]
+        for ids, words, hits in _batches(iter([docs.assign(hits=[starts[x] for x in docs["id"]])])):
             flat, ends, whole = _joined(ids, words, size)
             if not len(whole):
                 continue
             hit = np.zeros(len(flat) + size, dtype=np.int64)
-            for begin, starts in zip([0, *ends[:-1].tolist()], hits):
-                for x in starts:
-                    hit[begin + np.frombuffer(x, dtype=np.uint32).astype(np.int64)] = 1
+            for begin, x in zip([0, *ends[:-1].tolist()], hits):
+                hit[begin + x] = 1
             seen = np.concatenate([[0], np.cumsum(hit)])
             at = np.arange(len(whole))
             places = np.flatnonzero(whole & (seen[at + size - half + 1] > seen[at]))
@@ -134,21 +136,35 @@ def _window_packets(size: int, ranges: int):
             new = np.concatenate([[True], np.diff(keys[order]) != 0])
             sent, again = np.sort(order[new]), np.sort(order[~new])
             other = window_hashes(mixed(flat), size)[places[sent]]  # a second hash, so that ranges add to the key
-            rows = [*_packets(ids, ends, places[sent], (other >> np.uint64(33)) % np.uint64(ranges), keys[sent])]
+            rows += _packets(ids, ends, places[sent], (other >> np.uint64(33)) % np.uint64(ranges), keys[sent])
             if len(again):
                 rows += _packets(ids, ends, places[again], np.full(len(again), int(ids[0]) % ranges), None)
-            yield _frame(rows, PACKET)
+        return _frame(rows, PACKET)
     return make
 
 
-def _found(ids: np.ndarray, starts: np.ndarray) -> list[tuple]:
+def _found(ids: np.ndarray, starts: np.ndarray, lots: int) -> Iterator[tuple]:
+    """Starts by lot of documents; the lot is the checksum of the key's digits, which Spark computes alike."""
+    if len(ids):
+        docs, which = np.unique(ids, return_inverse=True)
+        lot = np.array([zlib.crc32(str(x).encode()) % lots for x in docs.tolist()])[which]
+        order = np.lexsort((starts, ids, lot))
+        for part in np.split(order, np.flatnonzero(np.diff(lot[order])) + 1):
+            yield int(lot[part[0]]), len(part), _packed(ids[part]), _packed(starts[part].astype(np.uint32))
+
+
+def _by_document(found: pd.DataFrame) -> dict[int, np.ndarray]:
+    """The starts found in each document of a lot."""
+    if not len(found):
+        return {}
+    ids = np.concatenate([_unpacked(x, n, np.int64) for x, n in zip(found["ids"], found["n"])])
+    starts = np.concatenate([_unpacked(x, n, np.uint32) for x, n in zip(found["starts"], found["n"])]).astype(np.int64)
     order = np.argsort(ids, kind="stable")
-    ids, starts = ids[order], starts[order].astype(np.uint32)
-    cuts = np.flatnonzero(np.diff(ids)) + 1
-    return [(int(ids[a]), starts[a:b].tobytes()) for a, b in zip([0, *cuts], [*cuts, len(ids)]) if b > a]
+    docs, first = np.unique(ids[order], return_index=True)
+    return dict(zip(docs.tolist(), np.split(starts[order], first[1:])))
 
 
-def _judged(kind, repeats):
+def _judged(kind, repeats, lots: int):
     """A function for the packets of one range: decodes them and returns the starts that ``repeats`` selects."""
     def judge(frame: pd.DataFrame) -> pd.DataFrame:
         rows, ids, starts, keys = [], [], [], []
@@ -162,11 +178,11 @@ def _judged(kind, repeats):
                 starts.append(start.astype(np.uint32))
                 keys.append(np.frombuffer(p.keys, dtype=kind))
             else:
-                rows += _found(docs[doc], start)
+                rows += _found(docs[doc], start, lots)
         if keys:
             ids, starts = np.concatenate(ids), np.concatenate(starts)
             chosen = repeats(np.concatenate(keys), ids, starts)
-            rows += _found(ids[chosen], starts[chosen])
+            rows += _found(ids[chosen], starts[chosen], lots)
         return _frame(rows, FOUND)
     return judge
 
@@ -188,21 +204,18 @@ def _later(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _cleaned(size: int):
-    def clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for key, text, hits in zip(frame["id"], frame["text"], frame["hits"]):
-                words = (text or "").encode("utf-8", "surrogatepass").split()
+    def clean(docs: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        starts, rows = _by_document(found), []
+        for key, text in zip(docs["id"], docs["text"]):
+            words = kept = (text or "").encode("utf-8", "surrogatepass").split()
+            if key in starts:
+                at = starts[key][starts[key] + size <= len(words)]
                 marks = np.zeros(len(words) + 1, dtype=np.int64)
-                for x in hits if hits is not None else ():
-                    starts = np.frombuffer(x, dtype=np.uint32).astype(np.int64)
-                    starts = starts[starts + size <= len(words)]
-                    np.add.at(marks, starts, 1)
-                    np.add.at(marks, starts + size, -1)
-                gone = np.cumsum(marks)[:-1] > 0
-                kept = [w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words
-                rows.append((key, len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "replace")))
-            yield pd.DataFrame(rows, columns=["id", "n_words", "n_removed", "kept"])
+                np.add.at(marks, at, 1)
+                np.add.at(marks, at + size, -1)
+                kept = [w for w, gone in zip(words, (np.cumsum(marks)[:-1] > 0).tolist()) if not gone]
+            rows.append((key, len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "replace")))
+        return pd.DataFrame(rows, columns=["id", "n_words", "n_removed", "kept"])
     return clean
 
 
@@ -211,15 +224,18 @@ def remove_repeats(docs: DataFrame, key: str, text: str, size: int = 20) -> Data
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHARS_PER_RANGE
 
-    def gathered(packets: DataFrame, judge, name: str) -> DataFrame:
-        found = packets.repartition(ranges, "range").groupBy("range").applyInPandas(judge, FOUND)
-        return written(found, name).groupBy("id").agg(F.collect_list("starts").alias("hits")).hint("merge")
+    lots = texts.withColumn("lot", F.pmod(F.crc32(F.col("id").cast("string")), F.lit(ranges)).cast("int"))
+
+    def judged(packets: DataFrame, kind, repeats, name: str) -> DataFrame:
+        return written(packets.repartition(ranges, "range").groupBy("range").applyInPandas(
+            _judged(kind, repeats, ranges), FOUND), name)
+
+    def with_texts(found: DataFrame, use, schema: str) -> DataFrame:
+        return lots.groupBy("lot").cogroup(found.groupBy("lot")).applyInPandas(use, schema)
 
-    anchors = gathered(texts.mapInPandas(_anchor_packets(size, ranges), PACKET),
-                       _judged(np.uint32, _anchored(size // 2)), "anchors")
-    windows = texts.join(anchors, "id").mapInPandas(_window_packets(size, ranges), PACKET)
-    repeats = gathered(windows, _judged(np.uint64, _later), "repeats")
-    return texts.join(repeats, "id", "left").mapInPandas(_cleaned(size), "id long, n_words long, n_removed long, kept string")
+    anchors = judged(texts.mapInPandas(_anchor_packets(size, ranges), PACKET), np.uint32, _anchored(size // 2), "anchors")
+    repeats = judged(with_texts(anchors, _window_packets(size, ranges), PACKET), np.uint64, _later, "repeats")
+    return with_texts(repeats, _cleaned(size), "id long, n_words long, n_removed long, kept string")
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
