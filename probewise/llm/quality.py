@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 
 from probewise.llm.common import SPACES, bind, free_name, words_of, written
 
-# Shares of good tuning documents that each proposed set of cutoffs may lose per measure.
+# Proposed sets of cutoffs, lenient to strict: multiples of the largest value among good tuning documents,
+# then values that a given share of these documents exceeds.
+BEYOND = (2.0, 1.5, 1.2)
 LEVELS = (0.0, 0.0002, 0.0005, 0.001, 0.002, 0.005, 0.01)
+SETS = len(BEYOND) + len(LEVELS)
 MEASURES = ("symbols", "dup_lines", "repeats", "capitals", "exclamations", "long_words")
 
 
@@ -106,17 +109,18 @@ def select_cutoffs(labelled: DataFrame, risk: float = 0.02, alpha: float = 0.05)
     half = F.pmod(F.xxhash64("id"), F.lit(2))
     shares = F.array(*[F.lit(1 - x) for x in LEVELS])
     tuned = labelled.where(F.col("good") & (half == 0)).groupBy("stratum").agg(
-        *[F.percentile_approx(F.col("m")[x], shares, F.lit(20000)).alias(x) for x in MEASURES])
+        *[F.concat(F.array(*[F.max(F.col("m")[x]) * k for k in BEYOND]),
+                   F.percentile_approx(F.col("m")[x], shares, F.lit(20000))).alias(x) for x in MEASURES])
     tuned = written(tuned, "cutoffs")
     strata = max(tuned.count(), 1)
-    hit = [F.exists(F.array(*[F.col("m")[x] > F.col(x)[k] for x in MEASURES]), lambda x: x) for k in range(len(LEVELS))]
+    hit = [F.exists(F.array(*[F.col("m")[x] > F.col(x)[k] for x in MEASURES]), lambda x: x) for k in range(SETS)]
     held = labelled.where(~F.col("good") | (half == 1)).join(tuned, "stratum")
     tested = held.groupBy("stratum").agg(
         F.count_if("good").alias("n"),
         F.array(*[F.count_if(F.col("good") & h) for h in hit]).alias("lost"),
         F.array(*[F.count_if(~F.col("good") & h) for h in hit]).alias("caught"))
     passed = F.transform("lost", lambda k: _binomial_tail(F.col("n"), k, risk) <= alpha / strata)
-    first_failed = F.coalesce(F.nullif(F.array_position(passed, False), F.lit(0)), F.lit(len(LEVELS) + 1))
+    first_failed = F.coalesce(F.nullif(F.array_position(passed, False), F.lit(0)), F.lit(SETS + 1))
     admitted = F.slice("caught", F.lit(1), (first_failed - 1).cast("int"))
     chosen = tested.withColumn("best", F.array_max(admitted)).where(F.col("best") > 0) \
         .select("stratum", F.array_position("caught", F.col("best")).cast("int").alias("level"))
