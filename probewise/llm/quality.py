@@ -136,7 +136,8 @@ def _judged(docs: DataFrame, labels: DataFrame, doc_id: str, lang: str, m: str,
         .select(F.col(doc_id).alias("id"), stratum.alias("stratum"), F.col(m).alias("m")) \
         .join(marks.where("good is not null"), "id")
     key, cut = free_name(docs.columns, "_stratum"), free_name(docs.columns, "_cutoffs")
-    cutoffs = select_cutoffs(labelled).select(F.col("stratum").alias(key), F.col("cutoffs").alias(cut))
+    # Written, so that Spark knows how small it is and need not shuffle documents by language.
+    cutoffs = written(select_cutoffs(labelled).select(F.col("stratum").alias(key), F.col("cutoffs").alias(cut)), "chosen")
     over = F.exists(F.array(*[F.col(m)[x] > F.col(cut)[k] for k, x in enumerate(MEASURES)]), lambda x: x)
     return docs.withColumn(key, stratum).join(cutoffs, key, "left") \
         .withColumn(kept, ~base_failed(F.col(m)) & ~F.coalesce(over, F.lit(False))).drop(key, cut)
