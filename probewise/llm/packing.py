@@ -15,10 +15,11 @@ table gives no pieces.  Strings that look like special tokens are plain text.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,34 +27,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 GROUP_TOKENS = 1_500_000
-CACHE_WORDS = 400_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-# Byte-level tokens never reach from a letter or mark into a following space, so texts can be cut there.
-WORD_ENDS = re.compile(r"(?<=\S)(?=[ \n])")
+# How byte-level BPE splits a text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokenizer:
-    """Token ids of texts, looking up each word with the space before it only once."""
+@cache
+def encoder(path: str):
+    """The tokenizer of a rank file, loaded once by each Python worker."""
+    import tiktoken
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.encoder = Tokenizer.from_file(path)
-        self.encoder.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [WORD_ENDS.split(t) if t else [] for t in texts]
-        new = list({w for words in cut for w in words if w not in self.known})
-        if len(self.known) + len(new) > CACHE_WORDS:
-            self.known = {}
-            new = list({w for words in cut for w in words})
-        for k in range(0, len(new), 20_000):
-            part = new[k:k + 20_000]
-            for word, code in zip(part, self.encoder.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(code.ids, dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4") for words in cut]
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def assign(lengths: np.ndarray, capacity: int, quadratic: float = 1 / 2048) -> list[tuple[int, int, int, int]]:
@@ -93,10 +79,10 @@ def assign(lengths: np.ndarray, capacity: int, quadratic: float = 1 / 2048) -> l
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048) -> DataFrame:
     """Pieces of the documents (``doc_id``, ``text``): where each piece starts and where it is packed.
 
-    ``tokenizer`` is the path of a byte-level tokenizer file that every executor can read.
+    ``tokenizer`` is the path of a byte-level BPE rank file that every executor can read.
     """
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordTokenizer(tokenizer)
+        encode = encoder(tokenizer).encode_ordinary
         first = TaskContext.get().partitionId() << 33
         ids: list[np.ndarray] = []
         keys: list = []
@@ -117,21 +103,19 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048)
             return pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
         for frame in frames:
-            texts = frame["text"].fillna("").tolist()
-            for k in range(0, len(texts), 256):
-                for key, x in zip(frame["doc_id"].iloc[k:k + 256], encoder.ids(texts[k:k + 256])):
-                    ids.append(np.append(x, np.uint32(end_id)).astype("<u4"))
-                    keys.append(key)
-                    held += len(ids[-1])
-                    if held >= GROUP_TOKENS:
-                        yield flush()
+            for key, text in zip(frame["doc_id"], frame["text"]):
+                ids.append(np.array([*encode(text or ""), end_id], dtype="<u4"))
+                keys.append(key)
+                held += len(ids[-1])
+                if held >= GROUP_TOKENS:
+                    yield flush()
         if ids:
             yield flush()
 
     return docs.select("doc_id", "text").mapInPandas(packed, PIECES)
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
     """A file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
