@@ -11,17 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 
 
-@dataclass
-class PolishFit:
-    residuals: np.ndarray      # samples x slots, NaN where missing
-    row_effects: np.ndarray    # per sample
-    col_effects: np.ndarray    # per slot
-    overall: float
-    iterations: int
-    converged: bool
-    abs_residual: float        # sum of absolute residuals after the last iteration
-
-
 def nanmedian(a: np.ndarray, axis=None):
     """Median skipping NaN, averaging the two middle values; NaN when nothing is left.
 
@@ -41,50 +30,6 @@ def nanmedian(a: np.ndarray, axis=None):
     return np.where(n > 0, med, np.nan)
 
 
-def median_polish(matrix: np.ndarray, max_iterations: int = 10, eps: float = 0.01) -> PolishFit:
-    """Fit value = overall + row effect + column effect + residual.
-
-    Per iteration: subtract each column's median into its column effect, move
-    the median of the row effects into the overall effect, subtract each row's
-    median into its row effect, move the median of the column effects into the
-    overall effect.  Stop when the sum of absolute residuals S is 0 or changed
-    by at most ``eps * S``.  Medians skip missing cells; an all-missing median
-    is missing and propagates, as in pandas.
-    """
-    if not isinstance(max_iterations, (int, np.integer)) or isinstance(max_iterations, bool) or max_iterations < 1:
-        raise ValueError("max_iterations must be an integer of at least 1")
-    r = np.array(matrix, dtype=np.float64, copy=True)
-    n_rows, n_cols = r.shape
-    row_eff = np.zeros(n_rows)
-    col_eff = np.zeros(n_cols)
-    overall = 0.0
-    previous = 0.0
-    converged = False
-    s = 0.0
-    it = 0
-    # NaN - NaN warnings are expected: missing cells stay missing.
-    with np.errstate(invalid="ignore"):
-        for it in range(1, max_iterations + 1):
-            cm = nanmedian(r, axis=0) if n_rows else np.full(n_cols, np.nan)
-            r -= cm[np.newaxis, :]
-            col_eff = col_eff + cm
-            d = nanmedian(row_eff) if n_rows else np.nan
-            row_eff = row_eff - d
-            overall += d
-            rm = nanmedian(r, axis=1) if n_cols else np.full(n_rows, np.nan)
-            r -= rm[:, np.newaxis]
-            row_eff = row_eff + rm
-            d = nanmedian(col_eff) if n_cols else np.nan
-            col_eff = col_eff - d
-            overall += d
-            s = float(np.nansum(np.abs(r)))
-            if s == 0 or abs(s - previous) <= eps * s:
-                converged = True
-                break
-            previous = s
-    return PolishFit(r, row_eff, col_eff, float(overall), it, converged, s)
-
-
 def layout(samples: np.ndarray, probes: np.ndarray, values: np.ndarray, align: str = "position",
            n_samples: int | None = None):
     """Place one target's rows into a samples x slots matrix.
@@ -149,7 +94,12 @@ class StackFit:
 
 
 def median_polish_stack(stack: np.ndarray, max_iterations: int = 10, eps: float = 0.01) -> StackFit:
-    """``median_polish`` on many matrices of one shape at once (groups x samples x slots).
+    """Fit value = overall + row effect + column effect + residual to many matrices at once (groups x samples x slots).
+
+    Columns and rows are swept by their medians in turn, and the median of the
+    effects moves into the overall effect.  A fit stops when the sum of absolute
+    residuals is 0 or changed by at most ``eps`` of itself.  Medians skip missing
+    cells; an all-missing median is missing.
 
     Each matrix keeps its own stopping iteration: its state is frozen when its
     stop test first holds.  Padding a matrix with all-missing rows or columns

@@ -59,22 +59,34 @@ def converted_rows(files: DataFrame) -> DataFrame:
     return ex.read_exports(files.join(ok, "path", "left_semi"))
 
 
+def output_name(path):
+    """An output's name: the file's basename, and a mark of its whole path that sets namesakes apart."""
+    return F.concat(F.substring_index(path, "/", -1), F.lit("-"), F.left(F.sha2(path, 256), F.lit(12)), F.lit(".parquet"))
+
+
 def convert_exports_from(spark: SparkSession, files: DataFrame, output_dir: str, rejects_path: str) -> DataFrame:
-    """Convert accepted export files to one Parquet output each ('<basename>.parquet').
+    """Convert accepted export files to one Parquet output each, also those without a data row.
 
     Files whose output already exists in ``output_dir`` are skipped; rejected
-    files are written to ``rejects_path`` with their reason.  Returns the rows
-    of every accepted file.
+    files are written to ``rejects_path`` with their reason, unless an earlier
+    run has completed that table.  Returns the rows of every accepted file.
     """
     decisions = ex.accepted_files(files)
-    jobs.write_parquet(decisions.where(F.col("reason").isNotNull()).select("path", "reason"), rejects_path)
+    if not path_exists(spark, rejects_path.rstrip("/") + "/_SUCCESS"):
+        decisions.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("append").parquet(rejects_path)
     rows = converted_rows(files)
     done = outputs.existing_outputs(spark, output_dir)
-    named = rows.withColumn("_output", F.concat(basename("file"), F.lit(".parquet")))
+    named = rows.withColumn("_output", output_name(F.col("file")))
     if done:
         done_df = spark.createDataFrame([(d,) for d in done], "_output string")
         named = named.join(done_df, "_output", "left_anti")
     outputs.write_per_key(named, "_output", output_dir)
+    empty = decisions.where(F.col("reason").isNull()).select(F.col("path").alias("file")) \
+        .join(rows.select("file").distinct(), "file", "left_anti").select(output_name(F.col("file")).alias("name"))
+    for r in empty.toLocalIterator():
+        target = output_dir.rstrip("/") + "/" + r["name"]
+        if not path_exists(spark, target):
+            rows.limit(0).write.parquet(target)
     return rows
 
 
@@ -185,7 +197,8 @@ def write_sample_tsv_from(rows: DataFrame, output_dir: str, compression: str | N
     keyed = rows.select(*STORE_COLUMNS).withColumn("_file", F.sha2(F.col(SAMPLE), 256))
     keyed.select("_file", F.col(SAMPLE).alias("file_sample")).distinct() \
         .write.mode("errorifexists").parquet(output_dir.rstrip("/") + "/_manifest")
-    opts = {"sep": "\t", "header": "true", "nullValue": "NA", "quote": "", "escape": ""}
+    opts = {"sep": "\t", "header": "true", "nullValue": "NA", "quote": "", "escape": "",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     if compression:
         opts["compression"] = compression
     writer = keyed.repartition("_file").write.mode("errorifexists").partitionBy("_file")

@@ -42,7 +42,10 @@ def write_per_key(df: DataFrame, name_col: str, output_dir: str, fmt: str = "par
 
 
 def publish(spark: SparkSession, staging: str, output_dir: str, name_col: str) -> list[str]:
-    """Rename each staged ``name_col=value`` folder to ``value``; remove the staging folder."""
+    """Rename each staged ``name_col=value`` folder to ``value``; then remove the staging folder.
+
+    A rename that fails raises an error and keeps everything not yet renamed.
+    """
     jvm, fs, src = _fs(spark, staging)
     if not fs.exists(src):
         return []
@@ -55,7 +58,10 @@ def publish(spark: SparkSession, staging: str, output_dir: str, name_col: str) -
             continue
         out_name = unescape(name[len(prefix):])
         target = jvm.org.apache.hadoop.fs.Path(output_dir.rstrip("/") + "/" + out_name)
-        if not fs.exists(target) and fs.rename(status.getPath(), target):
-            written.append(out_name)
+        if fs.exists(target):
+            continue
+        if not fs.rename(status.getPath(), target):
+            raise OSError(f"could not rename {status.getPath()} to {target}; the staged data is kept")
+        written.append(out_name)
     fs.delete(src, True)
     return written

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import re
 import struct
-import warnings
 import zlib
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -54,15 +53,20 @@ class ScanInfo:
 
 
 def inflate(content: bytes) -> tuple[bytes, bool]:
-    """Gunzip ``content`` if it carries the gzip magic; return (data, complete)."""
+    """Gunzip ``content``, all its members, if it carries the gzip magic; return (data, complete)."""
     if not content.startswith(GZIP_MAGIC):
         return content, True
-    d = zlib.decompressobj(zlib.MAX_WBITS | 16)
-    try:
-        data = d.decompress(content)
-    except zlib.error:
-        return b"", False
-    return data, d.eof
+    parts, rest = [], content
+    while rest.startswith(GZIP_MAGIC):
+        d = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        try:
+            parts.append(d.decompress(rest))
+        except zlib.error:
+            return b"".join(parts), False
+        if not d.eof:
+            return b"".join(parts), False
+        rest = d.unused_data
+    return b"".join(parts), True
 
 
 def _scan_time(dat_header: bytes) -> datetime | None:
@@ -81,68 +85,57 @@ def _header_value(text: bytes, key: bytes) -> bytes | None:
     return m.group(1) if m else None
 
 
-def _section_count(text: bytes, section: bytes) -> int | None:
-    i = text.find(b"[" + section + b"]")
-    if i < 0:
+def _section(text: bytes, name: bytes) -> tuple[bytes, bool]:
+    """The lines of a section, and whether a blank line or another section follows it."""
+    start = re.compile(rb"(?m)^\[" + name + rb"\][ \t]*\n").search(text)
+    if start is None:
+        return b"", False
+    end = re.compile(rb"\n(?=\n|\[)").search(text, start.end())
+    return text[start.end():end.start() if end else len(text)], end is not None
+
+
+def _number(text: bytes, key: bytes) -> int | None:
+    value = (_header_value(text, key) or b"").strip()
+    return int(value) if value.isdigit() else None
+
+
+def _text_cells(section: bytes, cols: int, rows: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Probes and means of an intensity section, if it holds every cell of the array exactly once."""
+    n = cols * rows
+    title = re.search(rb"(?m)^CellHeader=.*\n", section)
+    if title is None or _number(section[:title.start()], b"NumberCells") != n:
         return None
-    v = _header_value(text[i:i + 200], b"NumberCells")
-    return int(v) if v is not None and v.strip().isdigit() else None
-
-
-def _decode_v3(data: bytes, info: ScanInfo, cells: bool) -> None:
-    info.format = "v3"
-    head_end = data.find(b"[INTENSITY]")
-    header = data[:head_end] if head_end >= 0 else data[:4096]
-    version = _header_value(data[:64], b"Version")
-    cols, rows = _header_value(header, b"Cols"), _header_value(header, b"Rows")
-    if version is None or version.strip() != b"3":
-        info.format, info.reason = None, "unknown_format"
-        return
-    if cols is None or rows is None or not cols.strip().isdigit() or not rows.strip().isdigit():
-        info.reason = "truncated"
+    body = section[title.end():]
+    if body.count(b"\n") + 1 != n:
+        return None
+    try:
+        values = np.array(body.split(), dtype=np.float64).reshape(n, 5)
+    except ValueError:  # a cell that is no number, or a line with other than five fields
+        return None
+    x, y = values[:, 0], values[:, 1]
+    if not ((x >= 0) & (x < cols) & (y >= 0) & (y < rows)).all():
+        return None
+    probes = y.astype(np.int64) * cols + x.astype(np.int64) + 1
+    return (probes, values[:, 2]) if (np.bincount(probes, minlength=n + 1)[1:] == 1).all() else None
+
+
+def _decode_v3(data: bytes, info: ScanInfo) -> None:
+    data = data.replace(b"\r\n", b"\n")
+    if _number(_section(data, b"CEL")[0], b"Version") != 3:
         return
-    info.cols, info.rows = int(cols), int(rows)
-    alg = _header_value(header, b"Algorithm")
-    info.algorithm = alg.decode("utf-8", "replace") if alg is not None else None
+    info.format, info.reason = "v3", "truncated"
+    header, _ = _section(data, b"HEADER")
+    info.cols, info.rows = _number(header, b"Cols"), _number(header, b"Rows")
+    algorithm = _header_value(header, b"Algorithm")
+    info.algorithm = algorithm.decode("utf-8", "replace") if algorithm is not None else None
     info.scan_time = _scan_time(_header_value(header, b"DatHeader") or b"")
-    info.masked = _section_count(data, b"MASKS")
-    info.outliers = _section_count(data, b"OUTLIERS")
-    if head_end < 0:
-        info.reason = "truncated"
-        return
-    n = _section_count(data, b"INTENSITY")
-    start = data.find(b"CellHeader=", head_end)
-    start = data.find(b"\n", start) + 1 if start >= 0 else -1
-    expected = info.cols * info.rows
-    if n is None or start <= 0 or n != expected:
-        info.reason = "truncated"
-        return
-    stop = data.find(b"\n\n", start)
-    stop = data.find(b"[", start) if stop < 0 else stop
-    body = data[start:stop] if stop >= 0 else data[start:]
-    # Complete only if the body holds exactly n lines of five fields and is closed by a section end.
-    if stop < 0 or body.count(b"\n") + 1 != n:
-        info.reason = "truncated"
-        return
-    if not cells:
-        info.valid = True
-        return
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore")
-        vals = np.fromstring(body.decode("ascii", "replace"), dtype=np.float64, sep=" ")
-    if vals.size != 5 * n:
-        info.reason = "truncated"
-        return
-    vals = vals.reshape(n, 5)
-    x, y = vals[:, 0].astype(np.int64), vals[:, 1].astype(np.int64)
-    probes = y * info.cols + x + 1
-    # every cell exactly once: an O(n) count instead of sorting the ids
-    if probes.min() < 1 or probes.max() > expected or \
-            not (np.bincount(probes, minlength=expected + 1)[1:] == 1).all():
-        info.reason = "truncated"
-        return
-    info.valid = True
-    info.probes, info.means = probes, vals[:, 2]
+    info.masked = _number(_section(data, b"MASKS")[0], b"NumberCells")
+    info.outliers = _number(_section(data, b"OUTLIERS")[0], b"NumberCells")
+    section, ended = _section(data, b"INTENSITY")
+    cells = _text_cells(section, info.cols, info.rows) if ended and info.cols and info.rows else None
+    if cells is not None:
+        info.valid, info.reason = True, None
+        info.probes, info.means = cells
 
 
 def _decode_v4(data: bytes, info: ScanInfo, cells: bool) -> None:
@@ -192,7 +185,7 @@ def inspect_scan(content: bytes | None, cells: bool = False) -> ScanInfo:
         return info
     data, complete = inflate(content)
     if data.startswith(b"[CEL]"):
-        _decode_v3(data, info, cells and complete)
+        _decode_v3(data, info)
     elif len(data) >= 8 and struct.unpack_from("<ii", data, 0) == (V4_MAGIC, 4):
         _decode_v4(data, info, cells and complete)
     else:

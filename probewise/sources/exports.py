@@ -14,14 +14,13 @@ every line is done by Spark expressions inside whole-stage code.
 
 from __future__ import annotations
 
-import zlib
-
 import pyarrow as pa
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .cel import GZIP_MAGIC, inflate
 from ..schema import INTENSITY, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER
 
 EXPORT_ROW_COLUMNS = ["file", SAMPLE, PROBE, "target_level", "target", INTENSITY]
@@ -47,12 +46,8 @@ LINE_SCHEMA = T.StructType([
 
 def _text(path: str, content: bytes | None) -> str:
     data = content or b""
-    if path.endswith(".gz") and data:
-        d = zlib.decompressobj(zlib.MAX_WBITS | 16)
-        try:
-            data = d.decompress(data)
-        except zlib.error:
-            data = b""
+    if path.endswith(".gz"):
+        data = inflate(data)[0] if data.startswith(GZIP_MAGIC) else b""
     return data.decode("utf-8", "replace")
 
 
@@ -119,10 +114,10 @@ def parsed_lines(files: DataFrame) -> DataFrame:
     def field(i):
         return F.when(F.col(i) > 0, F.try_element_at("fields", F.col(i).cast("int")))
 
-    probe = F.expr("try_cast(trim(try_element_at(fields, cast(i_probe AS INT))) AS BIGINT)")
+    probe = F.expr("try_cast(trim(try_element_at(fields, cast(nullif(i_probe, 0) AS INT))) AS BIGINT)")
     raw_value = F.trim(field("i_value"))
     value = F.when((raw_value == "") | (raw_value == "NA"), F.lit(None).cast("double")) \
-        .otherwise(F.expr("try_cast(trim(try_element_at(fields, cast(i_value AS INT))) AS DOUBLE)"))
+        .otherwise(F.expr("try_cast(trim(try_element_at(fields, cast(nullif(i_value, 0) AS INT))) AS DOUBLE)"))
     good = (F.size("fields") == F.col("n_fields")) & ~F.col("last_cut") & \
         (F.col("i_probe") > 0) & probe.isNotNull()
     return lines.select(
@@ -141,10 +136,11 @@ def read_exports(files: DataFrame) -> DataFrame:
 
 
 def bad_lines(files: DataFrame) -> DataFrame:
-    """Lines that could not be parsed: path, line number (1 = first data line after the header), reason."""
-    p = parsed_lines(files).where(~F.col("good"))
+    """Lines that could not be parsed, in whole or (``bad_intensity``) in their value: path, line number (1 = first data line after the header), reason."""
+    unread = F.col(INTENSITY).isNull() & ~F.col("null_value")
+    p = parsed_lines(files).where(~F.col("good") | unread)
     reason = F.when(F.col("last_cut"), "no_line_end").when(F.col(PROBE).isNull(), "bad_probe") \
-        .otherwise("field_count")
+        .when(~F.col("good"), "field_count").otherwise("bad_intensity")
     return p.select("path", F.col("pos").alias("line_number"), reason.alias("reason"))
 
 

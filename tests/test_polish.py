@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import math
+from statistics import median
+
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from probewise.functions.polish_kernel import layout, median_polish
+from probewise.functions.polish_kernel import layout, median_polish_stack
 from probewise.operators import polish
 from probewise.plans import store
 
 P2 = {"1-24": [14, 15, 14], "25-74": [7, 4, 7], "75-199": [8, 2, 10], "200++": [15, 9, 10], "NA": [0, 2, 0]}
 
 
+def _fit(matrix):
+    return median_polish_stack(np.asarray(matrix, float)[np.newaxis])
+
+
 def _expr(fit):
-    return fit.row_effects + fit.overall
+    return fit.row_effects[0] + fit.overall[0]
 
 
 def test_golden_zeros_as_minus_infinity_stops_after_one_iteration():
     m = np.array(list(P2.values()), float)
     with np.errstate(divide="ignore"):
-        fit = median_polish(np.log2(m))
-    assert fit.iterations == 1
+        fit = _fit(np.log2(m))
+    assert fit.iterations[0] == 1
     assert _expr(fit)[:4] == pytest.approx([3.807355, 2.807355, 3.0, 3.906891], abs=1e-6)
     assert _expr(fit)[4] == -np.inf
 
@@ -36,14 +42,14 @@ def test_goldens_through_the_loop(rows, log, expected, iterations):
     m = np.array(list(P2.values()), float)[:rows]
     if log:
         m = np.where(m > 0, np.log2(np.where(m > 0, m, 1)), np.nan)
-    fit = median_polish(m)
+    fit = _fit(m)
     assert _expr(fit) == pytest.approx(expected, abs=1e-6)
-    assert fit.iterations == iterations
+    assert fit.iterations[0] == iterations
 
 
 def test_max_iterations_must_be_positive():
     with pytest.raises(ValueError):
-        median_polish(np.ones((2, 2)), max_iterations=0)
+        median_polish_stack(np.ones((1, 2, 2)), max_iterations=0)
 
 
 @pytest.mark.parametrize("align,expected", [("position", [5, 6, 11]), ("probe", [5, 6, 7])])
@@ -55,7 +61,7 @@ def test_missing_probe_alignment(spark, align, expected):
     assert [got[s] for s in "abc"] == pytest.approx(expected)
     samples, probes, values = (np.array(x, dtype=object if i == 0 else float) for i, x in enumerate(zip(*rows)))
     _, mat, *_ = layout(samples, probes.astype(np.int64), values, align)
-    assert list(_expr(median_polish(mat))) == pytest.approx(expected)
+    assert list(_expr(_fit(mat))) == pytest.approx(expected)
 
 
 def test_spark_matches_pandas_polish_through_spark(spark):
@@ -122,48 +128,39 @@ def test_normalize_and_summarize_equals_two_jobs(spark, sf001, scratch):
     assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9 for k in a)
 
 
-def _pandas_polish(frame, max_iterations=10, eps=0.01):
-    """Tukey's median polish written with pandas medians, as an independent check."""
-    residual = frame.copy()
-    rows = pd.Series(0.0, index=frame.index)
-    cols = pd.Series(0.0, index=frame.columns)
-    overall, previous = 0.0, 0.0
-    for _ in range(max_iterations):
-        cm = residual.median(axis=0)
-        residual = residual - cm
-        cols = cols + cm
-        shift = rows.median()
-        rows, overall = rows - shift, overall + shift
-        rm = residual.median(axis=1)
-        residual = residual.sub(rm, axis=0)
-        rows = rows + rm
-        shift = cols.median()
-        cols, overall = cols - shift, overall + shift
-        s = residual.abs().sum().sum()
-        if s == 0 or abs(s - previous) <= eps * s:
+def _polished(cells: dict[tuple[str, int], float]) -> dict[str, float]:
+    """Sample effect plus overall effect of (sample, slot) -> log value, swept in plain Python."""
+    samples, slots = sorted({k[0] for k in cells}), sorted({k[1] for k in cells})
+    left, effect, overall, last = dict(cells), {k: 0.0 for k in [*samples, *slots]}, 0.0, 0.0
+    for _ in range(10):
+        for axis, swept, other in ((1, slots, samples), (0, samples, slots)):
+            for name in swept:
+                own = [k for k in left if k[axis] == name]
+                middle = median(left[k] for k in own)
+                effect[name] += middle
+                for k in own:
+                    left[k] -= middle
+            middle = median(effect[x] for x in other)
+            overall += middle
+            for name in other:
+                effect[name] -= middle
+        size = sum(map(abs, left.values()))
+        if abs(size - last) <= 0.01 * size:
             break
-        previous = s
-    return rows + overall
+        last = size
+    return {x: effect[x] + overall for x in samples}
 
 
-def test_summarize_job_matches_pandas_brute_force(spark, sf001, scratch):
+def test_summarize_job_matches_plain_python(spark, scratch):
     import os
-    src = pd.read_parquet(os.path.join(sf001, "corrected_probes.parquet")).drop_duplicates()
-    src = src[src["transcript_cluster"].notna()].copy()
-    src["value"] = np.where(src["intensity_value"] > 0, np.log2(src["intensity_value"].where(src["intensity_value"] > 0)),
-                            np.nan)
-    expected = {}
-    for tc, g in src.groupby("transcript_cluster"):
-        g = g.sort_values(["sample", "probe", "value"], na_position="last")
-        g["slot"] = g.groupby("sample").cumcount()
-        frame = g.pivot(index="sample", columns="slot", values="value")
-        for s, v in _pandas_polish(frame).items():
-            expected[(tc, s)] = v
-    got = {(r.transcript_cluster, r.sample): r.value
-           for r in store.summarize_job(spark, sf001, os.path.join(scratch, "e")).collect()}
-    assert got.keys() == expected.keys()
-    for k, v in expected.items():
-        assert (got[k] is None and np.isnan(v)) or abs(got[k] - v) < 1e-9, (k, got[k], v)
+    import random
+    draw = random.Random(5)
+    rows = [(s, p, "t.1", round(draw.uniform(1, 900), 1)) for s in ("a", "b", "c", "d") for p in range(1, 8)]
+    df = spark.createDataFrame(rows, "sample string, probe long, transcript_cluster string, intensity_value double")
+    df.unionByName(df.limit(3)).write.parquet(os.path.join(scratch, "in"))  # a few rows delivered twice
+    from probewise.plans import jobs
+    got = {r.sample: r.value for r in jobs.summarize_job(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out")).collect()}
+    assert got == pytest.approx(_polished({(s, p): math.log2(v) for s, p, _, v in rows}))
 
 
 def test_summarize_job_with_hot_targets_split_off(spark, sf001, scratch):

@@ -140,8 +140,9 @@ def test_convert_rejects_and_skips_existing(spark, sf001, scratch):
     out = os.path.join(scratch, "conv")
     rows = exports.convert_exports(spark, sf001, out)
     names = sorted(n for n in os.listdir(out) if n.endswith(".parquet"))
-    files = rows.select("file").distinct().count()
-    assert len(names) == files
+    files = spark.read.parquet(os.path.join(sf001, "export_files.parquet"))
+    accepted = ex.accepted_files(files).where("reason is null").count()
+    assert len(names) == accepted >= rows.select("file").distinct().count()
     rejected = {r.path: r.reason for r in spark.read.parquet(out + "_rejected").collect()}
     assert "no_target_column" in rejected.values() and "bad_lines" in rejected.values()
     again = exports.convert_exports_from(spark, spark.read.parquet(os.path.join(sf001, "export_files.parquet")),
@@ -222,3 +223,54 @@ def test_scan_qc_matches_pandas(spark, sf001):
         assert (r.min_value, r.max_value) == (v.min(), v.max())
         assert r.mean_value == pytest.approx(v.mean()) and r.pm_median == pytest.approx(pmv.median())
         assert (r.saturated, r.low) == ((v >= 65535).sum(), (v <= 20).sum())
+
+
+# Made-up and partly damaged scans for the test.
+def _text_scan(cells, end="\n", number="NumberCells=4", filler=""):
+    lines = ["[CEL]", *(["Note=" + filler] if filler else []), "Version=3", "", "[HEADER]", "Cols=2", "Rows=2", "Algorithm=P", "",
+             "[INTENSITY]", *(["Note=" + filler] if filler else []), number, "CellHeader=X\tY\tMEAN\tSTDV\tNPIXELS", *cells, "",
+             "[MASKS]", "NumberCells=0", "CellHeader=X\tY", "", ""]
+    return end.join(lines).encode()
+
+
+GOOD_CELLS = [f"{x}\t{y}\t{10 * y + x}.5\t1.0\t9" for y in (0, 1) for x in (0, 1)]
+
+
+@pytest.mark.parametrize("content,reason", [
+    (_text_scan(GOOD_CELLS), None),
+    (_text_scan(GOOD_CELLS, end="\r\n"), None),
+    (_text_scan(GOOD_CELLS, filler="x" * 5000), None),
+    (_text_scan([*GOOD_CELLS[:3], "1\t1\tabc\t1.0\t9"]), "truncated"),
+    (_text_scan([*GOOD_CELLS[:3], GOOD_CELLS[0]]), "truncated"),
+    (_text_scan(GOOD_CELLS[:3]), "truncated"),
+    (b"[CEL]\nVersion=9\n", "unknown_format"),
+])
+def test_one_rule_decides_whether_a_text_scan_is_valid(content, reason):
+    for data in (content, gzip.compress(content[:30]) + gzip.compress(content[30:])):
+        quick, whole = (cel.inspect_scan(data, cells=x) for x in (False, True))
+        assert quick.reason == whole.reason == reason and quick.valid == whole.valid == (reason is None)
+        if reason is None:
+            assert dict(zip(whole.probes.tolist(), whole.means.tolist())) == {1: 0.5, 2: 1.5, 3: 10.5, 4: 11.5}
+
+
+def test_conversion_keeps_namesakes_and_empty_files_and_can_be_repeated(spark, scratch):
+    head = "sample\tprobe\ttranscript_cluster\tintensity_value\n"
+    files = [("/a/s.tsv", head + "s\t1\tt\t5.0\n"), ("/b/s.tsv", head + "s\t2\tt\tabc\n"), ("/a/none.tsv", head), ("/a/bad.tsv", "x\ty\n1\t2\n")]
+    df = spark.createDataFrame([(p, None, len(t), bytearray(t.encode())) for p, t in files],
+                               "path string, modification_time timestamp, length long, content binary")
+    out = os.path.join(scratch, "out")
+    for _ in range(2):
+        rows = exports.convert_exports_from(spark, df, out, out + "_rejected")
+        assert rows.count() == 2
+        names = [n for n in os.listdir(out) if n.endswith(".parquet")]
+        assert sorted(n[:5] for n in names) == ["none.", "s.tsv", "s.tsv"]
+        assert sorted(spark.read.parquet(f"{out}/{n}").count() for n in names) == [0, 1, 1]
+        assert [r.path for r in spark.read.parquet(out + "_rejected").collect()] == ["/a/bad.tsv"]
+    assert [(r.path, r.reason) for r in ex.bad_lines(df).collect() if r.path == "/b/s.tsv"] == [("/b/s.tsv", "bad_intensity")]
+
+
+def test_names_with_outer_spaces_survive_text_files(spark, scratch):
+    rows = [("a ", 1, " u", 2.0), ("a", 2, "u", None)]
+    df = spark.createDataFrame(rows, "sample string, probe long, transcript_cluster string, intensity_value double")
+    back = exports.write_sample_tsv_from(df, os.path.join(scratch, "tsv")).collect()
+    assert sorted((r.file_sample, r.sample, r.probe, r.transcript_cluster) for r in back) == [("a", "a", 2, "u"), ("a ", "a ", 1, " u")]
