@@ -198,13 +198,14 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.when(F.size(cut["hits"]) > 0, F.array_join(F.zip_with(cut["gaps"], cut["hits"], shown), "")) \
             .otherwise(cut["gaps"][0])
 
-    def replaced(kind: str, cut: Column, judged: bool) -> Column:
-        return bind(cut, lambda c: masked(kind, c, judged))
+    def replaced(text: Column, kind: str, pattern: str, needs: str | None, judged: bool) -> Column:
+        # Bound twice: each step refers to the text of the step before it several times.
+        return bind(text, lambda t: bind(_cut(t, pattern, needs), lambda c: masked(kind, c, judged)))
 
     for kind in KINDS:
-        whole = replaced(kind, _cut(whole, BASE[kind], NEEDS.get(kind)), False)
+        whole = replaced(whole, kind, BASE[kind], NEEDS.get(kind), False)
     for kind in WIDE:
-        whole = replaced(kind, _cut(whole, WIDE[kind]), True)
+        whole = replaced(whole, kind, WIDE[kind], None, True)
     return docs.withColumn(text, whole)
 
 
