@@ -38,8 +38,9 @@ WIDE = {
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{4})(?![0-9])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
-# What a text must contain for a pattern to be worth running.
-NEEDS = {"email": "@", "phone": "+"}
+# What every match of a pattern contains; texts without it skip the costly search.
+NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
+WIDE_NEEDS = {"email": r"(?:at|AT)[)\]]", "card": "[0-9]{4}", "phone": "[0-9]{4}"}
 CUES = r"(?i)(?:mail|contact|phone|tel|call|fax|mobile|card|visa|pay|ip|address|host)[^\p{L}0-9]*$"
 COUNTER_CUES = r"(?i)(?:version|licen[cs]e|isbn|order|serial|build|section|no)[^\p{L}0-9]*$"
 GAZETTEER = {
@@ -68,12 +69,12 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
-def _cut(text: Column, pattern: str, needs: str | None = None) -> Column:
+def _cut(text: Column, pattern: str, needs: str) -> Column:
     """The text as ``gaps`` and ``hits`` of a pattern, in turn; one more gap than hits."""
     whole = F.struct(F.array(text).alias("gaps"), F.array().cast("array<string>").alias("hits"))
     found = F.struct(F.split(text, pattern, -1).alias("gaps"),
                      F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"))
-    return F.when(F.contains(text, F.lit(needs)), found).otherwise(whole) if needs else found
+    return F.when(text.rlike(needs), found).otherwise(whole)
 
 
 def _vote(yes: Column, no: Column) -> Column:
@@ -88,7 +89,7 @@ def _votes(kind: str, hit: Column, before: Column) -> Column:
     return (form * 9 + known * 3 + context).cast("int")
 
 
-def _spans(text: Column, kind: str, pattern: str, needs: str | None) -> Column:
+def _spans(text: Column, kind: str, pattern: str, needs: str) -> Column:
     """Valid matches of a pattern with their place and votes."""
     def placed(cut: Column) -> Column:
         pairs = F.arrays_zip(F.slice(cut["gaps"], F.lit(1), F.size(cut["hits"])).alias("gap"), cut["hits"].alias("hit"))
@@ -112,8 +113,8 @@ def candidates(docs: DataFrame, text: str) -> DataFrame:
     """Add ``base`` (spans of the fixed patterns) and ``wide`` (other proposed spans) to every row."""
     whole = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast(SPAN)
-    base = F.concat(*[F.coalesce(_spans(whole, k, BASE[k], NEEDS.get(k)).cast(SPAN), none) for k in KINDS])
-    wide = F.concat(*[F.coalesce(_spans(whole, k, WIDE[k], None).cast(SPAN), none) for k in WIDE])
+    base = F.concat(*[F.coalesce(_spans(whole, k, BASE[k], NEEDS[k]).cast(SPAN), none) for k in KINDS])
+    wide = F.concat(*[F.coalesce(_spans(whole, k, WIDE[k], WIDE_NEEDS[k]).cast(SPAN), none) for k in WIDE])
     clear = F.filter("wide", lambda w: ~F.exists("base", lambda b: (b["kind"] == w["kind"]) & (b["start"] < w["end"])
                                                  & (b["end"] > w["start"])))
     return docs.withColumn("base", base).withColumn("wide", wide).withColumn("wide", clear)
@@ -198,14 +199,14 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.when(F.size(cut["hits"]) > 0, F.array_join(F.zip_with(cut["gaps"], cut["hits"], shown), "")) \
             .otherwise(cut["gaps"][0])
 
-    def replaced(text: Column, kind: str, pattern: str, needs: str | None, judged: bool) -> Column:
+    def replaced(text: Column, kind: str, pattern: str, needs: str, judged: bool) -> Column:
         # Bound twice: each step refers to the text of the step before it several times.
         return bind(text, lambda t: bind(_cut(t, pattern, needs), lambda c: masked(kind, c, judged)))
 
     for kind in KINDS:
-        whole = replaced(whole, kind, BASE[kind], NEEDS.get(kind), False)
+        whole = replaced(whole, kind, BASE[kind], NEEDS[kind], False)
     for kind in WIDE:
-        whole = replaced(whole, kind, WIDE[kind], None, True)
+        whole = replaced(whole, kind, WIDE[kind], WIDE_NEEDS[kind], True)
     return docs.withColumn(text, whole)
 
 
