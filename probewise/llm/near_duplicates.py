@@ -31,7 +31,7 @@ from probewise.llm.common import free_name, written
 from probewise.llm.components import components
 from probewise.llm.shingles import mixed, shingle_set
 
-BANDS, ROWS = 24, 4
+BANDS, ROWS = 40, 6
 STEP = 16
 BLOCK_TEXTS, BLOCK_SHINGLES = 256, 400_000
 SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
