@@ -295,18 +295,20 @@ def polish_distributed(df: DataFrame, target: str, output: str = "expression", a
                         (F.abs(F.col("s_new") - F.col("prev")) <= eps * F.col("s_new"))) \
             .withColumn("s", F.col("s_new")).withColumn("prev", F.col("s_new")).drop("s_new")
         rows, cols, state = rows.checkpoint(), cols.checkpoint(), state.checkpoint()
+        cm.unpersist()
+        rm.unpersist()
         finished = state.where("converged").select(target)
         if it == max_iterations or finished.count() > 0:
             fin_state = state if it == max_iterations else state.where("converged")
             keys = fin_state.select(target)
             done_state.append(fin_state)
-            done_cells.append(cells.join(keys, target, "left_semi"))
+            done_cells.append(lookup_join(cells, keys, target, "left_semi"))
             done_rows.append(rows.join(keys, target, "left_semi"))
             done_cols.append(cols.join(keys, target, "left_semi"))
             if it == max_iterations:
                 break
             active = state.where("not converged").select(target)
-            cells = cells.join(active, target, "left_semi")
+            cells = lookup_join(cells, active, target, "left_semi")
             rows = rows.join(active, target, "left_semi")
             cols = cols.join(active, target, "left_semi")
             state = state.where("not converged")
@@ -323,7 +325,7 @@ def polish_distributed(df: DataFrame, target: str, output: str = "expression", a
     if output == "expression":
         return rows_f.join(state_f, target).select(target, SAMPLE, (F.col("row_eff") + F.col("overall")).alias(VALUE))
     if output == "cells":
-        return cells_f.join(cols_f, [target, SLOT]).join(rows_f, [target, SAMPLE]).join(state_f, target).select(
+        return lookup_join(cells_f.join(cols_f, [target, SLOT]).join(rows_f, [target, SAMPLE]), state_f, target).select(
             target, SAMPLE, SLOT, F.col("r").alias("residual"), F.col("col_eff").alias("probe_effect"),
             F.col("row_eff").alias("sample_effect"), F.col("overall").alias("overall_effect"))
     if output == "convergence":
@@ -356,50 +358,56 @@ def hot_targets(df: DataFrame, target: str, hot_cells: int = DEFAULT_HOT_CELLS)
 
 
 def median_polish_targets(df: DataFrame, target: str, output: str = "expression", align: str = "position",
-                          max_iterations: int = 10, eps: float = 0.01,
-                          hot_cells: int = DEFAULT_HOT_CELLS, partitioned: bool = False,
+                          max_iterations: int = 10, eps: float = 0.01, hot_cells: int = DEFAULT_HOT_CELLS,
+                          distinct: bool = False, intensity: str | None = None,
                           sizes_from: DataFrame | None = None) -> DataFrame:
     """Polish every target of ``df`` (target, sample, probe, value on the log2 scale).
 
     Targets whose matrix has more than ``hot_cells`` cells take the distributed
-    path; the rest are fitted by the stacked NumPy kernel.  Rows with a null
-    target are ignored.  Matrix sizes come from ``sizes_from`` (target and
-    sample columns) when given, for example the stored source, cheap to scan
-    again; otherwise ``df`` is persisted and counted.  ``partitioned=True`` promises ``df`` is already
-    hash-partitioned by target.
+    path; the rest are fitted by the stacked NumPy kernel.  Hot targets are split
+    off before any shuffle and then spread by target and sample, so none of them
+    passes through one task.  Rows with a null target are ignored.
+
+    ``distinct=True`` counts rows that are equal in all columns of ``df`` once.
+    With ``intensity``, the values are log2 of that column.  Matrix sizes come
+    from ``sizes_from`` (target and sample columns) when given, for example the
+    stored source, cheap to scan again; otherwise ``df`` is persisted and counted.
     """
     if not isinstance(max_iterations, int) or isinstance(max_iterations, bool) or max_iterations < 1:
         raise ValueError("max_iterations must be an integer of at least 1")
-    data = df.select(target, SAMPLE, PROBE, VALUE).where(F.col(target).isNotNull())
+    data = df.where(F.col(target).isNotNull())
+    if not distinct:
+        data = data.select(target, SAMPLE, PROBE, intensity or VALUE)
     if sizes_from is None:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
         sizes_from = data
+
+    def spread(rows: DataFrame, *keys: str) -> DataFrame:
+        rows = rows.repartition(*keys)
+        if distinct:  # repeats share the keys, so this needs no further shuffle
+            rows = rows.distinct()
+        return (log2_values(rows, intensity) if intensity else rows).select(target, SAMPLE, PROBE, VALUE)
+
     hot = hot_targets(sizes_from, target, hot_cells).persist(StorageLevel.MEMORY_AND_DISK)
     n_hot = hot.count()
     if n_hot == 0:
-        return polish_groups(data, target, output, align, max_iterations, eps, partitioned=partitioned)
-    # Hot targets number at most rows / sqrt(hot_cells); a broadcast split keeps the
-    # input's partitioning, a shuffled one does not.
-    broadcast = n_hot <= MAX_BROADCAST_HOT
-    keys = F.broadcast(hot) if broadcast else hot
-    small = data.join(keys, target, "left_anti")
-    big = data.join(keys, target, "left_semi")
-    return polish_groups(small, target, output, align, max_iterations, eps,
-                         partitioned=partitioned and broadcast).unionByName(
+        return polish_groups(spread(data, target), target, output, align, max_iterations, eps, partitioned=True)
+    keys = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT else hot
+    small = spread(data.join(keys, target, "left_anti"), target)
+    big = spread(data.join(keys, target, "left_semi"), target, SAMPLE)
+    return polish_groups(small, target, output, align, max_iterations, eps, partitioned=True).unionByName(
         polish_distributed(big, target, output, align, max_iterations, eps))
 
 
 def summarize(df: DataFrame, target: str, value: str, output: str = "expression", align: str = "position",
               max_iterations: int = 10, eps: float = 0.01, hot_cells: int = DEFAULT_HOT_CELLS,
-              partitioned: bool = False, sizes_from: DataFrame | None = None) -> DataFrame:
+              distinct: bool = False, sizes_from: DataFrame | None = None) -> DataFrame:
     """log2 then median polish per target; for ``expression``: target, sample, value.
 
     Null, zero and negative intensities become missing cells.  The expression of
     a sample is its row effect plus the target's overall effect, on the log2 scale.
     """
-    logged = log2_values(df.select(target, SAMPLE, PROBE, value), value, VALUE)
-    return median_polish_targets(logged, target, output, align, max_iterations, eps, hot_cells, partitioned,
-                                 sizes_from)
+    return median_polish_targets(df, target, output, align, max_iterations, eps, hot_cells, distinct, value, sizes_from)
 
 
 def _polish_sql(cells: str, target: str, iterations: int = 10, eps: float = 0.01) -> str:

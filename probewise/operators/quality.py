@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 
 from ..plans.joins import global_row_number, running_totals
 from ..schema import INTENSITY, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER
+from ..session import checkpoint_dir
 
 STORE_COLUMNS = [SAMPLE, PROBE, PROBESET, TRANSCRIPT_CLUSTER, INTENSITY]
 
 
-def dedupe(store: DataFrame, by: str | None = SAMPLE) -> DataFrame:
+def dedupe(store: DataFrame) -> DataFrame:
     """Exactly repeated rows (all columns equal, nulls equal) kept once.
 
-    Repeats share their sample, so the rows are hash-partitioned by ``by``
-    (sample) and deduplicated inside partitions.  Per-sample windows and
+    Repeats share their sample, so the rows are hash-partitioned by sample and
+    deduplicated inside partitions.  Per-sample windows and
     aggregations downstream reuse that partitioning instead of shuffling again.
     """
-    rows = store.select(*STORE_COLUMNS)
-    return (rows.repartition(by) if by else rows).distinct()
+    return store.select(*STORE_COLUMNS).repartition(SAMPLE).distinct()
 
 
 def classify_rows(store: DataFrame) -> DataFrame:
@@ -95,14 +95,16 @@ def target_size_profile(rows: DataFrame, target: str = TRANSCRIPT_CLUSTER) -> Da
     orders targets by rows descending, then name, numbered without gathering
     all targets in one task.
     """
-    # Every aggregate derives from one (target, sample, probe) table; with rows
-    # already partitioned by target (dedupe by target) none of them shuffles.
+    # Every aggregate derives from one (target, sample, probe) table, counted where
+    # the rows lie (by sample); only partial results are shuffled by target.
     h = rows.groupBy(target, SAMPLE, PROBE).agg(F.count(F.lit(1)).alias("c"))
     per_sample = h.groupBy(target, SAMPLE).agg(F.sum("c").alias("n"))
     slots = per_sample.groupBy(target).agg(F.max("n").alias("slots"), F.count(F.lit(1)).alias("samples"))
     per = h.groupBy(target).agg(F.sum("c").alias("rows"), F.countDistinct(PROBE).alias("distinct_probes"))
-    total = rows.groupBy().count().scalar()
-    prof = per.join(slots, target).select(
+    checkpoint_dir(rows.sparkSession)
+    sized = per.join(slots, target).checkpoint()
+    total = sized.agg(F.sum("rows")).scalar()
+    prof = sized.select(
         target, F.col("rows").cast("long"), F.col("samples").cast("long"),
         F.col("distinct_probes").cast("long"), F.col("slots").cast("long"),
         (F.col("samples") * F.col("slots")).cast("long").alias("cells"),

@@ -22,12 +22,6 @@ def write_parquet(df: DataFrame, path: str, partitions: int | None = None) -> No
     df.write.mode("errorifexists").parquet(path)
 
 
-def read_intensities(spark: SparkSession, path: str, value_names=(INTENSITY, NORMALIZED, VALUE)) -> tuple[DataFrame, str, str]:
-    """Read a long intensity table; return it with lower-case columns, its target level and value column."""
-    df = spark.read.parquet(path)
-    return conform_intensities(df, value_names)
-
-
 def conform_intensities(df: DataFrame, value_names=(INTENSITY, NORMALIZED, VALUE)) -> tuple[DataFrame, str, str]:
     target = infer_target_level(df)
     cols = {}
@@ -79,28 +73,22 @@ def summarize_job(spark: SparkSession, input_path: str, output_path: str, num_fi
     raw = spark.read.parquet(input_path)
     target = infer_target_level(raw)
     lowered = raw.select([F.col(f"`{c}`").alias(c.lower()) for c in raw.columns])
-    # repeats share their target: one shuffle on target serves the dedupe and the polish
-    sizes = lowered.select(F.col(SAMPLE).cast("string").alias(SAMPLE), target)
-    lowered = lowered.repartition(target)
-    if dedupe:
-        lowered = lowered.distinct()
-    df, _, value = conform_intensities(lowered.where(F.col(target).isNotNull()))
-    out = summarize(df, target, value, hot_cells=hot_cells, partitioned=True, sizes_from=sizes)
+    _, _, value = conform_intensities(lowered)
+    rows = lowered.withColumns({SAMPLE: F.col(SAMPLE).cast("string"), PROBE: F.col(PROBE).cast("long"),
+                                value: F.col(value).cast("double")})
+    out = summarize(rows, target, value, hot_cells=hot_cells, distinct=dedupe, sizes_from=rows.select(SAMPLE, target))
     if num_files is None:
-        # one file per sample: count samples on the (small) expression table
-        out = out.persist()
-        num_files = out.select(SAMPLE).distinct().count() or 1
+        num_files = rows.where(F.col(target).isNotNull()).select(SAMPLE).distinct().count() or 1
     write_parquet(out, output_path, num_files)
     return spark.read.parquet(output_path)
 
 
-def probeset_rows(store: DataFrame, by: str = SAMPLE) -> DataFrame:
+def probeset_rows(store: DataFrame) -> DataFrame:
     """Distinct (sample, probe, probeset, intensity) rows: the probe set view of a store.
 
-    Partitioned by ``by`` (sample for normalization, probeset for polishing)
-    so the next step reuses the dedupe's shuffle.
+    Partitioned by sample, so normalization reuses the shuffle.
     """
-    return store.select(SAMPLE, PROBE, PROBESET, INTENSITY).repartition(by).distinct()
+    return store.select(SAMPLE, PROBE, PROBESET, INTENSITY).repartition(SAMPLE).distinct()
 
 
 def normalize_and_summarize(spark: SparkSession, input_path: str, normalized_path: str, expression_path: str,

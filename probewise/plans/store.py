@@ -15,7 +15,7 @@ from ..operators import annotation as ann
 from ..operators import normalize as norm
 from ..operators import polish
 from ..operators import quality
-from ..schema import INTENSITY, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER, VALUE
+from ..schema import INTENSITY, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER, VALUE
 from ..session import scratch_path
 from ..sources.tables import read_corrected, read_design, table_path
 from . import jobs
@@ -108,8 +108,7 @@ def sample_qc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polish matrix size per cluster (rows, samples, slots, cells, share, rank) to find the hot targets."""
-    rows = quality.dedupe(_store(spark, data_dir), by=TRANSCRIPT_CLUSTER) \
-        .where(F.col(TRANSCRIPT_CLUSTER).isNotNull())
+    rows = quality.dedupe(_store(spark, data_dir)).where(F.col(TRANSCRIPT_CLUSTER).isNotNull())
     return quality.target_size_profile(rows)
 
 
@@ -175,8 +174,8 @@ def summarize_job(spark: SparkSession, data_dir: str, output_path: str | None =
 def summarize_probeset_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """log2 and median polish per probe set of the store's distinct probe set rows, written as Parquet."""
     raw = _store(spark, data_dir)
-    rows = jobs.probeset_rows(raw, by=PROBESET)
-    out = polish.summarize(rows, PROBESET, INTENSITY, partitioned=True, sizes_from=raw)
+    rows = raw.select(SAMPLE, PROBE, PROBESET, INTENSITY)
+    out = polish.summarize(rows, PROBESET, INTENSITY, distinct=True, sizes_from=raw)
     path = output_path or scratch_path(spark, "expression_probesets")
     jobs.write_parquet(out, path)
     return spark.read.parquet(path)
@@ -196,12 +195,9 @@ def probe_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _polish_clusters(spark: SparkSession, data_dir: str, output: str, align: str = "position") -> DataFrame:
-    """Deduplicated cluster rows, partitioned by cluster once, log2 and polished."""
-    raw = _store(spark, data_dir)
-    rows = quality.dedupe(raw, by=TRANSCRIPT_CLUSTER).where(F.col(TRANSCRIPT_CLUSTER).isNotNull())
-    logged = polish.log2_values(rows, INTENSITY, VALUE)
-    return polish.median_polish_targets(logged, TRANSCRIPT_CLUSTER, output=output, align=align,
-                                        partitioned=True, sizes_from=raw)
+    """Cluster rows of the store, repeats once, log2 and polished."""
+    raw = _store(spark, data_dir).select(*quality.STORE_COLUMNS)
+    return polish.summarize(raw, TRANSCRIPT_CLUSTER, INTENSITY, output, align, distinct=True, sizes_from=raw)
 
 
 def median_polish_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,5 +232,5 @@ def expression_qc(spark: SparkSession, data_dir: str) -> DataFrame:
 def probeset_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per probe set: matrix size, iterations used and convergence of median polish, to size the many small fits."""
     raw = _store(spark, data_dir)
-    rows = polish.log2_values(jobs.probeset_rows(raw, by=PROBESET), INTENSITY, VALUE)
-    return polish.median_polish_targets(rows, PROBESET, output="convergence", partitioned=True, sizes_from=raw)
+    rows = raw.select(SAMPLE, PROBE, PROBESET, INTENSITY)
+    return polish.summarize(rows, PROBESET, INTENSITY, "convergence", distinct=True, sizes_from=raw)

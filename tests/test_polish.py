@@ -200,3 +200,26 @@ def test_empty_input_and_invalid_values(spark):
     df = spark.createDataFrame(rows, "sample string, probe long, transcript_cluster string, intensity_value double")
     got = {r.sample: r.value for r in polish.summarize(df, "transcript_cluster", "intensity_value").collect()}
     assert got["a"] is None and got["b"] == pytest.approx(2.0)
+
+
+def test_hot_target_is_spread_before_its_first_checkpoint(spark, monkeypatch):
+    """Half of all rows belong to one target, and each row is delivered twice."""
+    rows = [(f"s{s}", p, t, float(s + p)) for s in range(40) for t, n in (("hot", 30), ("u", 3), ("v", 3)) for p in range(n)]
+    df = spark.createDataFrame(rows * 2, "sample string, probe long, target string, intensity double")
+    seen = {}
+
+    def look(big, *args):
+        seen["rows"] = big.count()
+        seen["partitions"] = big.select(F.spark_partition_id()).distinct().count()
+        return real(big, *args)
+
+    real = polish.polish_distributed
+    monkeypatch.setattr(polish, "polish_distributed", look)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = polish.summarize(df, "target", "intensity", hot_cells=1000, distinct=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert seen["rows"] == 40 * 30 and seen["partitions"] > 1
+    whole = polish.summarize(df, "target", "intensity", distinct=True).collect()
+    assert {(r.target, r.sample): r.value for r in got} == pytest.approx({(r.target, r.sample): r.value for r in whole})
