@@ -43,8 +43,10 @@ def rank_means(ranked: DataFrame, value: str = INTENSITY) -> DataFrame:
 
 
 def _lookup(ranked: DataFrame, means: DataFrame, rank_col: str, out: str, broadcast: bool) -> DataFrame:
-    m = means.select(F.col(RANK).alias(rank_col), F.col("mean_intensity").alias(out))
-    return ranked.join(F.broadcast(m) if broadcast else m, rank_col, "left")
+    """Add ``out``, the mean at ``rank_col``; rows without a rank get null and spread over all tasks."""
+    m = means.select(F.col(RANK).alias("_key"), F.col("mean_intensity").alias(out))
+    key = F.coalesce(F.col(rank_col), -1 - F.pmod(F.xxhash64(*ranked.columns), F.lit(100_000)))
+    return ranked.withColumn("_key", key).join(F.broadcast(m) if broadcast else m, "_key", "left").drop("_key")
 
 
 def quantile_normalize(df: DataFrame, target: str, value: str = INTENSITY,

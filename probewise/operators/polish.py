@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,11 +22,11 @@ from ..functions.polish_kernel import nanmedian, layout, median_polish_stack
 from ..plans.joins import lookup_join
 from ..schema import PROBE, SAMPLE, VALUE
 from ..session import checkpoint_dir
+from .normalize import NORMALIZE_JOB_SQL, QUANTILE_NORMALIZE_PROBESETS_SQL
 
 SLOT = "slot"
-# A target whose matrix (samples x slots) has more cells than this is polished
-# by distributed aggregation instead of in one task.
-DEFAULT_HOT_CELLS = 4_000_000
+# Memory of one matrix cell in the kernel: its row as received, and the matrix with its working copies.
+BYTES_PER_CELL = 120
 MAX_BROADCAST_HOT = 100_000
 OUTPUTS = ("expression", "cells", "convergence", "probes")
 
@@ -344,7 +344,21 @@ def polish_distributed(df: DataFrame, target: str, output: str = "expression", a
     raise ValueError(f"output must be one of {OUTPUTS}, got {output!r}")
 
 
-def hot_targets(df: DataFrame, target: str, hot_cells: int = DEFAULT_HOT_CELLS) -> DataFrame:
+def cells_per_task(spark: SparkSession) -> int:
+    """The largest matrix (in cells) that half of a task's share of its executor's memory holds.
+
+    Larger targets are polished by distributed aggregation instead of in one task.
+    """
+    context = spark.sparkContext
+    conf = context.getConf()
+    local = context.master.startswith("local")
+    memory = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
+    size = context._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(memory)
+    tasks = context.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    return int(size // tasks // 2 // BYTES_PER_CELL)
+
+
+def hot_targets(df: DataFrame, target: str, hot_cells: int) -> DataFrame:
     """Targets whose polish matrix would exceed ``hot_cells`` cells (samples x largest sample's rows).
 
     Two partial aggregations over ``df`` (target, sample).  ``df`` may be any
@@ -358,13 +372,13 @@ def hot_targets(df: DataFrame, target: str, hot_cells: int = DEFAULT_HOT_CELLS)
 
 
 def median_polish_targets(df: DataFrame, target: str, output: str = "expression", align: str = "position",
-                          max_iterations: int = 10, eps: float = 0.01, hot_cells: int = DEFAULT_HOT_CELLS,
+                          max_iterations: int = 10, eps: float = 0.01, hot_cells: int | None = None,
                           distinct: bool = False, intensity: str | None = None,
-                          sizes_from: DataFrame | None = None) -> DataFrame:
+                          sizes_from: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Polish every target of ``df`` (target, sample, probe, value on the log2 scale).
 
-    Targets whose matrix has more than ``hot_cells`` cells take the distributed
-    path; the rest are fitted by the stacked NumPy kernel.  Hot targets are split
+    Targets whose matrix has more than ``hot_cells`` cells (by default as many as
+    a task has memory for) take the distributed path; the rest are fitted by the stacked NumPy kernel.  Hot targets are split
     off before any shuffle and then spread by target and sample, so none of them
     passes through one task.  Rows with a null target are ignored.
 
@@ -383,11 +397,13 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
         sizes_from = data
 
     def spread(rows: DataFrame, *keys: str) -> DataFrame:
-        rows = rows.repartition(*keys)
+        rows = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
         if distinct:  # repeats share the keys, so this needs no further shuffle
             rows = rows.distinct()
         return (log2_values(rows, intensity) if intensity else rows).select(target, SAMPLE, PROBE, VALUE)
 
+    if hot_cells is None:
+        hot_cells = cells_per_task(df.sparkSession)
     hot = hot_targets(sizes_from, target, hot_cells).persist(StorageLevel.MEMORY_AND_DISK)
     n_hot = hot.count()
     if n_hot == 0:
@@ -400,14 +416,14 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
 
 
 def summarize(df: DataFrame, target: str, value: str, output: str = "expression", align: str = "position",
-              max_iterations: int = 10, eps: float = 0.01, hot_cells: int = DEFAULT_HOT_CELLS,
-              distinct: bool = False, sizes_from: DataFrame | None = None) -> DataFrame:
+              max_iterations: int = 10, eps: float = 0.01, hot_cells: int | None = None,
+              distinct: bool = False, sizes_from: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """log2 then median polish per target; for ``expression``: target, sample, value.
 
     Null, zero and negative intensities become missing cells.  The expression of
     a sample is its row effect plus the target's overall effect, on the log2 scale.
     """
-    return median_polish_targets(df, target, output, align, max_iterations, eps, hot_cells, distinct, value, sizes_from)
+    return median_polish_targets(df, target, output, align, max_iterations, eps, hot_cells, distinct, value, sizes_from, partitions)
 
 
 def _polish_sql(cells: str, target: str, iterations: int = 10, eps: float = 0.01) -> str:
@@ -506,8 +522,15 @@ FROM fit_rows r JOIN fit_over o USING (probeset)
 """
 
 
+NORMALIZED_PROBESETS_EXPRESSION_SQL = _polish_sql(_slots_sql(
+    f"SELECT probeset, sample, probe, normalized_intensity_value AS v FROM ({QUANTILE_NORMALIZE_PROBESETS_SQL}) n", "probeset"),
+    "probeset") + """
+SELECT r.probeset, r.sample, r.sample_effect + o.overall AS value
+FROM fit_rows r JOIN fit_over o USING (probeset)
+"""
+
+
 def _normalize_and_summarize_sql() -> str:
-    from .normalize import NORMALIZE_JOB_SQL
     rows = (f"SELECT transcript_cluster, sample, probe, normalized_intensity_value AS v "
             f"FROM ({NORMALIZE_JOB_SQL}) n")
     return _polish_sql(_slots_sql(rows, "transcript_cluster"), "transcript_cluster") + """

@@ -75,11 +75,8 @@ def convert_exports_from(spark: SparkSession, files: DataFrame, output_dir: str,
     if not path_exists(spark, rejects_path.rstrip("/") + "/_SUCCESS"):
         decisions.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("append").parquet(rejects_path)
     rows = converted_rows(files)
-    done = outputs.existing_outputs(spark, output_dir)
-    named = rows.withColumn("_output", output_name(F.col("file")))
-    if done:
-        done_df = spark.createDataFrame([(d,) for d in done], "_output string")
-        named = named.join(done_df, "_output", "left_anti")
+    done = outputs.finished_outputs(spark, output_dir).select(basename().alias("_output"))
+    named = rows.withColumn("_output", output_name(F.col("file"))).join(done, "_output", "left_anti")
     outputs.write_per_key(named, "_output", output_dir)
     empty = decisions.where(F.col("reason").isNull()).select(F.col("path").alias("file")) \
         .join(rows.select("file").distinct(), "file", "left_anti").select(output_name(F.col("file")).alias("name"))
@@ -215,7 +212,7 @@ def read_sample_tsv(spark: SparkSession, output_dir: str) -> DataFrame:
         .csv(output_dir.rstrip("/") + "/files")
     manifest = spark.read.parquet(output_dir.rstrip("/") + "/_manifest")
     v = F.col(INTENSITY)
-    return text.join(F.broadcast(manifest), "_file").select(
+    return text.join(manifest, "_file").select(
         "file_sample", SAMPLE, F.col(PROBE).cast("long").alias(PROBE), TRANSCRIPT_CLUSTER,
         F.when(v == "NA", F.lit(None).cast("double")).otherwise(v.cast("double")).alias(INTENSITY))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.normalize import quantile_normalize
-from ..operators.polish import DEFAULT_HOT_CELLS, summarize
+from ..operators.polish import summarize
 from ..schema import (INTENSITY, NORMALIZED, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER, VALUE,
                       SchemaError, infer_target_level, resolve)
 
@@ -65,7 +65,7 @@ def prepare_store(raw: DataFrame, target: str, dedupe: bool = True) -> DataFrame
 
 
 def summarize_job(spark: SparkSession, input_path: str, output_path: str, num_files: int | None = None,
-                  dedupe: bool = True, hot_cells: int = DEFAULT_HOT_CELLS) -> DataFrame:
+                  dedupe: bool = True, hot_cells: int | None = None) -> DataFrame:
     """log2 and median polish per target of an (already normalized) table; write Parquet.
 
     Output is spread over ``num_files`` files, by default one per sample.
@@ -92,7 +92,7 @@ def probeset_rows(store: DataFrame) -> DataFrame:
 
 
 def normalize_and_summarize(spark: SparkSession, input_path: str, normalized_path: str, expression_path: str,
-                            hot_cells: int = DEFAULT_HOT_CELLS) -> DataFrame:
+                            hot_cells: int | None = None) -> DataFrame:
     """Normalize then summarize, writing both outputs; fails if either path exists.
 
     The expression is computed from the written normalized table, so it equals

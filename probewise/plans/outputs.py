@@ -12,6 +12,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import path_exists
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,12 +24,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p.getFileSystem(conf), p
 
 
-def existing_outputs(spark: SparkSession, output_dir: str) -> list[str]:
-    """Names of the entries in ``output_dir`` (empty if it does not exist)."""
-    _, fs, p = _fs(spark, output_dir)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+def finished_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Paths of the output folders in ``output_dir``, as a DataFrame (empty if there are none)."""
+    if not path_exists(spark, output_dir):
+        return spark.createDataFrame([], "path string")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(output_dir)
+    return files.select(F.regexp_replace("path", "/[^/]*$", "").alias("path")).distinct()
 
 
 def write_per_key(df: DataFrame, name_col: str, output_dir: str, fmt: str = "parquet",

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import annotation as ann
@@ -19,13 +19,15 @@ from ..operators import normalize as norm
 from ..operators import polish
 from ..plans.joins import lookup_join, running_max
 from ..schema import INTENSITY, NORMALIZED, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER
-from ..session import checkpoint_dir, scratch_path
-from ..sources import cel
+from ..session import checkpoint_dir, path_exists, scratch_path
+from ..sources import cel, console
 from ..sources.tables import read_design, read_table
 from . import jobs, outputs
 
 OUTPUT_SUFFIX = ".background_corrected.parquet"
 LATE_AFTER_DAYS = 7
+# The array that the design tables describe, as Command Console scans name it.
+DESIGN_ARRAY = "ZX-2_0"
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,17 @@ def read_cel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cel.read_cel(_files(spark, data_dir))
 
 
+def read_console_scans(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Decoded intensities of every Command Console scan, of any array type, one file per sample name (the latest).
+
+    Files that are no whole scan go to ``quarantine_path`` with the reason.
+    """
+    files = read_table(spark, data_dir, "console_scans")
+    bad = console.check(files).where("reason IS NOT NULL").select("path", SAMPLE, "modification_time", "reason")
+    jobs.write_parquet(bad, quarantine_path or scratch_path(spark, "console_quarantine"))
+    return console.read_console(files)
+
+
 def cel_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation of every scan file: format, size, decodability, reason and duplicate sample names."""
     return cel.cel_file_check(_files(spark, data_dir))
@@ -168,10 +181,10 @@ def normalize_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return norm.quantile_normalize(corrected, TRANSCRIPT_CLUSTER)
 
 
-def expression_from(corrected: DataFrame, target: str) -> DataFrame:
-    """Quantile-normalize corrected rows, then log2 and median polish per target."""
+def expression_from(corrected: DataFrame, target: str, partitions: int | None = None) -> DataFrame:
+    """Quantile-normalize corrected rows, then log2 and median polish per target, in ``partitions`` tasks."""
     normalized = norm.quantile_normalize(corrected, target)
-    return polish.summarize(normalized, target, NORMALIZED, sizes_from=corrected)
+    return polish.summarize(normalized, target, NORMALIZED, sizes_from=corrected, partitions=partitions)
 
 
 def summarize_transcripts_scans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +202,52 @@ def expression_probesets(spark: SparkSession, data_dir: str) -> DataFrame:
     return expression_from(_corrected_durable(spark, data_dir, PROBESET), PROBESET)
 
 
+def newest_scans(files: DataFrame, console_files: DataFrame, array_type: str = DESIGN_ARRAY) -> DataFrame:
+    """Cells of the scans in both formats: sample, probe, intensity_value.
+
+    Within a format, a sample's latest decodable file counts.  Command Console
+    scans of another array type are left out.  Between formats the later file
+    counts, and the older format where both arrived at once.
+    """
+    older = cel.decoded_cells(files).withColumns({"array_type": F.lit(None).cast("string"), "_console": F.lit(False)})
+    cells = older.unionByName(console.decoded_cells(console_files).withColumn("_console", F.lit(True)))
+    w = Window.partitionBy(SAMPLE)
+    file = F.struct("modification_time", "path", "array_type")
+    cells = cells.withColumns({"_old": F.max(F.when(~F.col("_console"), file)).over(w),
+                               "_new": F.max(F.when(F.col("_console"), file)).over(w)})
+    new_counts = F.coalesce(F.col("_new.array_type") == array_type, F.lit(False)) & \
+        (F.col("_old").isNull() | (F.col("_new.modification_time") > F.col("_old.modification_time")))
+    wanted = F.when(new_counts, F.col("_new.path")).otherwise(F.col("_old.path"))
+    return cells.where((F.col("_console") == new_counts) & (F.col("path") == wanted)).select(SAMPLE, PROBE, INTENSITY)
+
+
+def rejected_scans(files: DataFrame, console_files: DataFrame, array_type: str = DESIGN_ARRAY) -> DataFrame:
+    """Files of both formats that cannot be decoded or belong to another array, with the reason."""
+    other = F.when(~F.col("array_type").eqNullSafe(array_type), F.lit("other_array_type"))
+    checked = console.check(console_files).withColumn("reason", F.coalesce("reason", other)).where("reason IS NOT NULL")
+    return cel.quarantine(files).unionByName(checked.select("path", SAMPLE, "modification_time", "reason"))
+
+
+def expression_all_scans(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                         partitions: int | None = None) -> DataFrame:
+    """All scans of both formats together to one log2 expression value per cluster and sample, written as Parquet.
+
+    The polish runs in ``partitions`` tasks, by default one per sample.
+    Unusable files go to ``<output_path>_rejected``.  Fails if the output exists.
+    """
+    output = (output_path or scratch_path(spark, "expression_all_scans")).rstrip("/")
+    if path_exists(spark, output):
+        raise FileExistsError(f"output path already exists: {output}")
+    files, console_files = _files(spark, data_dir), read_table(spark, data_dir, "console_scans")
+    jobs.write_parquet(rejected_scans(files, console_files), f"{output}_rejected")
+    _, tc_map = _maps(spark, data_dir)
+    checkpoint_dir(spark)
+    corrected = corrected_from(ann.annotate(newest_scans(files, console_files), tc_map, TRANSCRIPT_CLUSTER)).checkpoint()
+    partitions = partitions or corrected.select(SAMPLE).distinct().count() or 1
+    jobs.write_parquet(expression_from(corrected, TRANSCRIPT_CLUSTER, partitions), output)
+    return spark.read.parquet(output)
+
+
 def rma(raw: DataFrame, probe_map: DataFrame, target: str = TRANSCRIPT_CLUSTER) -> DataFrame:
     """Raw intensities (sample, probe, intensity_value) to expression (target, sample, value).
 
@@ -228,40 +287,43 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_scans(_files(spark, data_dir), read_table(spark, data_dir, "output_listing"))
 
 
-def ingest(spark: SparkSession, files: DataFrame, listing: DataFrame, tc_map: DataFrame,
-           output_dir: str, quarantine_dir: str) -> DataFrame:
-    """Correct newly arrived scans and add one Parquet output per sample to ``output_dir``.
+def ingest(spark: SparkSession, files: DataFrame, listing: DataFrame, probe_map: DataFrame,
+           output_dir: str, quarantine_dir: str, target: str = TRANSCRIPT_CLUSTER) -> DataFrame:
+    """Correct newly arrived scans at ``target`` level and add one Parquet output per sample to ``output_dir``.
 
-    Scans already listed as done are skipped; undecodable files are written to
-    ``quarantine_dir`` with their reason.  New outputs are first written,
-    partitioned by output name, into a staging folder of this run, then each
-    partition folder is renamed to '<stem>.background_corrected.parquet'.  An
-    output that already exists is never replaced.  Returns the corrected rows
-    of this run.
+    Scans already listed as done, or with an output in the folder, are skipped;
+    undecodable files are written to ``quarantine_dir`` with their reason.  New
+    outputs are first written, partitioned by output name, into a staging folder
+    of this run, then each partition folder is renamed to
+    '<stem>.background_corrected.parquet'.  An output that already exists is
+    never replaced.  Returns the corrected rows of this run.
     """
-    present = outputs.existing_outputs(spark, output_dir)
-    if present:
-        # outputs already in the folder count as done, so a rerun after a stop does only the rest
-        listing = listing.select("path").unionByName(
-            spark.createDataFrame([(output_dir.rstrip("/") + "/" + n,) for n in present], "path string"))
-    todo = files.join(pending_scans(files, listing).select("path"), "path", "left_semi")
-    todo = todo.persist(StorageLevel.MEMORY_AND_DISK)
+    done = listing.select("path").unionByName(outputs.finished_outputs(spark, output_dir))
+    todo = lookup_join(files, pending_scans(files, done).select("path"), "path", "left_semi")
     jobs.write_parquet(cel.quarantine(todo), quarantine_dir)
     checkpoint_dir(spark)
-    corrected = corrected_from(ann.annotate(cel.read_cel(todo), tc_map, TRANSCRIPT_CLUSTER)).checkpoint()
+    corrected = corrected_from(ann.annotate(cel.read_cel(todo), probe_map, target)).checkpoint()
     named = corrected.withColumn("_output", F.concat(output_stem(), F.lit(OUTPUT_SUFFIX)))
     outputs.write_per_key(named, "_output", output_dir)
-    return corrected.select(SAMPLE, PROBE, TRANSCRIPT_CLUSTER, INTENSITY)
+    return corrected.select(SAMPLE, PROBE, target, INTENSITY)
 
 
-def ingest_scans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Correct newly arrived scans and add one output per sample, skipping scans already done."""
-    _, tc_map = _maps(spark, data_dir)
+def _ingest_level(spark: SparkSession, data_dir: str, output_dir: str | None, target: str) -> DataFrame:
     base = output_dir or scratch_path(spark, "corrected_store")
     # each run reports its own undecodable files
     quarantine = base.rstrip("/") + f"_quarantine/run-{uuid.uuid4().hex[:12]}"
-    return ingest(spark, _files(spark, data_dir), read_table(spark, data_dir, "output_listing"), tc_map,
-                  base, quarantine)
+    return ingest(spark, _files(spark, data_dir), read_table(spark, data_dir, "output_listing"),
+                  _map_for(spark, data_dir, target), base, quarantine, target)
+
+
+def ingest_scans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Correct newly arrived scans and add one output per sample, skipping scans already done."""
+    return _ingest_level(spark, data_dir, output_dir, TRANSCRIPT_CLUSTER)
+
+
+def ingest_scans_probesets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Like ``ingest_scans``, with one corrected row per sample, probe and probe set."""
+    return _ingest_level(spark, data_dir, output_dir, PROBESET)
 
 
 RESUME_INGEST_SQL = """
