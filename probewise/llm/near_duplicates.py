@@ -11,8 +11,8 @@ verified on their whole shingle sets.  A block pair returns one row per text
 all pairs.
 
 Defined results for odd input: a text of fewer than five words is one shingle;
-a null or empty text is alone in its class and links to nothing; repeated rows
-count as copies of each other; an empty table gives an empty result.
+a null or empty text is alone in its class and links to nothing, and so is a row
+without a key; repeated rows count as copies of each other; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -143,7 +143,7 @@ def join_similar(docs: DataFrame, key: str, text: str, threshold: float = 0.8, t
     ``n_links`` the number of other rows with a similarity of ``threshold`` or more.
     """
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    signed = written(texts.mapInPandas(_signatures, "id long, size long, bands array<long>, content binary"), "signed")
+    signed = written(texts.where("id IS NOT NULL").mapInPandas(_signatures, "id long, size long, bands array<long>, content binary"), "signed")
     classes = written(signed.groupBy("content").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
         F.first("bands").alias("bands")), "classes")
@@ -199,7 +199,7 @@ def join_similar(docs: DataFrame, key: str, text: str, threshold: float = 0.8, t
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each group of near duplicates: that with the smallest key; rows without text all stay."""
+    """One row of each group of near duplicates: that with the smallest key; rows without text or key all stay."""
     group, place = free_name(docs.columns, "_class"), free_name(docs.columns, "_copy")
     found = join_similar(docs, key, text).where("n_links > 0 and class_id <> " + key).select(key).distinct()
     return docs.join(found.hint("merge"), key, "left_anti").select(*docs.columns)

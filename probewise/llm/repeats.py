@@ -14,7 +14,7 @@ range, and the answers as one row per hash range and lot of documents.  Equal wi
 that a third of all documents share arrives once per batch.
 
 Defined results for odd input: a null or empty text has no words; texts shorter
-than a window lose nothing; rows that share a key count as one document; an
+than a window lose nothing, nor do rows without a key; rows that share a key count as one document; an
 empty table gives an empty result.
 """
 
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probewise.llm.common import written
+from probewise.llm.common import words_of, written
 from probewise.llm.shingles import mixed, window_hashes, word_hashes
 
 BATCH_WORDS = 1_000_000
@@ -221,7 +221,11 @@ def _cleaned(size: int):
 
 def remove_repeats(docs: DataFrame, key: str, text: str, size: int = 20) -> DataFrame:
     """``id``, ``n_words``, ``n_removed`` and ``kept`` (the words left, joined by one space) per document."""
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    every = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    texts = every.where("id IS NOT NULL")
+    keyless = every.where("id IS NULL").withColumn("words", words_of(F.col("text"))).select(
+        F.lit(None).cast("long").alias("id"), F.size("words").cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"),
+        F.array_join("words", " ").alias("kept"))
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHARS_PER_RANGE
 
     lots = texts.withColumn("lot", F.pmod(F.crc32(F.col("id").cast("string")), F.lit(ranges)).cast("int"))
@@ -235,7 +239,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, size: int = 20) -> Data
 
     anchors = judged(texts.mapInPandas(_anchor_packets(size, ranges), PACKET), np.uint32, _anchored(size // 2), "anchors")
     repeats = judged(with_texts(anchors, _window_packets(size, ranges), PACKET), np.uint64, _later, "repeats")
-    return with_texts(repeats, _cleaned(size), "id long, n_words long, n_removed long, kept string")
+    return with_texts(repeats, _cleaned(size), "id long, n_words long, n_removed long, kept string").unionByName(keyless)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

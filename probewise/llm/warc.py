@@ -10,7 +10,7 @@ Payloads of at least ``REVISIT_BYTES`` that several pages share are stored once,
 with the page of the largest id; the others are revisit records that refer to it.
 
 Defined results for odd input: a null payload is empty; a record without a URL
-has no target header; line breaks in a URL are percent-encoded; repeated rows are
+has no target header, and one without an id is stored whole; line breaks in a URL are percent-encoded; repeated rows are
 each a record; an empty table gives archives without records.
 """
 
@@ -39,12 +39,13 @@ RECORD = "id long, url string, payload_bytes long, digest string, record_type st
 SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record(key: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(key: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record with an HTTP response; a revisit keeps the response's headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     target = re.sub(r"[\r\n]", lambda m: f"%{ord(m[0]):02X}", url) if url is not None else None
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{key}>",
+    name = f"urn:uuid:{uuid.uuid4()}" if key is None else f"urn:page:{key}"
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{name}>",
              f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
              f"Content-Length: {len(block)}"]
     if target is not None:
@@ -61,7 +62,7 @@ def parse(data: bytes) -> tuple:
     block = block[:int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     size = int(re.search(rb"(?i)Content-Length: (\d+)", http)[1])
-    page = lambda name: int(fields[name][len("<urn:page:"):-1]) if name in fields else None
+    page = lambda name: int(fields[name][len("<urn:page:"):-1]) if fields.get(name, "").startswith("<urn:page:") else None
     kind = fields["WARC-Type"]
     return (page("WARC-Record-ID"), fields.get("WARC-Target-URI"), size, fields["WARC-Payload-Digest"][len("sha1:"):], kind,
             page("WARC-Refers-To"), payload if kind == "response" else None)
@@ -93,12 +94,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
                             out.close()
                         name = f"pages-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:12]}.warc.gz"
                         out, offset = store.open_output_stream(f"{at}/{name}", compression=None), 0
-                    refers = None if pd.isna(r.refers_to) else int(r.refers_to)
+                    key, refers = (None if x is None else int(x) for x in (r.id, r.refers_to))
                     packer = zlib.compressobj(3, wbits=31)
-                    data = packer.compress(record(r.id, r.url, r.html.encode("utf-8", "surrogatepass"), r.digest, refers, date))
+                    data = packer.compress(record(key, r.url, r.html.encode("utf-8", "surrogatepass"), r.digest, refers, date))
                     data += packer.flush()
                     out.write(data)
-                    rows.append((name, offset, len(data), r.id, r.url, r.digest))
+                    rows.append((name, offset, len(data), key, r.url, r.digest))
                     offset += len(data)
                 yield _frame(rows, INDEX)
         finally:
@@ -106,7 +107,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
                 out.close()
 
     path = f"{folder}/index.parquet"
-    linked.select("id", "url", "html", "digest", "refers_to").mapInPandas(write, INDEX).write.parquet(path)
+    # Ids travel as text, since pandas turns whole numbers next to nulls into fractions.
+    linked.select(F.col("id").cast("string"), "url", "html", "digest", F.col("refers_to").cast("string")).mapInPandas(write, INDEX).write.parquet(path)
     return pages.sparkSession.read.parquet(path)
 
 
