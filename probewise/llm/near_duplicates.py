@@ -7,8 +7,8 @@ size, and blocks are compared two by two: MinHash values are read in small
 steps, and a pair is dropped as soon as the posterior probability that its
 similarity reaches the threshold falls below a tolerance.  All other pairs are
 verified on their whole shingle sets.  A block pair returns one row per text
-(its number of links and one linked text), so large groups never become rows of
-all pairs.
+(its number of links and the smallest key that links connect it with), so large
+groups never become rows of all pairs and no connection is lost.
 
 Defined results for odd input: a text of fewer than five words is one shingle;
 a null or empty text is alone in its class and links to nothing, and so is a row
@@ -136,6 +136,17 @@ def linked(left: pd.DataFrame, right: pd.DataFrame, threshold: float, tolerance:
     return out
 
 
+def smallest_connected(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text of two blocks, the smallest key among the texts that links between the blocks connect it with."""
+    none = np.iinfo(np.int64).max
+    while True:
+        right = np.minimum(right, np.where(links, left[:, None], none).min(axis=0))
+        spread = np.minimum(left, np.where(links, right[None, :], none).min(axis=1))
+        if np.array_equal(spread, left):
+            return left, right
+        left = spread
+
+
 def join_similar(docs: DataFrame, key: str, text: str, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
     """``key``, ``class_id`` and ``n_links`` for every row.
 
@@ -180,11 +191,11 @@ def join_similar(docs: DataFrame, key: str, text: str, threshold: float = 0.8, t
             ids = [left["id"].to_numpy(), right["id"].to_numpy()]
             if low == high:
                 np.fill_diagonal(links, False)
+            least = smallest_connected(links, *ids)
             for s, matrix in enumerate((links, links.T)[:1 if low == high else 2]):
                 weights = (right, left)[s]["copies"].to_numpy()
                 some = matrix.any(axis=1)
-                near = np.where(matrix, ids[1 - s][None, :], np.iinfo(np.int64).max).min(axis=1)
-                out.append(pd.DataFrame({"id": ids[s][some], "near": near[some], "links": (matrix @ weights)[some]}))
+                out.append(pd.DataFrame({"id": ids[s][some], "near": least[s][some], "links": (matrix @ weights)[some]}))
         return pd.concat(out) if out else pd.DataFrame({"id": [], "near": [], "links": []}, dtype="int64")
 
     found = written(pairs.groupBy("lot", "low", "high").applyInPandas(compared, "id long, near long, links long"), "links")

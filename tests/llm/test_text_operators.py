@@ -72,6 +72,17 @@ def test_near_duplicates(spark, docs, none):
     assert near_duplicates.join_similar(none, "doc_id", "text").count() == 0
 
 
+def test_chained_revisions_are_one_group(spark):
+    words, rows = prose(100, 5).split(), []
+    for step, key in enumerate((1, 3, 4, 2)):  # each is similar to the next one only
+        words[10 + 20 * step] = words[20 + 20 * step] = f"revised{step}"
+        rows.append((key, " ".join(words)))
+    chain = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.join_similar(chain, "doc_id", "text").collect()}
+    assert got == {1: (1, 1), 3: (1, 2), 4: (1, 2), 2: (1, 1)}
+    assert [r.doc_id for r in near_duplicates.keep_first(chain).collect()] == [1]
+
+
 def test_personal_data(spark, docs, none):
     found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
     for i, text in enumerate(TEXTS):
