@@ -2,12 +2,16 @@
 
 Each text gets a few measures of how much it looks like junk.  Fixed base rules
 reject very short and very repetitive texts.  Beyond them, cutoffs on the
-measures are chosen per language from labelled documents: half of the good
-documents propose nested sets of cutoffs, from lenient to strict, and the other
-half tests them.  A set is admitted only if an exact binomial bound shows that
-it rejects no more than ``risk`` of the good documents.  Sets are tested in
-order until one fails, and the error level is divided by the number of
-languages, so all admitted sets hold together with the stated confidence.
+measures are chosen per language from labelled documents.  Good documents
+propose nested sets of cutoffs, from lenient to strict, and good documents that
+had no part in the proposal test them.  Each language has two proposals: one
+from the largest other language, tested on all of its own good documents, which
+serves languages with few labels; and one from half of its own, tested on the
+other half, which serves languages unlike the others.  A set is admitted only if
+an exact binomial bound shows that it rejects no more than ``risk`` of the good
+documents.  Sets are tested in order until one fails, and the error level is
+divided by the number of proposals, so all admitted sets hold together with the
+stated confidence.  With four languages, a language needs 252 good documents.
 
 Defined results for odd input: a null text has no words and fails the base
 rules; a language (null counts as one) with too few labels to prove anything
@@ -108,23 +112,35 @@ def select_cutoffs(labelled: DataFrame, risk: float = 0.02, alpha: float = 0.05)
     """
     half = F.pmod(F.xxhash64("id"), F.lit(2))
     shares = F.array(*[F.lit(1 - x) for x in LEVELS])
-    tuned = labelled.where(F.col("good") & (half == 0)).groupBy("stratum").agg(
-        *[F.concat(F.array(*[F.max(F.col("m")[x]) * k for k in BEYOND]),
-                   F.percentile_approx(F.col("m")[x], shares, F.lit(20000))).alias(x) for x in MEASURES])
-    tuned = written(tuned, "cutoffs")
-    strata = max(tuned.count(), 1)
+
+    def proposed(used: Column) -> Column:
+        values = {x: F.when(used, F.col("m")[x]) for x in MEASURES}
+        return F.struct(*[F.concat(F.array(*[F.max(v) * k for k in BEYOND]),
+                                   F.percentile_approx(v, shares, F.lit(20000))).alias(x) for x, v in values.items()])
+
+    proposals = written(labelled.where("good").groupBy("stratum").agg(
+        F.count(F.lit(1)).alias("n"), proposed(half == 0).alias("half"), proposed(F.lit(True)).alias("whole")), "proposals")
+    largest = [r.stratum for r in proposals.orderBy(F.desc("n"), "stratum").select("stratum").limit(2).collect()]
+    first, second = (F.lit(x).cast("string") for x in [*largest, None, None][:2])
+    lent = proposals.select("stratum", F.when(F.col("stratum") == first, second).otherwise(first).alias("lender")) \
+        .join(proposals.select(F.col("stratum").alias("lender"), "whole.*"), "lender")
+    tuned = written(
+        proposals.where(f"half.{MEASURES[0]} is not null").select("stratum", F.lit(True).alias("own"), "half.*")
+        .unionByName(lent.select("stratum", F.lit(False).alias("own"), *MEASURES)), "cutoffs")
+    tests = max(tuned.count(), 1)
     hit = [F.exists(F.array(*[F.col("m")[x] > F.col(x)[k] for x in MEASURES]), lambda x: x) for k in range(SETS)]
-    held = labelled.where(~F.col("good") | (half == 1)).join(tuned, "stratum")
-    tested = held.groupBy("stratum").agg(
+    held = labelled.join(tuned, "stratum").where(~F.col("good") | ~F.col("own") | (half == 1))
+    tested = held.groupBy("stratum", "own").agg(
         F.count_if("good").alias("n"),
         F.array(*[F.count_if(F.col("good") & h) for h in hit]).alias("lost"),
         F.array(*[F.count_if(~F.col("good") & h) for h in hit]).alias("caught"))
-    passed = F.transform("lost", lambda k: _binomial_tail(F.col("n"), k, risk) <= alpha / strata)
+    passed = F.transform("lost", lambda k: _binomial_tail(F.col("n"), k, risk) <= alpha / tests)
     first_failed = F.coalesce(F.nullif(F.array_position(passed, False), F.lit(0)), F.lit(SETS + 1))
     admitted = F.slice("caught", F.lit(1), (first_failed - 1).cast("int"))
     chosen = tested.withColumn("best", F.array_max(admitted)).where(F.col("best") > 0) \
-        .select("stratum", F.array_position("caught", F.col("best")).cast("int").alias("level"))
-    return tuned.join(chosen, "stratum").select(
+        .withColumn("level", F.array_position("caught", F.col("best")).cast("int")) \
+        .groupBy("stratum").agg(F.max(F.struct("best", "own", "level")).alias("c")).select("stratum", "c.own", "c.level")
+    return tuned.join(chosen, ["stratum", "own"]).select(
         "stratum", F.array(*[F.element_at(x, F.col("level")) for x in MEASURES]).alias("cutoffs"))
 
 

@@ -61,6 +61,13 @@ def test_quality_counts_and_cutoffs(spark, docs, none):
     assert kept == {i for i in range(1200) if i % 5}
 
 
+def test_quality_cutoffs_for_a_language_with_few_labels(spark):
+    rows = [(i, prose(60, i) if i % 5 else prose(60, i).replace(" ", "### "), "es" if i < 375 else "en", "s", "") for i in range(1500)]
+    labels = spark.createDataFrame([(i, int(i % 5 > 0), 0) for i in range(1500)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.keep_good(spark.createDataFrame(rows, DOCS), labels).collect()}
+    assert kept == {i for i in range(1500) if i % 5}
+
+
 def test_near_duplicates(spark, docs, none):
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in (plain.WORD.findall(t or "") for t in TEXTS)]
     links = {i: [j for j in range(len(sets)) if i != j and sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
