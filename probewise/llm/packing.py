@@ -10,7 +10,8 @@ one sequence.
 
 Defined results for odd input: a null text counts as empty, and an empty
 document is one end token; repeated rows are packed each on its own; an empty
-table gives no pieces.  Strings that look like special tokens are plain text.
+table gives no pieces.  The string ``<|endoftext|>`` in a text is one token, as
+in the vocabulary; other strings that look like special tokens are plain text.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -28,18 +29,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 GROUP_TOKENS = 1_500_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+ADDED_TOKEN = "<|endoftext|>"
 # How byte-level BPE splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @cache
 def encoder(path: str):
-    """The tokenizer of a rank file, loaded once by each Python worker."""
+    """The tokenizer of a rank file, loaded once by each Python worker; its added token follows the last rank."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={ADDED_TOKEN: max(ranks.values()) + 1})
 
 
 def assign(lengths: np.ndarray, capacity: int, quadratic: float = 1 / 2048) -> list[tuple[int, int, int, int]]:
@@ -82,7 +84,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048)
     ``tokenizer`` is the path of a byte-level BPE rank file that every executor can read.
     """
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode_ordinary
+        encode = partial(encoder(tokenizer).encode, allowed_special="all")
         first = TaskContext.get().partitionId() << 33
         ids: list[np.ndarray] = []
         keys: list = []
