@@ -2,8 +2,8 @@
 
 The classifier is a logistic regression on hashed character n-grams of host and
 path.  It is trained on a labelled URL table; ``judge_urls`` uses the URLs that
-the rules decide as that table, of which a fixed sample of at most
-``TRAINING_ROWS`` is enough.
+the rules decide as that table, each host and path once, of which a fixed sample
+of at most ``TRAINING_ROWS`` is enough.
 
 Defined results for odd input: a null URL or one without ``://`` has an empty
 host and path and is judged by the classifier; without any labelled URL, all
@@ -87,7 +87,7 @@ def judge(urls: DataFrame, rules: dict[str, str], labelled: DataFrame | None = N
     by_rule = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule"))
     if labelled is None:
         labelled = parts.where("rule is not null") \
-            .select("host", "path", (by_rule == "allow").cast("int").alias("label")) \
+            .select("host", "path", (by_rule == "allow").cast("int").alias("label")).distinct() \
             .orderBy(F.xxhash64("host", "path"), "host", "path").limit(TRAINING_ROWS)
     model = train(labelled)
     if model is None:

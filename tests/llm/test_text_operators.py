@@ -159,6 +159,14 @@ def test_urls(spark):
     assert held.where("prediction = label").count() >= 195
 
 
+def test_urls_crawled_many_times_count_once_in_training(spark):
+    pages = [("http://good.org/news", "allow"), ("http://shop.com/de/spam", "block"), ("http://good.net/news", "allow"), ("http://shop.net/de/spam", "block")]
+    table = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(pages)], "id long, url string")
+    often = table.where("id < 2").crossJoin(spark.range(url_filter.TRAINING_ROWS).select()).unionByName(table.where("id >= 2"))
+    got = url_filter.judge(often, url_filter.PAGE_RULES).select("id", "verdict").distinct().collect()
+    assert {r.id: r.verdict for r in got} == {i: v for i, (_, v) in enumerate(pages)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     body = "é" * 600
     rows = [(1, "http://a/\r\nx", body), (2, None, body), (3, "http://b", body), (4, "u", "short"), (5, "u", "short"), (6, "u", None)]
