@@ -63,7 +63,8 @@ def test_quality_counts_and_cutoffs(spark, docs, none):
 
 
 def test_quality_cutoffs_for_a_language_with_few_labels(spark):
-    rows = [(i, prose(60, i) if i % 5 else prose(60, i).replace(" ", "### "), "es" if i < 375 else "en", "s", "") for i in range(1500)]
+    words = sorted(set(WORDS))  # each at most once in a text, so that no good text has repeats
+    rows = [(i, (" " if i % 5 else "### ").join(random.Random(i).sample(words, 60)), "es" if i < 375 else "en", "s", "") for i in range(1500)]
     labels = spark.createDataFrame([(i, int(i % 5 > 0), 0) for i in range(1500)], "doc_id long, quality int, toxic int")
     kept = {r.doc_id for r in quality.keep_good(spark.createDataFrame(rows, DOCS), labels).collect()}
     assert kept == {i for i in range(1500) if i % 5}
