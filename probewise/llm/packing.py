@@ -12,15 +12,17 @@ Defined results for odd input: a null text counts as empty, and an empty
 document is one end token; repeated rows are packed each on its own; an empty
 table gives no pieces.  The string ``<|endoftext|>`` in a text is one token, as
 in the vocabulary; other strings that look like special tokens are plain text.
+Texts and runs of white space may have any length.
 """
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,19 +31,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 GROUP_TOKENS = 1_500_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-ADDED_TOKEN = "<|endoftext|>"
-# How byte-level BPE splits a text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CUT = re.compile(r"(?<=[!-~])(?=[ \n])|(?<=[A-Za-z])(?=[.,;:!?])")
+KNOWN_STRETCHES, KNOWN_LENGTH = 400_000, 40
 
 
-@cache
-def encoder(path: str):
-    """The tokenizer of a rank file, loaded once by each Python worker; its added token follows the last rank."""
-    import tiktoken
+class Encoder:
+    """Encodes with a tokenizer file, and remembers the ids of frequent stretches.
+
+    Byte-level BPE never merges across the place where a space or line feed
+    follows a printable ASCII character, or punctuation an ASCII letter, so texts
+    are cut there and each stretch is encoded on its own.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, list[int]] = {}
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={ADDED_TOKEN: max(ranks.values()) + 1})
+    def ids(self, stretch: str) -> list[int]:
+        found = self.known.get(stretch)
+        if found is None:
+            # Text from outside may hold halves of surrogate pairs, which have no UTF-8 form.
+            valid = stretch.encode("utf-8", "replace").decode()
+            found = self.tokenizer.encode(valid, add_special_tokens=False).ids
+            if len(stretch) <= KNOWN_LENGTH and len(self.known) < KNOWN_STRETCHES:
+                self.known[stretch] = found
+        return found
+
+    def encode(self, text: str) -> Iterator[int]:
+        return chain.from_iterable(map(self.ids, CUT.split(text))) if text else iter(())
+
+
+@cache
+def encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer file, loaded once by each Python worker."""
+    return Encoder(path)
 
 
 def assign(lengths: np.ndarray, capacity: int, quadratic: float = 1 / 2048) -> list[tuple[int, int, int, int]]:
@@ -81,10 +106,10 @@ def assign(lengths: np.ndarray, capacity: int, quadratic: float = 1 / 2048) -> l
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048) -> DataFrame:
     """Pieces of the documents (``doc_id``, ``text``): where each piece starts and where it is packed.
 
-    ``tokenizer`` is the path of a byte-level BPE rank file that every executor can read.
+    ``tokenizer`` is the path of a byte-level BPE tokenizer file (JSON) that every executor can read.
     """
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = partial(encoder(tokenizer).encode, allowed_special="all")
+        encode = encoder(tokenizer).encode
         first = TaskContext.get().partitionId() << 33
         ids: list[np.ndarray] = []
         keys: list = []
@@ -106,7 +131,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048)
 
         for frame in frames:
             for key, text in zip(frame["doc_id"], frame["text"]):
-                ids.append(np.array([*encode(text or ""), end_id], dtype="<u4"))
+                ids.append(np.fromiter(chain(encode(text or ""), (end_id,)), dtype="<u4"))
                 keys.append(key)
                 held += len(ids[-1])
                 if held >= GROUP_TOKENS:
@@ -117,7 +142,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048)
     return docs.select("doc_id", "text").mapInPandas(packed, PIECES)
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """A file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
