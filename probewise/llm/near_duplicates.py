@@ -73,17 +73,17 @@ def fewest_matches(threshold: float, tolerance: float) -> list[int]:
 def _signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for k in range(0, len(frame), 1000):
-            sets = {key: shingle_set(text) for key, text in zip(frame["id"][k:k + 1000], frame["text"][k:k + 1000])}
-            sets = {key: x for key, x in sets.items() if len(x)}
+            keyed = [(key, shingle_set(text)) for key, text in zip(frame["id"][k:k + 1000], frame["text"][k:k + 1000])]
+            ids, sets = [key for key, x in keyed if len(x)], [x for _, x in keyed if len(x)]
             if not sets:
                 continue
-            bands = minhashes([*sets.values()]).reshape(-1, BANDS, ROWS).astype(np.uint64)
+            bands = minhashes(sets).reshape(-1, BANDS, ROWS).astype(np.uint64)
             keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
             for row in range(ROWS):
                 keys = mixed(keys * np.uint64(31) + bands[:, :, row] + np.uint64(1))
             yield pd.DataFrame({
-                "id": sets.keys(), "size": [len(x) for x in sets.values()], "bands": [*keys.astype(np.int64)],
-                "content": [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets.values()]})
+                "id": ids, "size": [len(x) for x in sets], "bands": [*keys.astype(np.int64)],
+                "content": [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]})
 
 
 def _shingled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -211,7 +211,11 @@ def join_similar(docs: DataFrame, key: str, text: str, threshold: float = 0.8, t
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of near duplicates: that with the smallest key; rows without text or key all stay."""
-    group, place = free_name(docs.columns, "_class"), free_name(docs.columns, "_copy")
+    again = free_name(docs.columns, "_again")
+    repeated = docs.where(F.col(key).isNotNull() & (F.trim(F.col(text)) != "")).groupBy(key).count().where("count > 1").select(key, F.lit(True).alias(again))
+    if repeated.take(1):  # rows with the same key and text are told apart by nothing, so any of them may stay
+        marked = docs.join(repeated, key, "left")
+        docs = marked.where(F.col(again).isNull()).unionByName(marked.where(again).dropDuplicates([key, text])).select(*docs.columns)
     found = join_similar(docs, key, text).where("n_links > 0 and class_id <> " + key).select(key).distinct()
     return docs.join(found.hint("merge"), key, "left_anti").select(*docs.columns)
 

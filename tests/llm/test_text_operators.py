@@ -141,6 +141,8 @@ def test_packing_round_trip(docs, none):
         assert [zlib.crc32(ids[a:a + n].tobytes()) for a, n in zip(own.start, own.length)] == own.ids_crc32.tolist()
     assert pieces.groupby("sequence_id").length.sum().max() <= 2048 and pieces.doc_id.nunique() == len(TEXTS)
     assert packing.pack(none, packing.tokenizer_file()).count() == 0
+    for text in (" " * 1_100_000 + "a", "b" + " " * 1_100_000, "tab\t\n  q'll, x;\x1c \x85! \u3000<|endoftext|>, a.b  c\n\n d", "\n", "e\u0301 ,"):
+        assert [*packing.encoder(packing.tokenizer_file()).encode(text)] == reader.encode(text, add_special_tokens=False).ids
 
 
 def test_urls(spark):
@@ -191,3 +193,32 @@ def test_main_text(spark):
     got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: "T & t\n\none two b\n\nthree", 2: "unique words of the second page stand here alone",
                    3: "other words fill the third page of this site", 4: menu + "\n\na site with one page keeps all", 5: "", 6: got[6]}
+
+
+def test_layout_classes_do_not_hide_the_article(spark):
+    html = "<html class='no-sidebar'><body class='has-sidebar nav-open'><div class='sidebar'>menu</div><main id='nav'><p>the article</main></body>"
+    got = main_text.extract(spark.createDataFrame([(1, "http://a.b/1", html)], "page_id long, url string, html string")).first()
+    assert got.text == "the article"
+
+
+def test_repeated_runs_equal_those_of_all_pairs():
+    draw = random.Random(5)
+    for size in (1, 2, 30, 200):
+        streams = [np.array(draw.choices(range(3), k=draw.randint(0, size)), dtype=np.uint64) for _ in range(8)]
+        pages = np.array([0, 1, 2, 3, 4, 5, 5, 6])
+        runs = [{tuple(s[i:i + 6].tolist()) for i in range(len(s) - 5)} for s in streams]
+        for own, page, covered in zip(streams, pages, main_text.repeated_words(streams, pages)):
+            others = set().union(*(r for r, p in zip(runs, pages) if p != page))
+            want = np.zeros(len(own), dtype=bool)
+            for i in range(len(own) - 5):
+                if tuple(own[i:i + 6].tolist()) in others:
+                    want[i:i + 6] = True
+            assert (covered == want).all()
+
+
+def test_repeated_rows_are_copies_in_any_partitioning(spark):
+    rows = [(1, prose(80, 5)), (1, prose(80, 5)), (2, prose(80, 6)), (3, None), (3, None)]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        assert {(r.doc_id, r.n_links) for r in near_duplicates.join_similar(docs, "doc_id", "text").collect()} == {(1, 1), (2, 0), (3, 0)}
+        assert sorted(r.doc_id for r in near_duplicates.keep_first(docs).collect()) == [1, 2, 3, 3]
