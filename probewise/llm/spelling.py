@@ -6,10 +6,11 @@ node, edits): how far a word has been read, and where the trie stands.
 1. A word's own path costs no edits, so its first half is skipped: a single edit
    leaves the first or the last half of a word unchanged.  Both are covered, by
    a trie of the words and one of the words read backwards.
-2. At each later position one edit is made: a letter is dropped, or an edge of
-   the node replaces the next letter or is read in addition to it.
+2. At each later position one edit is made: the next letter is dropped, or an edge
+   with another letter is taken for it.  A missing letter is one that the other word drops.
 3. The frontier then moves through the trie level by level, by joins with the
-   edge table.  A level reads 2^k letters at once, so long words need few levels.
+   edge table.  A level reads the largest power of two of the letters left, so
+   long words need few levels, and most states end in the first.
 4. States that end at a word are neighbours; they are checked on the words themselves.
 
 Nodes are hashes of their prefixes, so a word of any length takes space in proportion to it.
@@ -80,6 +81,7 @@ class Spelled:
         codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).reshape(len(words), -1).astype(np.uint64)
         if backwards:
             codes = codes[:, ::-1]
+        self.codes = codes.astype(np.int32)
         self.prefix = np.zeros((len(words), self.length + 1), dtype=np.uint64)
         np.cumsum((codes + np.uint64(1)) * _powers(BASE, self.length), axis=1, dtype=np.uint64, out=self.prefix[:, 1:])
         self.inverse = _powers(INVERSE, self.length + 1)
@@ -92,12 +94,20 @@ class Spelled:
         """The trie nodes of prefixes (words x prefixes)."""
         return mixed(self.prefix[:, at] + at.astype(np.uint64)).view(np.int64)
 
-    def rest(self, begin: int) -> np.ndarray:
-        """What is left to read from ``begin``: a stretch of 2^k letters for every set bit k, longest first."""
+    def edge(self, node: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The key of the edge that reads the next letters from ``begin`` at ``node``, and the position behind them."""
         left = self.length - begin
-        sizes = np.array([1 << k for k in range(left.bit_length() - 1, -1, -1) if left >> k & 1], dtype=np.int64)
-        ends = begin + np.cumsum(sizes)
-        return self.stretch(ends - sizes, ends)
+        behind = begin + np.where(left > 0, 1 << np.log2(np.maximum(left, 1)).astype(np.int64), 0)
+        return mixed(self.stretch(begin, behind).view(np.uint64) * np.uint64(BASE) + node.view(np.uint64) + np.uint64(self.backwards)).view(np.int64), behind
+
+    def next_edge(self, node: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``edge``, for one node and position of each word."""
+        keys, behind = np.zeros(len(node), np.int64), np.zeros(len(node), np.int64)
+        for at in np.unique(begin):
+            rows = np.flatnonzero(begin == at)
+            own, after = self.edge(node[:, None], np.array([at]))
+            keys[rows], behind[rows] = own[rows, 0], after[0]
+        return keys, behind
 
 
 def _over_words(words: DataFrame, make, schema: str) -> DataFrame:
@@ -116,26 +126,40 @@ def _over_words(words: DataFrame, make, schema: str) -> DataFrame:
     return words.select("word").mapInPandas(run, schema)
 
 
-def edges(words: DataFrame, stride: int) -> DataFrame:
-    """The trie's edges that read ``stride`` letters: from ``node`` by the letters' hash ``label`` to ``child``."""
-    def make(s: Spelled) -> Iterator[dict]:
-        at = np.arange((s.length - 1) // 2, s.length - stride + 1)
-        if len(at):
-            yield {"node": s.node(at).ravel(), "label": s.stretch(at, at + stride).ravel(), "child": s.node(at + stride).ravel()}
-    return _over_words(words, make, "backwards boolean, node long, label long, child long").distinct()
-
-
-def paths(words: DataFrame) -> DataFrame:
-    """States on a word's own path, from its middle on.
+def edges(words: DataFrame, most_left: int, turns: bool) -> DataFrame:
+    """The trie's edges (``key`` to ``child``) for words with up to ``most_left`` letters to read.
 
-    ``rest`` is what a word has left to read at a state, ``after`` what it has left beyond its next letter.
+    With ``turns``, also edges that take any ``letter`` before those of their key.
     """
     def make(s: Spelled) -> Iterator[dict]:
-        for at in range((s.length - 1) // 2, s.length + 1):
-            here, ahead = np.array([at]), min(at + 1, s.length)
-            yield {"word": s.words, "node": s.node(here)[:, 0], "letter": s.stretch(here, np.array([ahead]))[:, 0],
-                   "rest": [*s.rest(at)], "after": [*s.rest(ahead)], "remaining": s.length - at}
-    return _over_words(words, make, "word string, backwards boolean, node long, letter long, rest array<long>, after array<long>, remaining int")
+        at = np.arange(max((s.length - 1) // 2, s.length - most_left), s.length + 1)
+        for skipped in (0, 1)[:1 + turns]:
+            at = at[at + skipped <= s.length]
+            keys, behind = s.edge(s.node(at), at + skipped)
+            letters = s.codes[:, at].ravel() if skipped else None
+            yield {"key": keys.ravel(), "letter": pd.array(letters, "Int32") if skipped else pd.array([None] * keys.size, "Int32"),
+                   "child": s.node(behind).ravel()}
+    return _over_words(words, make, "key long, letter int, child long").repartition("key").distinct()
+
+
+def edited(words: DataFrame) -> DataFrame:
+    """States after one edit on a word's own path: ``letter`` is dropped or replaced, and the edge ``key`` leads to position ``at``."""
+    def make(s: Spelled) -> Iterator[dict]:
+        at = np.arange((s.length - 1) // 2, s.length)
+        keys, behind = s.edge(s.node(at), at + 1)
+        yield {"word": np.repeat(np.array(s.words, dtype=object), len(at)), "at": np.tile(behind, len(s.words)),
+               "letter": s.codes[:, at].ravel(), "key": keys.ravel()}
+    return _over_words(words, make, "word string, backwards boolean, at int, letter int, key long")
+
+
+def _next_edges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The edge that each state takes next."""
+    for frame in frames:
+        for (_, backwards), group in frame.groupby([frame["word"].str.len(), "backwards"]):
+            for k in range(0, len(group), 1000):
+                part = group.iloc[k:k + 1000]
+                keys, behind = Spelled(part["word"].tolist(), bool(backwards)).next_edge(part["node"].to_numpy(), part["at"].to_numpy())
+                yield part.assign(key=keys, at=behind)[["word", "backwards", "at", "key"]]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -144,28 +168,24 @@ def near_words(words: DataFrame) -> DataFrame:
     if not count:
         return words.select("word", F.col("word").alias("near")).limit(0)
     words = words.select("word").repartition(1 + count // WORDS_PER_TASK)
-    own, letters = written(paths(words), "paths"), written(edges(words, 1), "edges")
-    turned = own.join(letters.withColumnRenamed("label", "other"), ["backwards", "node"])
-    less = (F.col("remaining") - 1).alias("remaining")
-    dropped = own.where("remaining > 0").select("word", "backwards", "node", F.col("after").alias("rest"), less)
-    replaced = turned.where("remaining > 0 AND other <> letter").select(
-        "word", "backwards", F.col("child").alias("node"), F.col("after").alias("rest"), less)
-    inserted = turned.select("word", "backwards", F.col("child").alias("node"), "rest", "remaining")
-    frontier = dropped.unionByName(replaced).unionByName(inserted)
-    for k in range((longest // 2 + 1).bit_length() - 1, -1, -1):
-        stride = 1 << k
-        moving = F.col("remaining") >= stride
-        level = letters if k == 0 else edges(words, stride)
-        moved = frontier.where(moving).withColumn("label", F.col("rest")[0]).join(level, ["backwards", "node", "label"]).select(
-            "word", "backwards", F.col("child").alias("node"),
-            F.slice("rest", F.lit(2), F.size("rest")).alias("rest"), (F.col("remaining") - stride).alias("remaining"))
-        frontier = written(frontier.where(~moving).unionByName(moved), "frontier")
+    left = longest // 2 + 1
+    first = edges(words, left, turns=True).withColumnRenamed("letter", "taken")
+    frontier = written(edited(words).join(first, "key").where("taken IS NULL OR taken <> letter")
+                       .select("word", "backwards", "at", F.col("child").alias("node")), "frontier")
+    done = frontier.where(F.col("at") == F.length("word"))
+    while left > 1:
+        left //= 2  # a level reads at least half of what is left
+        moving = frontier.where(F.col("at") < F.length("word")).mapInPandas(_next_edges, "word string, backwards boolean, at int, key long")
+        frontier = written(moving.join(edges(words, left, turns=False), "key").select("word", "backwards", "at", F.col("child").alias("node")), "frontier")
+        done = done.unionByName(frontier.where(F.col("at") == F.length("word")))
 
     def end(s: Spelled) -> Iterator[dict]:
         yield {"near": s.words, "node": s.node(np.array([s.length]))[:, 0]}
 
-    return frontier.select("word", "backwards", "node").join(_over_words(words, end, "near string, backwards boolean, node long"), ["backwards", "node"]) \
+    found = done.join(_over_words(words, end, "near string, backwards boolean, node long"), ["backwards", "node"]) \
         .where("word <> near").select("word", "near").distinct().where(F.levenshtein("word", "near", 1) == 1)
+    found = written(found, "near")
+    return found.unionByName(found.where(F.length("word") > F.length("near")).select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
 def group_variants(docs: DataFrame, text: str = "text", length: int = 5, least: int = 3, ratio: int = 2) -> DataFrame:
