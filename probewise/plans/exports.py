@@ -26,19 +26,24 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_files")
 
 
+def decoded(files: DataFrame) -> DataFrame:
+    """The parsed files, written once in the checkpoint folder: whatever a job derives from them, each file is decoded once."""
+    spark = files.sparkSession
+    path = scratch_path(spark, "parsed_exports")
+    ex.parsed_files(files).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_exports(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Typed rows of the per-sample export files, target level taken from each file's header.
 
-    Lines that could not be parsed, and files without a target column, are
-    written to ``report_path`` (a fresh folder under the checkpoint folder by
-    default) with their reason.
+    Lines that could not be parsed, files without a target column and damaged
+    gzip files are written to ``report_path`` (a fresh folder under the
+    checkpoint folder by default) with their reason.
     """
-    files = _files(spark, data_dir)
-    report = report_path or scratch_path(spark, "export_report")
-    no_level = ex.infer_target_level(files).where(F.col("level").isNull()) \
-        .select("path", F.lit(None).cast("long").alias("line_number"), F.lit("no_target_column").alias("reason"))
-    jobs.write_parquet(ex.bad_lines(files).unionByName(no_level), report)
-    return ex.read_exports(files)
+    parsed = decoded(_files(spark, data_dir))
+    jobs.write_parquet(ex.faults(parsed), report_path or scratch_path(spark, "export_report"))
+    return ex.good_rows(parsed)
 
 
 def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +58,15 @@ def infer_target_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- conversion ------------------------------------------------------------
 
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """Rows of files accepted as a whole: a target column, no bad line, not damaged."""
+    rejected = ex.decisions(parsed).where("reason IS NOT NULL").select(F.col("path").alias("file"))
+    return ex.good_rows(parsed).join(rejected, "file", "left_anti")
+
+
 def converted_rows(files: DataFrame) -> DataFrame:
-    """Rows of files accepted as a whole (a target column and no bad line)."""
-    ok = ex.accepted_files(files).where(F.col("reason").isNull()).select("path")
-    return ex.read_exports(files.join(ok, "path", "left_semi"))
+    """``accepted_rows`` of export files."""
+    return accepted_rows(decoded(files))
 
 
 def output_name(path):
@@ -71,19 +81,18 @@ def convert_exports_from(spark: SparkSession, files: DataFrame, output_dir: str,
     files are written to ``rejects_path`` with their reason, unless an earlier
     run has completed that table.  Returns the rows of every accepted file.
     """
-    decisions = ex.accepted_files(files)
+    parsed = decoded(files)
+    decided = ex.decisions(parsed)
     if not path_exists(spark, rejects_path.rstrip("/") + "/_SUCCESS"):
-        decisions.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("append").parquet(rejects_path)
-    rows = converted_rows(files)
+        decided.where("reason IS NOT NULL").select("path", "reason").write.mode("append").parquet(rejects_path)
     done = outputs.finished_outputs(spark, output_dir).select(basename().alias("_output"))
-    named = rows.withColumn("_output", output_name(F.col("file"))).join(done, "_output", "left_anti")
-    outputs.write_per_key(named, "_output", output_dir)
-    empty = decisions.where(F.col("reason").isNull()).select(F.col("path").alias("file")) \
-        .join(rows.select("file").distinct(), "file", "left_anti").select(output_name(F.col("file")).alias("name"))
-    for r in empty.toLocalIterator():
-        target = output_dir.rstrip("/") + "/" + r["name"]
-        if not path_exists(spark, target):
-            rows.limit(0).write.parquet(target)
+    todo = decided.where("reason IS NULL").select(F.col("path").alias("file"), output_name(F.col("path")).alias("_output")) \
+        .join(done, "_output", "left_anti")
+    rows = accepted_rows(parsed)
+    # Each file's own row makes its output exist, whether or not data rows follow.
+    heads = todo.select("file", "_output", F.lit(False).alias("_data"))
+    outputs.write_outputs(rows.join(todo, "file").withColumn("_data", F.lit(True)).unionByName(heads, allowMissingColumns=True),
+                          "_output", output_dir, "_data")
     return rows
 
 
@@ -107,7 +116,7 @@ def normalize_exports_from(rows: DataFrame) -> DataFrame:
 
 def normalize_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantile normalization of the exported samples, separately per target level."""
-    return normalize_exports_from(ex.read_exports(_files(spark, data_dir)))
+    return normalize_exports_from(ex.good_rows(decoded(_files(spark, data_dir))))
 
 
 def summarize_exports_from(rows: DataFrame) -> DataFrame:
@@ -123,7 +132,7 @@ def summarize_exports_from(rows: DataFrame) -> DataFrame:
 
 def summarize_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalization and median polish of the exported samples, separately per target level."""
-    return summarize_exports_from(ex.read_exports(_files(spark, data_dir)))
+    return summarize_exports_from(ex.good_rows(decoded(_files(spark, data_dir))))
 
 
 # --- merging into the corrected store ----------------------------------------
@@ -136,12 +145,15 @@ def store_rows(store: DataFrame) -> DataFrame:
     return quality.dedupe(store).where(F.col(TRANSCRIPT_CLUSTER).isNotNull()).select(*STORE_COLUMNS)
 
 
+def cluster_rows(export_rows: DataFrame) -> DataFrame:
+    """Export rows at cluster level, with the store's columns."""
+    return export_rows.where(F.col("target_level") == TRANSCRIPT_CLUSTER).select(
+        SAMPLE, PROBE, F.col("target").alias(TRANSCRIPT_CLUSTER), INTENSITY)
+
+
 def new_export_rows(store: DataFrame, export_rows: DataFrame) -> DataFrame:
     """Cluster-level export rows of samples not yet in the store (first delivery wins)."""
-    rows = export_rows.where(F.col("target_level") == TRANSCRIPT_CLUSTER).select(
-        SAMPLE, PROBE, F.col("target").alias(TRANSCRIPT_CLUSTER), INTENSITY)
-    known = store.select(SAMPLE).distinct()
-    return rows.join(known, SAMPLE, "left_anti")
+    return cluster_rows(export_rows).join(store.select(SAMPLE).distinct(), SAMPLE, "left_anti")
 
 
 def merge_from(store: DataFrame, export_rows: DataFrame) -> DataFrame:
@@ -173,7 +185,7 @@ def merge_exports_into_store(spark: SparkSession, data_dir: str, store_path: str
 def summarize_merged_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renormalize and resummarize all samples after merging the new deliveries."""
     merged = merge_from(read_corrected(spark, table_path(data_dir, "corrected_probes")),
-                        ex.read_exports(_files(spark, data_dir)))
+                        ex.good_rows(decoded(_files(spark, data_dir))))
     n = norm.quantile_normalize(merged, TRANSCRIPT_CLUSTER)
     return polish.summarize(n, TRANSCRIPT_CLUSTER, NORMALIZED)
 

@@ -292,11 +292,9 @@ def ingest(spark: SparkSession, files: DataFrame, listing: DataFrame, probe_map:
     """Correct newly arrived scans at ``target`` level and add one Parquet output per sample to ``output_dir``.
 
     Scans already listed as done, or with an output in the folder, are skipped;
-    undecodable files are written to ``quarantine_dir`` with their reason.  New
-    outputs are first written, partitioned by output name, into a staging folder
-    of this run, then each partition folder is renamed to
-    '<stem>.background_corrected.parquet'.  An output that already exists is
-    never replaced.  Returns the corrected rows of this run.
+    undecodable files are written to ``quarantine_dir`` with their reason.  The
+    tasks write each output under its name '<stem>.background_corrected.parquet'.
+    An output that already exists is never replaced.  Returns the corrected rows of this run.
     """
     done = listing.select("path").unionByName(outputs.finished_outputs(spark, output_dir))
     todo = lookup_join(files, pending_scans(files, done).select("path"), "path", "left_semi")
@@ -304,7 +302,7 @@ def ingest(spark: SparkSession, files: DataFrame, listing: DataFrame, probe_map:
     checkpoint_dir(spark)
     corrected = corrected_from(ann.annotate(cel.read_cel(todo), probe_map, target)).checkpoint()
     named = corrected.withColumn("_output", F.concat(output_stem(), F.lit(OUTPUT_SUFFIX)))
-    outputs.write_per_key(named, "_output", output_dir)
+    outputs.write_outputs(named, "_output", output_dir)
     return corrected.select(SAMPLE, PROBE, target, INTENSITY)
 
 

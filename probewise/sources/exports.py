@@ -10,6 +10,10 @@ ignoring case.
 Gunzipping, splitting into lines and reading the header run in Arrow tasks
 (one pass per file, lines emitted in bounded batches); parsing the fields of
 every line is done by Spark expressions inside whole-stage code.
+
+``parsed_files`` gives one table from that pass.  Rows, faults, file checks and
+decisions (``good_rows``, ``faults``, ``file_check``, ``decisions``) all derive
+from it, so a job that needs several of them writes it once and decodes no file twice.
 """
 
 from __future__ import annotations
@@ -41,14 +45,16 @@ LINE_SCHEMA = T.StructType([
     T.StructField("pos", T.LongType()),
     T.StructField("line", T.StringType()),
     T.StructField("last_cut", T.BooleanType()),
+    T.StructField("damaged", T.BooleanType()),
 ])
 
 
-def _text(path: str, content: bytes | None) -> str:
-    data = content or b""
+def _text(path: str, content: bytes | None) -> tuple[str, bool]:
+    """A file's text, and whether a gzip file is damaged or cut short (then the text is what could be read)."""
+    data, whole = content or b"", True
     if path.endswith(".gz"):
-        data = inflate(data)[0] if data.startswith(GZIP_MAGIC) else b""
-    return data.decode("utf-8", "replace")
+        data, whole = inflate(data) if data.startswith(GZIP_MAGIC) else (b"", False)
+    return data.decode("utf-8", "replace"), not whole
 
 
 def header_facts(path: str, header: str | None) -> dict:
@@ -71,7 +77,7 @@ def _line_batches(batches):
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
-            text = _text(path, contents[i].as_py())
+            text, damaged = _text(path, contents[i].as_py())
             parts = text.split("\n")
             header = parts[0].removesuffix("\r") if text else None
             facts = header_facts(path, header)
@@ -82,6 +88,7 @@ def _line_batches(batches):
                 k = hi - lo
                 cols = {key: [val] * k for key, val in facts.items()}
                 cols["path"] = [path] * k
+                cols["damaged"] = [damaged] * k
                 cols["pos"] = list(range(lo, hi))
                 cols["line"] = [r.removesuffix("\r") for r in raw]
                 cols["last_cut"] = [j == n - 1 and r != "" for j, r in zip(range(lo, hi), raw)]
@@ -96,7 +103,7 @@ def export_lines(files: DataFrame) -> DataFrame:
     """One row per line of every export file, with the file's header facts.
 
     Columns: path, pos (0 = header), line (without line end), last_cut (the
-    file's last line has no line end), sep, n_fields, level and the positions
+    file's last line has no line end), damaged (a gzip file that is not whole), sep, n_fields, level and the positions
     of the sample, probe, target and intensity fields (1-based, 0 if absent).
     Gunzipping and splitting into lines happen in one Arrow task per batch of
     files, emitting lines in bounded batches, so a large file never becomes one
@@ -105,43 +112,75 @@ def export_lines(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_line_batches, LINE_SCHEMA)
 
 
-def parsed_lines(files: DataFrame) -> DataFrame:
-    """Data lines (non-empty, after the header) with their fields parsed and a ``good`` flag."""
-    lines = export_lines(files).where((F.col("pos") > 0) & (F.col("line") != ""))
-    fields = F.split(F.col("line"), F.when(F.col("sep") == ",", ",").otherwise("\t"), -1)
-    lines = lines.withColumn("fields", fields)
+def parsed_files(files: DataFrame) -> DataFrame:
+    """One row per file header (``pos`` 0) and per non-empty data line, with its fields and their ``fault`` (null if good).
+
+    Every file has its header row, also an empty one (then ``header`` is null).
+    """
+    lines = export_lines(files).where((F.col("pos") == 0) | (F.col("line") != ""))
+    lines = lines.withColumn("fields", F.split(F.col("line"), F.when(F.col("sep") == ",", ",").otherwise("\t"), -1))
 
     def field(i):
         return F.when(F.col(i) > 0, F.try_element_at("fields", F.col(i).cast("int")))
 
     probe = F.expr("try_cast(trim(try_element_at(fields, cast(nullif(i_probe, 0) AS INT))) AS BIGINT)")
     raw_value = F.trim(field("i_value"))
-    value = F.when((raw_value == "") | (raw_value == "NA"), F.lit(None).cast("double")) \
-        .otherwise(F.expr("try_cast(trim(try_element_at(fields, cast(nullif(i_value, 0) AS INT))) AS DOUBLE)"))
-    good = (F.size("fields") == F.col("n_fields")) & ~F.col("last_cut") & \
-        (F.col("i_probe") > 0) & probe.isNotNull()
+    null_value = raw_value.isNull() | (raw_value == "") | (raw_value == "NA")
+    value = F.when(~null_value, F.expr("try_cast(trim(try_element_at(fields, cast(nullif(i_value, 0) AS INT))) AS DOUBLE)"))
+    fault = F.when(F.col("last_cut"), "no_line_end").when(probe.isNull(), "bad_probe") \
+        .when(F.size("fields") != F.col("n_fields"), "field_count")
+    data = F.col("pos") > 0
     return lines.select(
-        "path", "level", "pos", "last_cut",
-        F.coalesce(good, F.lit(False)).alias("good"),
-        field("i_sample").alias(SAMPLE), probe.alias(PROBE), field("i_target").alias("target"),
-        value.alias(INTENSITY),
-        (raw_value.isNull() | (raw_value == "") | (raw_value == "NA")).alias("null_value"))
+        "path", "level", "damaged", "pos", F.when(~data, F.col("header")).alias("header"), F.when(data, fault).alias("fault"),
+        F.when(data, field("i_sample")).alias(SAMPLE), F.when(data, probe).alias(PROBE), F.when(data, field("i_target")).alias("target"),
+        F.when(data, value).alias(INTENSITY), F.when(data, null_value).alias("null_value"))
 
 
-def read_exports(files: DataFrame) -> DataFrame:
+def good_rows(parsed: DataFrame) -> DataFrame:
     """Typed rows of every good data line of files with a target level; duplicates kept."""
-    p = parsed_lines(files).where(F.col("good") & F.col("level").isNotNull())
-    return p.select(F.col("path").alias("file"), SAMPLE, PROBE, F.col("level").alias("target_level"),
-                    "target", INTENSITY)
+    return parsed.where("pos > 0 AND fault IS NULL AND level IS NOT NULL") \
+        .select(F.col("path").alias("file"), SAMPLE, PROBE, F.col("level").alias("target_level"), "target", INTENSITY)
+
+
+def faults(parsed: DataFrame) -> DataFrame:
+    """What could not be parsed: path, line number (1 = first data line; null for a whole file), reason.
+
+    A line with reason ``bad_intensity`` still gives a row, with a null value.
+    """
+    reason = F.when(F.col("pos") > 0, F.coalesce("fault", F.when(F.col(INTENSITY).isNull() & ~F.col("null_value"), "bad_intensity"))) \
+        .when(F.col("damaged"), "bad_gzip").when(F.col("level").isNull(), "no_target_column")
+    return parsed.select("path", F.when(F.col("pos") > 0, F.col("pos")).alias("line_number"), reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def file_check(parsed: DataFrame) -> DataFrame:
+    """Per file: compression, separator, target level, data and bad line counts, nulls, samples, damaged, valid."""
+    good = F.col("fault").isNull() & (F.col("pos") > 0)
+    plain = _strip_gz(F.col("path"))
+    return parsed.groupBy("path").agg(
+        F.max("level").alias("target_level"), F.count_if(F.col("pos") > 0).alias("data_lines"),
+        F.count("fault").alias("bad_lines"), F.count_if(good & F.col("null_value")).alias("null_values"),
+        F.countDistinct(F.when(good, F.col(SAMPLE))).alias("samples"), F.bool_or("damaged").alias("damaged")) \
+        .select("path", F.col("path").endswith(".gz").alias("compressed"),
+                F.when(plain.endswith(".csv"), "comma").otherwise("tab").alias("separator"), "target_level", "data_lines", "bad_lines",
+                "null_values", "samples", "damaged",
+                (F.col("target_level").isNotNull() & (F.col("bad_lines") == 0) & ~F.col("damaged")).alias("valid"))
+
+
+def decisions(parsed: DataFrame) -> DataFrame:
+    """Per file: its target level, and why it can't be converted as a whole (null if it can)."""
+    reason = F.when(F.bool_or("damaged"), "bad_gzip").when(F.max("level").isNull(), "no_target_column") \
+        .when(F.count("fault") > 0, "bad_lines")
+    return parsed.groupBy("path").agg(F.max("level").alias("target_level"), reason.alias("reason"))
+
+
+def read_exports(files: DataFrame) -> DataFrame:
+    """``good_rows`` of export files."""
+    return good_rows(parsed_files(files))
 
 
 def bad_lines(files: DataFrame) -> DataFrame:
-    """Lines that could not be parsed, in whole or (``bad_intensity``) in their value: path, line number (1 = first data line after the header), reason."""
-    unread = F.col(INTENSITY).isNull() & ~F.col("null_value")
-    p = parsed_lines(files).where(~F.col("good") | unread)
-    reason = F.when(F.col("last_cut"), "no_line_end").when(F.col(PROBE).isNull(), "bad_probe") \
-        .when(~F.col("good"), "field_count").otherwise("bad_intensity")
-    return p.select("path", F.col("pos").alias("line_number"), reason.alias("reason"))
+    """``faults`` of export files that concern a line."""
+    return faults(parsed_files(files)).where("line_number IS NOT NULL")
 
 
 def infer_target_level(files: DataFrame) -> DataFrame:
@@ -150,30 +189,10 @@ def infer_target_level(files: DataFrame) -> DataFrame:
 
 
 def export_file_check(files: DataFrame) -> DataFrame:
-    """Per file: compression, separator, target level, data and bad line counts, nulls, samples, valid."""
-    head = files.select("path", F.col("path").endswith(".gz").alias("compressed"),
-                        F.when(_strip_gz(F.col("path")).endswith(".csv"), "comma").otherwise("tab")
-                        .alias("separator"))
-    levels = infer_target_level(files)
-    p = parsed_lines(files)
-    stats = p.groupBy("path").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count(F.when(~F.col("good"), 1)).alias("bad_lines"),
-        F.count(F.when(F.col("good") & F.col("null_value"), 1)).alias("null_values"),
-        F.countDistinct(F.when(F.col("good"), F.col(SAMPLE))).alias("samples"))
-    out = head.join(levels, "path", "left").join(stats, "path", "left")
-    return out.select(
-        "path", "compressed", "separator", F.col("level").alias("target_level"),
-        F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
-        F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines"),
-        F.coalesce("null_values", F.lit(0)).cast("long").alias("null_values"),
-        F.coalesce("samples", F.lit(0)).cast("long").alias("samples"),
-        (F.col("level").isNotNull() & (F.coalesce("bad_lines", F.lit(0)) == 0)).alias("valid"))
+    """``file_check`` of export files, without ``damaged``."""
+    return file_check(parsed_files(files)).drop("damaged")
 
 
 def accepted_files(files: DataFrame) -> DataFrame:
-    """Files convertible as a whole, and rejected files with a reason."""
-    check = export_file_check(files)
-    reason = F.when(F.col("target_level").isNull(), "no_target_column") \
-        .when(F.col("bad_lines") > 0, "bad_lines")
-    return check.select("path", "target_level", reason.alias("reason"))
+    """``decisions`` on export files."""
+    return decisions(parsed_files(files))

@@ -1,7 +1,7 @@
-"""Structured Streaming jobs over a landing folder where files arrive.
+"""Structured Streaming jobs over files as they arrive, in a landing folder or as rows of a file table.
 
-Each job reads the folder with the ``binaryFile`` streaming source, oldest
-modification time first, and handles every micro-batch with the batch code of
+Each job reads a folder with the ``binaryFile`` streaming source, oldest
+modification time first, or any stream of file rows, and handles every micro-batch with the batch code of
 the library inside ``foreachBatch``.  Progress lives in the query's checkpoint
 location, so a restarted job resumes after the last committed batch.  Every
 batch writes to a folder named by its batch id with overwrite, so a batch that
@@ -49,6 +49,17 @@ def file_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 100
         "path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream of (path, modification_time, length, content) from a Parquet file table that grows."""
+    schema = spark.read.parquet(path).schema
+    # The table may be a single file, which a stream takes only by a pattern.
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]").select("path", "modification_time", "length", "content")
+
+
+def _stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int) -> DataFrame:
+    return source if isinstance(source, DataFrame) else file_stream(spark, source, files_per_batch)
+
+
 def _batches(spark: SparkSession, root: str, before: int) -> DataFrame | None:
     """Rows of ``root``'s batch folders with an id below ``before`` (None if there are none)."""
     if not path_exists(spark, root):
@@ -63,7 +74,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return writer.start()
 
 
-def annotate_arrivals(spark: SparkSession, source_dir: str, tc_map: DataFrame, sink_dir: str,
+def annotate_arrivals(spark: SparkSession, source: str | DataFrame, tc_map: DataFrame, sink_dir: str,
                       checkpoint: str, files_per_batch: int = 100, available_now: bool = True):
     """Decode scans as they arrive and emit their PM intensities with transcript clusters.
 
@@ -92,10 +103,10 @@ def annotate_arrivals(spark: SparkSession, source_dir: str, tc_map: DataFrame, s
         info.unpersist()
         chosen.unpersist()
 
-    return _run(file_stream(spark, source_dir, files_per_batch), handle, checkpoint, available_now)
+    return _run(_stream(spark, source, files_per_batch), handle, checkpoint, available_now)
 
 
-def convert_arrivals(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
+def convert_arrivals(spark: SparkSession, source: str | DataFrame, output_dir: str, checkpoint: str,
                      files_per_batch: int = 100, available_now: bool = True):
     """Convert export files as they arrive: one Parquet output per accepted file, rejects reported.
 
@@ -107,10 +118,10 @@ def convert_arrivals(spark: SparkSession, source_dir: str, output_dir: str, chec
     def handle(batch: DataFrame, batch_id: int) -> None:
         export_jobs.convert_exports_from(spark, batch, output_dir, f"{rejects_root}/batch={batch_id}")
 
-    return _run(file_stream(spark, source_dir, files_per_batch), handle, checkpoint, available_now)
+    return _run(_stream(spark, source, files_per_batch), handle, checkpoint, available_now)
 
 
-def merge_arrivals(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
+def merge_arrivals(spark: SparkSession, source: str | DataFrame, store_dir: str, checkpoint: str,
                    files_per_batch: int = 100, available_now: bool = True):
     """Merge arriving cluster-level exports into the store; the first delivery of a sample wins.
 
@@ -118,32 +129,38 @@ def merge_arrivals(spark: SparkSession, source_dir: str, store_dir: str, checkpo
     ``delivery``: delivery 0 is the store as it stood, delivery b + 1 holds
     batch b's new samples.  Within a batch, a sample delivered by several
     files is taken from the earliest-arriving one (ties: smaller path); files
-    without a transcript_cluster column are rejected.
+    without a transcript_cluster column are rejected.  The names of stored samples
+    are kept in a small table beside the store, so a batch never reads the store.
     """
     rejects_root = store_dir.rstrip("/") + "_rejected"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        levels = ex.infer_target_level(batch)
-        levels.where(F.col("level").isNull() | (F.col("level") != "transcript_cluster")) \
+        parsed = export_jobs.decoded(batch)
+        ex.decisions(parsed).where(F.col("target_level").isNull() | (F.col("target_level") != "transcript_cluster")) \
             .select("path", F.lit("no_transcript_cluster_column").alias("reason")) \
             .write.mode("overwrite").parquet(f"{rejects_root}/batch={batch_id}")
-        rows = ex.read_exports(batch).where(F.col("target_level") == "transcript_cluster")
+        rows = ex.good_rows(parsed).where(F.col("target_level") == "transcript_cluster")
         arrival = batch.select(F.col("path").alias("file"), "modification_time")
-        rows = rows.join(arrival, "file")
-        first = rows.groupBy("sample").agg(F.min(F.struct("modification_time", "file")).alias("_first")) \
-            .select("sample", F.col("_first.file").alias("file"))
-        rows = rows.join(first, ["sample", "file"], "left_semi")
-        store = spark.read.parquet(store_dir).where(F.col("delivery") <= batch_id)
-        new = export_jobs.new_export_rows(store, rows).withColumn("source", F.lit("export"))
+        known = spark.read.parquet(_names(store_dir)).where(F.col("delivery") <= batch_id).select("sample")
+        first = rows.select("sample", "file").distinct().join(arrival, "file") \
+            .groupBy("sample").agg(F.min(F.struct("modification_time", "file")).alias("_first")) \
+            .select("sample", F.col("_first.file").alias("file")).join(known, "sample", "left_anti")
+        new = export_jobs.cluster_rows(rows.join(first, ["sample", "file"], "left_semi")).withColumn("source", F.lit("export"))
         new.write.mode("overwrite").parquet(f"{store_dir.rstrip('/')}/delivery={batch_id + 1}")
+        first.select("sample").write.mode("overwrite").parquet(f"{_names(store_dir)}/delivery={batch_id + 1}")
+
+    return _run(_stream(spark, source, files_per_batch), handle, checkpoint, available_now)
+
 
-    return _run(file_stream(spark, source_dir, files_per_batch), handle, checkpoint, available_now)
+def _names(store_dir: str) -> str:
+    return store_dir.rstrip("/") + "_samples"
 
 
 def start_store(spark: SparkSession, corrected: DataFrame, store_dir: str) -> None:
     """Write the store as it stands (cluster-level rows, repeats once) as delivery 0."""
     rows = export_jobs.store_rows(conform_corrected(corrected)).withColumn("source", F.lit("store"))
     rows.write.mode("errorifexists").parquet(store_dir.rstrip("/") + "/delivery=0")
+    spark.read.parquet(store_dir).select("sample").distinct().write.parquet(_names(store_dir) + "/delivery=0")
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -274,3 +274,28 @@ def test_names_with_outer_spaces_survive_text_files(spark, scratch):
     df = spark.createDataFrame(rows, "sample string, probe long, transcript_cluster string, intensity_value double")
     back = exports.write_sample_tsv_from(df, os.path.join(scratch, "tsv")).collect()
     assert sorted((r.file_sample, r.sample, r.probe, r.transcript_cluster) for r in back) == [("a", "a", 2, "u"), ("a ", "a ", 1, " u")]
+
+
+def test_cut_gzip_exports_are_reported_and_not_converted(spark, scratch):
+    # Two gzip members, each a whole line; the made-up upload ends between them or within the second.
+    head = gzip.compress(b"sample\tprobe\tprobeset\tintensity_value\ns\t1\tp\t5.0\n")
+    more = gzip.compress(b"s\t2\tp\t6.0\n")
+    files = _files(spark, [("/a/whole.tsv.gz", head + more), ("/a/cut.tsv.gz", head + more[:10]), ("/a/plain.tsv.gz", b"sample\tprobe\n")])
+    got = {(r.path, r.line_number): r.reason for r in ex.faults(ex.parsed_files(files)).collect()}
+    assert got == {("/a/cut.tsv.gz", None): "bad_gzip", ("/a/plain.tsv.gz", None): "bad_gzip"}
+    assert {r.path: r.valid for r in ex.export_file_check(files).collect()} == {
+        "/a/whole.tsv.gz": True, "/a/cut.tsv.gz": False, "/a/plain.tsv.gz": False}
+    rows = exports.convert_exports_from(spark, files, scratch + "/out", scratch + "/rejected")
+    assert {r.file for r in rows.collect()} == {"/a/whole.tsv.gz"} and len(os.listdir(scratch + "/out")) == 1
+
+
+def test_outputs_are_written_whole_by_tasks_and_never_replaced(spark, scratch):
+    from probewise.plans import outputs
+    out = os.path.join(scratch, "out")
+    rows = spark.range(5000).selectExpr("id", "concat('k', id % 7, '.parquet') AS name", "id % 7 <> 3 AS data")
+    assert outputs.write_outputs(rows, "name", out, "data") == 7
+    assert sorted(os.listdir(out)) == [f"k{i}.parquet" for i in range(7)]
+    assert [spark.read.parquet(f"{out}/k{i}.parquet").count() for i in (0, 3)] == [715, 0]
+    assert outputs.write_outputs(rows.where("id < 100"), "name", out) == 0
+    assert spark.read.parquet(f"{out}/k0.parquet").columns == ["id"] and spark.read.parquet(out).count() == rows.where("data").count()
+    assert outputs.finished_outputs(spark, out).count() == 7
