@@ -20,8 +20,8 @@ from ..operators import polish
 from ..plans.joins import lookup_join, running_max
 from ..schema import INTENSITY, NORMALIZED, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER
 from ..session import checkpoint_dir, path_exists, scratch_path
-from ..sources import cel, console
-from ..sources.tables import read_design, read_table
+from ..sources import cel, cells, console
+from ..sources.tables import read_design, read_table, table_path
 from . import jobs, outputs
 
 OUTPUT_SUFFIX = ".background_corrected.parquet"
@@ -50,6 +50,19 @@ def read_cel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cel.read_cel(_files(spark, data_dir))
 
 
+def scan_cells(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Every cell of every decodable scan of all formats, through the ``array_scans`` source.
+
+    Undecodable files are written to ``report_path`` (a fresh folder under the
+    checkpoint folder by default) with their reason.
+    """
+    cells.register(spark)
+    tables = ";".join(table_path(data_dir, t) for t in ("cel_files", "console_scans"))
+    scans = spark.read.format("array_scans")
+    jobs.write_parquet(scans.option("report", "true").load(tables), report_path or scratch_path(spark, "undecodable"))
+    return spark.read.format("array_scans").load(tables)
+
+
 def read_console_scans(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Decoded intensities of every Command Console scan, of any array type, one file per sample name (the latest).
 
