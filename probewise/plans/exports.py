@@ -151,6 +151,14 @@ def cluster_rows(export_rows: DataFrame) -> DataFrame:
         SAMPLE, PROBE, F.col("target").alias(TRANSCRIPT_CLUSTER), INTENSITY)
 
 
+def first_deliveries(export_rows: DataFrame, files: DataFrame, known: DataFrame) -> DataFrame:
+    """Samples not in ``known``, each with the ``file`` that brought it first (ties: smaller path)."""
+    arrival = files.select(F.col("path").alias("file"), "modification_time")
+    return export_rows.select(SAMPLE, "file").distinct().join(arrival, "file") \
+        .groupBy(SAMPLE).agg(F.min(F.struct("modification_time", "file")).alias("_first")) \
+        .select(SAMPLE, F.col("_first.file").alias("file")).join(known.select(SAMPLE).distinct(), SAMPLE, "left_anti")
+
+
 def new_export_rows(store: DataFrame, export_rows: DataFrame) -> DataFrame:
     """Cluster-level export rows of samples not yet in the store (first delivery wins)."""
     return cluster_rows(export_rows).join(store.select(SAMPLE).distinct(), SAMPLE, "left_anti")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import annotation as ann
+from ..operators import array_surface
 from ..operators import background as bg
 from ..operators import normalize as norm
 from ..operators import polish
@@ -273,6 +274,27 @@ def rma(raw: DataFrame, probe_map: DataFrame, target: str = TRANSCRIPT_CLUSTER)
             .transform(lambda df: expression_from(df, target)))
 
 
+# --- the surface of the arrays ----------------------------------------------
+
+def array_blemishes(spark: SparkSession, data_dir: str, mask_path: str | None = None) -> DataFrame:
+    """Scratches and bubbles on the arrays of a study.
+
+    The damaged cells are written to ``mask_path`` (a fresh folder under the
+    checkpoint folder by default), so that they can be left out of later steps.
+    """
+    files = read_table(spark, data_dir, "study_scans")
+    mask = mask_path or scratch_path(spark, "damaged_cells")
+    sizes = cel.chosen_scans(cel.scan_info(files))
+    jobs.write_parquet(array_surface.damaged_cells(cel.read_cel(files), sizes), mask)
+    return array_surface.blemishes(spark.read.parquet(mask))
+
+
+def detection_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which probe sets each scan detects above the array's own background."""
+    design = read_design(spark, data_dir)
+    return array_surface.detection_calls(read_cel(spark, data_dir), design[0].select(F.col("fid").alias(PROBE)), ann.probe_maps(*design)[0])
+
+
 # --- ingestion with resume -------------------------------------------------
 
 def output_stem(sample_col: str = SAMPLE):

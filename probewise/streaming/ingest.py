@@ -140,11 +140,8 @@ def merge_arrivals(spark: SparkSession, source: str | DataFrame, store_dir: str,
             .select("path", F.lit("no_transcript_cluster_column").alias("reason")) \
             .write.mode("overwrite").parquet(f"{rejects_root}/batch={batch_id}")
         rows = ex.good_rows(parsed).where(F.col("target_level") == "transcript_cluster")
-        arrival = batch.select(F.col("path").alias("file"), "modification_time")
-        known = spark.read.parquet(_names(store_dir)).where(F.col("delivery") <= batch_id).select("sample")
-        first = rows.select("sample", "file").distinct().join(arrival, "file") \
-            .groupBy("sample").agg(F.min(F.struct("modification_time", "file")).alias("_first")) \
-            .select("sample", F.col("_first.file").alias("file")).join(known, "sample", "left_anti")
+        known = spark.read.parquet(_names(store_dir)).where(F.col("delivery") <= batch_id)
+        first = export_jobs.first_deliveries(rows, batch, known)
         new = export_jobs.cluster_rows(rows.join(first, ["sample", "file"], "left_semi")).withColumn("source", F.lit("export"))
         new.write.mode("overwrite").parquet(f"{store_dir.rstrip('/')}/delivery={batch_id + 1}")
         first.select("sample").write.mode("overwrite").parquet(f"{_names(store_dir)}/delivery={batch_id + 1}")
