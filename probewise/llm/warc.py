@@ -34,6 +34,7 @@ REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 1 << 30
 # Records closer than GAP bytes are fetched together, up to RANGE bytes a read.
 GAP, RANGE = 64 << 10, 4 << 20
+TASK_BYTES = 16 << 20
 INDEX = "file string, offset long, length long, id long, url string, digest string"
 RECORD = "id long, url string, payload_bytes long, digest string, record_type string, refers_to long, payload binary"
 SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -138,7 +139,9 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
         if run:
             yield fetched(run)
 
-    return index.select("file", "offset", "length").repartitionByRange("file", "offset") \
+    # The index is small beside the archives, so the number of tasks follows the bytes to read.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset") \
         .sortWithinPartitions("file", "offset").mapInPandas(read, RECORD)
 
 
