@@ -6,12 +6,14 @@ earlier: in a document with a smaller key, or further up in the same one.
 1. Anchors: each document is indexed by its non-overlapping blocks of ``size``
    / 2 words and probed with every rolling window of that length.  Any repeated
    window holds a whole block of its other place, so what no probe hits is new.
-2. Extension: the full windows around the hits are compared exactly, and their
-   union is the maximal repeats.
+2. Extension: the full windows around the hits are compared by 64-bit hashes within
+   ranges of a second hash, and their union is the maximal repeats.
 
 Windows travel as compressed arrays, one row per batch of documents and hash
-range, and the answers as one row per hash range and lot of documents.  Equal windows of a batch are merged before they are sent, so a passage
-that a third of all documents share arrives once per batch.
+range, and the answers as one row per hash range and lot of documents.  A row
+names only the documents of its own windows, so what is sent grows with the
+windows, however many ranges there are.  Equal windows of a batch are merged
+before they are sent, so a passage that a third of all documents share arrives once per batch.
 
 Defined results for odd input: a null or empty text has no words; texts shorter
 than a window lose nothing, nor do rows without a key; rows that share a key count as one document; an
@@ -34,7 +36,7 @@ from probewise.llm.shingles import mixed, window_hashes, word_hashes
 
 BATCH_WORDS = 1_000_000
 CHARS_PER_RANGE = 12_000_000
-PACKET = "range int, n_docs int, n int, ids binary, ends binary, places binary, keys binary"
+PACKET = "range int, n_docs int, n int, ids binary, counts binary, starts binary, keys binary"
 FOUND = "lot int, n int, ids binary, starts binary"
 
 
@@ -65,12 +67,15 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[
 
 
 def _packets(ids: np.ndarray, ends: np.ndarray, places: np.ndarray, ranges: np.ndarray, keys) -> Iterator[tuple]:
-    """One row for each range, with the places (ascending) and keys that belong to it."""
+    """One row for each range, with the windows (by document and start) and keys that belong to it."""
+    doc = np.searchsorted(ends, places, side="right")
+    starts = (places - np.concatenate([[0], ends[:-1]]).astype(np.int64)[doc]).astype(np.uint32)
     order = np.argsort(ranges, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(ranges[order])) + 1):
         if len(part):
-            steps = np.diff(places[part], prepend=0).astype(np.uint32)
-            yield (int(ranges[part[0]]), len(ids), len(part), _packed(ids), _packed(ends), _packed(steps),
+            docs, counts = np.unique(doc[part], return_counts=True)
+            steps = np.diff(starts[part], prepend=np.uint32(0))  # modulo 2^32, as is their sum
+            yield (int(ranges[part[0]]), len(docs), len(part), _packed(ids[docs]), _packed(counts.astype(np.uint32)), _packed(steps),
                    b"" if keys is None else keys[part].tobytes())
 
 
@@ -169,16 +174,14 @@ def _judged(kind, repeats, lots: int):
     def judge(frame: pd.DataFrame) -> pd.DataFrame:
         rows, ids, starts, keys = [], [], [], []
         for p in frame.itertuples(index=False):
-            docs, ends = _unpacked(p.ids, p.n_docs, np.int64), _unpacked(p.ends, p.n_docs, np.uint32)
-            places = np.cumsum(_unpacked(p.places, p.n, np.uint32), dtype=np.int64)
-            doc = np.searchsorted(ends, places, side="right")
-            start = places - np.concatenate([[0], ends[:-1]]).astype(np.int64)[doc]
+            docs = np.repeat(_unpacked(p.ids, p.n_docs, np.int64), _unpacked(p.counts, p.n_docs, np.uint32))
+            start = np.cumsum(_unpacked(p.starts, p.n, np.uint32), dtype=np.uint32)
             if len(p.keys):
-                ids.append(docs[doc])
-                starts.append(start.astype(np.uint32))
+                ids.append(docs)
+                starts.append(start)
                 keys.append(np.frombuffer(p.keys, dtype=kind))
             else:
-                rows += _found(docs[doc], start, lots)
+                rows += _found(docs, start, lots)
         if keys:
             ids, starts = np.concatenate(ids), np.concatenate(starts)
             chosen = repeats(np.concatenate(keys), ids, starts)

@@ -222,3 +222,21 @@ def test_repeated_rows_are_copies_in_any_partitioning(spark):
         docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
         assert {(r.doc_id, r.n_links) for r in near_duplicates.join_similar(docs, "doc_id", "text").collect()} == {(1, 1), (2, 0), (3, 0)}
         assert sorted(r.doc_id for r in near_duplicates.keep_first(docs).collect()) == [1, 2, 3, 3]
+
+
+def test_bytes_sent_for_repeats_do_not_grow_with_the_number_of_ranges():
+    import pandas as pd
+    frame = pd.DataFrame({"id": range(2000), "text": [prose(300, i) for i in range(2000)]})
+    sent = {n: sum(len(x) for p in repeats._anchor_packets(20, n)(iter([frame])) for c in ("ids", "counts", "starts", "keys") for x in p[c])
+            for n in (1, 8_000, 80_000)}
+    windows = 2000 * 291
+    assert sent[80_000] < 40 * windows and sent[80_000] < 1.5 * 8 * sent[1]
+
+
+def test_archives_are_read_by_as_many_tasks_as_their_bytes_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 5_000)
+    folder = f"file://{tmp_path}/archives"
+    rows = [(i, "http://a", prose(300, i)) for i in range(60)]
+    index = warc.write_archives(spark.createDataFrame(rows, "id long, url string, html string"), folder)
+    read = warc.read_records(index, folder)
+    assert read.rdd.getNumPartitions() > 8 and read.count() == 60
