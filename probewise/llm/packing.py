@@ -18,11 +18,9 @@ Texts and runs of white space may have any length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,36 +29,71 @@ from pyspark.sql import DataFrame, SparkSession
 
 GROUP_TOKENS = 1_500_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-CUT = re.compile(r"(?<=[!-~])(?=[ \n])|(?<=[A-Za-z])(?=[.,;:!?])")
-KNOWN_STRETCHES, KNOWN_LENGTH = 400_000, 40
+PUNCTUATION = {*".,;:!?"}
+KNOWN_WORDS, KNOWN_LENGTH = 800_000, 40
+
+
+def _ends_sure(piece: str) -> bool:
+    """Whether the last character is surely no white space for any tokenizer."""
+    return piece[-1:].isalnum() or "!" <= piece[-1:] <= "~"
 
 
 class Encoder:
-    """Encodes with a tokenizer file, and remembers the ids of frequent stretches.
+    """Encodes with a tokenizer file, and remembers the ids of frequent words.
 
-    Byte-level BPE never merges across the place where a space or line feed
-    follows a printable ASCII character, or punctuation an ASCII letter, so texts
-    are cut there and each stretch is encoded on its own.
+    Byte-level BPE never merges across a space that follows another character
+    than white space, nor across punctuation after an ASCII letter, so texts are
+    cut there and each word is encoded on its own, with the space before it.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
+
+    def whole(self, text: str) -> bytes:
+        # Text from outside may hold halves of surrogate pairs, which have no UTF-8 form.
+        valid = text.encode("utf-8", "replace").decode()
+        return np.array(self.tokenizer.encode(valid, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def ids(self, stretch: str) -> list[int]:
-        found = self.known.get(stretch)
+    def word(self, piece: str) -> bytes:
+        """The ids of a piece that follows a space, with that space."""
+        found = self.known.get(piece)
         if found is None:
-            # Text from outside may hold halves of surrogate pairs, which have no UTF-8 form.
-            valid = stretch.encode("utf-8", "replace").decode()
-            found = self.tokenizer.encode(valid, add_special_tokens=False).ids
-            if len(stretch) <= KNOWN_LENGTH and len(self.known) < KNOWN_STRETCHES:
-                self.known[stretch] = found
+            if piece[-1:] in PUNCTUATION and piece[-2:-1].isascii() and piece[-2:-1].isalpha():
+                found = self.word(piece[:-1]) + self.whole(piece[-1])
+            else:
+                found = self.whole(" " + piece)
+            if len(piece) <= KNOWN_LENGTH and len(self.known) < KNOWN_WORDS and _ends_sure(piece):
+                self.known[piece] = found
         return found
 
-    def encode(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.ids, CUT.split(text))) if text else iter(())
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
+        first, *pieces = text.split(" ")
+        ids = [*map(self.known.get, pieces)]
+        if _ends_sure(first) and None not in ids:
+            return np.frombuffer(self.whole(first) + b"".join(ids), dtype="<u4")
+        out = []
+        start = None if _ends_sure(first) else [first]  # pieces that can't be cut from what follows
+        if start is None:
+            out.append(self.whole(first))
+        for own, piece in zip(ids, pieces):
+            if start is not None:
+                start.append(piece)
+                if _ends_sure(piece):
+                    out.append(self.whole(" ".join(start)))
+                    start = None
+            elif own is not None:
+                out.append(own)
+            elif _ends_sure(piece):
+                out.append(self.word(piece))
+            else:
+                start = ["", piece]
+        if start is not None:
+            out.append(self.whole(" ".join(start)))
+        return np.frombuffer(b"".join(out), dtype="<u4")
 
 
 @cache
@@ -131,7 +164,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048)
 
         for frame in frames:
             for key, text in zip(frame["doc_id"], frame["text"]):
-                ids.append(np.fromiter(chain(encode(text or ""), (end_id,)), dtype="<u4"))
+                ids.append(np.append(encode(text or ""), np.uint32(end_id)))
                 keys.append(key)
                 held += len(ids[-1])
                 if held >= GROUP_TOKENS:

@@ -141,8 +141,8 @@ def test_packing_round_trip(docs, none):
         assert [zlib.crc32(ids[a:a + n].tobytes()) for a, n in zip(own.start, own.length)] == own.ids_crc32.tolist()
     assert pieces.groupby("sequence_id").length.sum().max() <= 2048 and pieces.doc_id.nunique() == len(TEXTS)
     assert packing.pack(none, packing.tokenizer_file()).count() == 0
-    for text in (" " * 1_100_000 + "a", "b" + " " * 1_100_000, "tab\t\n  q'll, x;\x1c \x85! \u3000<|endoftext|>, a.b  c\n\n d", "\n", "e\u0301 ,"):
-        assert [*packing.encoder(packing.tokenizer_file()).encode(text)] == reader.encode(text, add_special_tokens=False).ids
+    for text in (" " * 1_100_000 + "a", "b" + " " * 1_100_000, "tab\t\n  q'll, x;\x1c \x85! \u3000<|endoftext|>, a.b  c\n\n d", "\n", "e\u0301 ,", "a, b!  x; ", "\u00e9 a\n b,  c"):
+        assert packing.encoder(packing.tokenizer_file()).encode(text).tolist() == reader.encode(text, add_special_tokens=False).ids
 
 
 def test_urls(spark):
