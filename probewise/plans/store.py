@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ..operators import annotation as ann
 from ..operators import normalize as norm
-from ..operators import polish
+from ..operators import polish, probe_model
 from ..operators import quality
-from ..schema import INTENSITY, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER, VALUE
+from ..schema import INTENSITY, NORMALIZED, PROBE, PROBESET, SAMPLE, TRANSCRIPT_CLUSTER, VALUE
 from ..session import scratch_path
 from ..sources.tables import read_corrected, read_design, table_path
 from . import jobs
@@ -165,6 +165,11 @@ def normalize_job(spark: SparkSession, data_dir: str, output_path: str | None =
                               output_path or scratch_path(spark, "normalized"))
 
 
+def probe_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expression per cluster and sample with its standard error, to spot arrays that measure poorly."""
+    return probe_model.probe_level_model(normalize_job(spark, data_dir), TRANSCRIPT_CLUSTER, NORMALIZED)
+
+
 def summarize_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """log2 and median polish per cluster of the store's intensities, written as Parquet, one file per sample."""
     return jobs.summarize_job(spark, table_path(data_dir, "corrected_probes"),
