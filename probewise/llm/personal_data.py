@@ -5,13 +5,16 @@ base spans.  Wider patterns propose further candidates, such as a card number
 that follows a phone number directly.  Three labelers vote on every candidate:
 its exact format, a gazetteer (known domain endings, card issuers, calling
 codes) and the words before it.  Expectation-maximisation estimates from the
-votes over the whole corpus how reliable each labeler is, and a logistic
-regression trained on the resulting probabilities decides about the candidates.
-Only counts per combination of votes reach the Spark driver, at most a few
-hundred rows at any corpus size.
+votes over the whole corpus how reliable each labeler is and so how likely each
+candidate is personal data.  A logistic regression on the form of a span and the
+words around it learns these probabilities from a fixed sample of at most
+``TRAINING_SPANS`` base and as many other spans, and decides about the
+candidates.  Only counts per combination of votes and the weights of the
+regression reach the Spark driver, at most a few thousand numbers at any corpus size.
 
 Defined results for odd input: a null or empty text has no spans; repeated rows
-get the same spans; without any candidates the base spans are all there is.
+get the same spans; without any candidates the base spans are all there is;
+the time a text takes grows with its length, however many matches it has.
 Offsets are code points, ends exclusive.
 """
 
@@ -19,12 +22,16 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewise.llm.common import bind, written
 
 KINDS = ("email", "ip", "card", "phone")
+TRAINING_SPANS = 10_000
+MARKS = 4096  # numbers that features are hashed to
 # A match may start only where no character of its first run precedes it, or where the last match ended (\G).
 BASE = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -89,35 +96,80 @@ def _votes(kind: str, hit: Column, before: Column) -> Column:
     return (form * 9 + known * 3 + context).cast("int")
 
 
-def _spans(text: Column, kind: str, pattern: str, needs: str) -> Column:
-    """Valid matches of a pattern with their place and votes."""
-    def placed(cut: Column) -> Column:
-        pairs = F.arrays_zip(F.slice(cut["gaps"], F.lit(1), F.size(cut["hits"])).alias("gap"), cut["hits"].alias("hit"))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-        starts = F.aggregate(
-            pairs, start,
-            lambda a, x: F.struct((a["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("at"),
-                                  F.concat(a["starts"], F.array(a["at"] + F.length(x["gap"]))).alias("starts")),
-            lambda a: a["starts"])
-        spans = F.zip_with(pairs, starts, lambda x, s: F.struct(
-            F.lit(kind).alias("kind"), s.alias("start"), (s + F.length(x["hit"])).alias("end"),
-            _votes(kind, x["hit"], F.right(x["gap"], F.lit(24))).alias("votes"), _valid(kind, x["hit"]).alias("valid")))
-        return F.filter(spans, lambda x: x["valid"])
-    return bind(_cut(text, pattern, needs), lambda c: F.when(F.size(c["hits"]) > 0, placed(c)))
+def _marks(kind: Column, hit: Column, before: Column, after: Column, votes: Column) -> Column:
+    """Hashed features of a span: its form, both ends, the words around it and the labelers' votes."""
+    form = F.regexp_replace(F.regexp_replace(hit, "[0-9]", "9"), "[A-Za-z]+", "a")
+    # Words cut off by the window are left out, and so are marks put in place of other personal data.
+    left = F.regexp_replace(before, r"^\p{L}*\]|\[[A-Z]+\]|^\p{L}+(?=.{23})", " ")
+    words = [F.regexp_replace(F.lower(part), r"(\p{L}+)", f"{side}$1") for side, part in (("<", left), (">", after))]
+    own = F.array(F.lit("any"), F.concat(F.lit("form "), form), F.concat(F.lit("starts "), F.left(hit, F.lit(2))),
+                  F.concat(F.lit("ends "), F.lower(F.right(hit, F.lit(3)))), F.concat(F.lit("votes "), votes))
+    around = F.regexp_extract_all(F.concat(*words), F.lit(r"[<>]\p{L}+"), F.lit(0))
+    return F.transform(F.concat(own, around), lambda x: F.pmod(F.xxhash64(kind, x), F.lit(MARKS)).cast("int"))
 
 
-SPAN = "array<struct<kind:string,start:int,end:int,votes:int,valid:boolean>>"
+def _sums_before(values: Column) -> Column:
+    """For each number of an array, the sum of those before it, by stretches so that long arrays take linear time."""
+    def sums(part: Column, first: Column) -> Column:
+        start = F.struct(first.cast("long").alias("at"), F.array().cast("array<long>").alias("all"))
+        return F.aggregate(part, start, lambda a, x: F.struct(
+            (a["at"] + x).alias("at"), F.concat(a["all"], F.array(a["at"])).alias("all")), lambda a: a["all"])
+
+    def joined(parts: Column) -> Column:
+        totals = F.transform(parts, lambda p: F.aggregate(p, F.lit(0).cast("long"), lambda a, x: a + x))
+        return F.flatten(F.zip_with(parts, sums(totals, F.lit(0)), sums))
+
+    return bind(values, lambda v: bind(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(v) - 1) / 256).cast("int")), lambda k: F.slice(v, k * 256 + 1, F.lit(256))), joined))
+
+
+def _matches(cut: Column) -> Column:
+    """Each match with the text before and after it, up to the neighbouring matches."""
+    n = F.size(cut["hits"])
+    return F.arrays_zip(F.slice(cut["gaps"], F.lit(1), n).alias("gap"), cut["hits"].alias("hit"),
+                        F.slice(cut["gaps"], F.lit(2), n).alias("next"))
+
+
+SPAN = "array<struct<kind:string,start:int,end:int,wide:boolean,before:string,hit:string,after:string>>"
+
+
+def _around(match: Column) -> tuple[Column, Column, Column]:
+    return F.right(match["gap"], F.lit(24)), match["hit"], F.left(match["next"], F.lit(12))
+
+
+def _spans(cut: Column, kind: str, wide: bool) -> Column:
+    """Valid matches with their place and what stands around them."""
+    def placed(matches: Column) -> Column:
+        starts = _sums_before(F.transform(matches, lambda x: (F.length(x["gap"]) + F.length(x["hit"])).cast("long")))
+
+        def span(x: Column, before: Column) -> Column:
+            start = before + F.length(x["gap"])
+            return F.struct(F.lit(kind), start.cast("int"), (start + F.length(x["hit"])).cast("int"), F.lit(wide), *_around(x))
+        return F.filter(F.zip_with(matches, starts, span).cast(SPAN), lambda x: _valid(kind, x["hit"]))
+    return F.when(F.size(cut["hits"]) > 0, bind(_matches(cut), placed)).otherwise(F.array().cast(SPAN))
+
+
+def _without(kind: str, cut: Column) -> Column:
+    """The text with valid matches blanked out, so that further patterns find only what lies between them."""
+    blank = F.zip_with(F.slice(cut["gaps"], F.lit(1), F.size(cut["hits"])), cut["hits"], lambda gap, hit: F.concat(
+        gap, F.when(_valid(kind, hit), F.repeat(F.lit("\x01"), F.length(hit))).otherwise(hit)))
+    return F.when(F.size(cut["hits"]) > 0, F.concat(F.array_join(blank, ""), F.element_at(cut["gaps"], -1))).otherwise(cut["gaps"][0])
 
 
 def candidates(docs: DataFrame, text: str) -> DataFrame:
-    """Add ``base`` (spans of the fixed patterns) and ``wide`` (other proposed spans) to every row."""
+    """Add ``spans``: matches of the fixed patterns, and those that only the wider patterns propose (``wide``)."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    none = F.array().cast(SPAN)
-    base = F.concat(*[F.coalesce(_spans(whole, k, BASE[k], NEEDS[k]).cast(SPAN), none) for k in KINDS])
-    wide = F.concat(*[F.coalesce(_spans(whole, k, WIDE[k], WIDE_NEEDS[k]).cast(SPAN), none) for k in WIDE])
-    clear = F.filter("wide", lambda w: ~F.exists("base", lambda b: (b["kind"] == w["kind"]) & (b["start"] < w["end"])
-                                                 & (b["end"] > w["start"])))
-    return docs.withColumn("base", base).withColumn("wide", wide).withColumn("wide", clear)
+
+    def found(kind: str) -> Column:
+        def both(cut: Column) -> Column:
+            base = _spans(cut, kind, False)
+            if kind not in WIDE:
+                return base
+            return F.concat(base, bind(_without(kind, cut), lambda rest: bind(
+                _cut(rest, WIDE[kind], WIDE_NEEDS[kind]), lambda c: _spans(c, kind, True))))
+        return bind(_cut(whole, BASE[kind], NEEDS[kind]), both)
+
+    return docs.withColumn("spans", F.concat(*map(found, KINDS)))
 
 
 def _split_votes(votes: int) -> tuple[int, int, int]:
@@ -149,55 +201,64 @@ def fit_votes(counts: dict[tuple[str, int], int], rounds: int = 50) -> dict[tupl
     return truth
 
 
-def _features(kind: str, votes: int) -> list[str]:
-    return ["any", f"is {kind}", *[f"labeler {i} says {v}" for i, v in enumerate(_split_votes(votes))]]
-
-
-def train(counts: dict[tuple[str, int], int], steps: int = 400) -> dict[str, float]:
-    """Weights of a logistic regression on kind and votes, fitted to the estimated probabilities."""
-    truth, weights = fit_votes(counts), {}
-    total = sum(counts.values()) or 1
-    for _ in range(steps):
-        slope: dict[str, float] = {}
-        for key, n in counts.items():
-            names = _features(*key)
-            p = 1 / (1 + math.exp(-sum(weights.get(x, 0.0) for x in names)))
-            for x in names:
-                slope[x] = slope.get(x, 0.0) + n / total * (truth[key] - p)
-        for x, s in slope.items():
-            weights[x] = weights.get(x, 0.0) * 0.9999 + s
+def train(spans: DataFrame) -> list[float] | None:
+    """A weight for each feature, fitted to the probabilities that the votes on all ``spans`` give; None without spans."""
+    every = spans.select(F.explode("spans").alias("x")).select("x.*").withColumn("votes", F.coalesce(*[
+        F.when(F.col("kind") == k, _votes(k, F.col("hit"), F.col("before"))) for k in KINDS]))
+    counts = {(r["kind"], r["votes"]): r["count"] for r in every.groupBy("kind", "votes").count().collect()}
+    if not counts:
+        return None
+    likely = F.create_map(*[F.lit(x) for (kind, votes), p in fit_votes(counts).items() for x in (f"{kind} {votes}", p)])
+    order = F.xxhash64("before", "hit", "after", "start")
+    sample = every.where("NOT wide").orderBy(order).limit(TRAINING_SPANS).unionByName(every.where("wide").orderBy(order).limit(TRAINING_SPANS))
+    marks = _marks(*map(F.col, ("kind", "hit", "before", "after", "votes")))
+    rows = sample.select(marks.cast("array<string>").alias("marks"), likely[F.concat_ws(" ", "kind", "votes")].alias("p")) \
+        .select("marks", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")),
+                                           F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight")))).alias("y")) \
+        .select("marks", "y.*").coalesce(1).persist()
+    try:
+        terms = CountVectorizer(inputCol="marks", outputCol="features", binary=True, vocabSize=MARKS).fit(rows)
+        model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=20, standardization=False).fit(terms.transform(rows))
+    finally:
+        rows.unpersist()
+    weights = [0.0] * MARKS + [float(model.intercept)]
+    for mark, weight in zip(terms.vocabulary, model.coefficients):
+        weights[int(mark)] = float(weight)
     return weights
 
 
-def accepted_votes(spans: DataFrame) -> dict[str, list[int]]:
-    """Train on the votes of all ``base`` and ``wide`` spans; per kind, the votes the classifier accepts."""
-    rows = spans.select(F.explode(F.concat("base", "wide")).alias("x")).groupBy("x.kind", "x.votes").count().collect()
-    weights = train({(r["kind"], r["votes"]): r["count"] for r in rows})
-    return {kind: [v for v in range(27) if sum(weights.get(x, 0.0) for x in _features(kind, v)) > 0] for kind in KINDS}
+def _accepted(kind: str, before: Column, hit: Column, after: Column, weights: list[float] | None) -> Column:
+    """Whether the classifier takes a span for personal data."""
+    if weights is None:
+        return F.lit(False)
+    table = F.split(F.lit(" ".join(map(repr, weights))), " ").cast("array<double>")  # one constant, not thousands
+    marks = F.array_distinct(_marks(F.lit(kind), hit, before, after, _votes(kind, hit, before)))
+    return F.aggregate(marks, F.lit(weights[-1]), lambda a, m: a + F.get(table, m)) > 0
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``base`` and ``added`` spans of every row."""
     spans = written(candidates(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text")
                     .drop("text"), "spans")
-    yes = accepted_votes(spans)
-    wanted = lambda x: F.coalesce(*[F.when(x["kind"] == k, x["votes"].isin(yes[k] or [-1])) for k in KINDS])
-    return spans.select("doc_id", "base", F.filter("wide", wanted).alias("added"))
+    weights = train(spans)
+    return spans.select("doc_id", F.filter("spans", lambda x: ~x["wide"]).alias("base"),
+                        F.filter("spans", lambda x: x["wide"] & F.coalesce(*[
+                            F.when(x["kind"] == k, _accepted(k, x["before"], x["hit"], x["after"], weights)) for k in WIDE])).alias("added"))
 
 
 def mask(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace personal data by its kind in brackets, as in ``[EMAIL]``; all else stays as it is."""
     spans = written(candidates(docs.select(F.col(text).alias("text")), "text").drop("text"), "spans")
-    yes, whole = accepted_votes(spans), F.col(text)
+    weights, whole = train(spans), F.col(text)
 
     def masked(kind: str, cut: Column, judged: bool) -> Column:
-        def shown(gap: Column, hit: Column) -> Column:
-            fits = _valid(kind, hit)
+        def shown(match: Column) -> Column:
+            fits = _valid(kind, match["hit"])
             if judged:
-                fits = fits & _votes(kind, hit, F.right(gap, F.lit(24))).isin(yes[kind] or [-1])
-            return F.concat(gap, F.coalesce(F.when(fits, F.lit(f"[{kind.upper()}]")), hit, F.lit("")))
-        return F.when(F.size(cut["hits"]) > 0, F.array_join(F.zip_with(cut["gaps"], cut["hits"], shown), "")) \
-            .otherwise(cut["gaps"][0])
+                fits = fits & _accepted(kind, *_around(match), weights)
+            return F.concat(match["gap"], F.when(fits, F.lit(f"[{kind.upper()}]")).otherwise(match["hit"]))
+        return F.when(F.size(cut["hits"]) > 0, F.concat(
+            F.array_join(F.transform(_matches(cut), shown), ""), F.element_at(cut["gaps"], -1))).otherwise(cut["gaps"][0])
 
     def replaced(text: Column, kind: str, pattern: str, needs: str, judged: bool) -> Column:
         # Bound twice: each step refers to the text of the step before it several times.

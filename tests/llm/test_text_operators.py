@@ -6,6 +6,8 @@ All texts, names, addresses and card numbers here are made up for the test.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import zlib
@@ -101,6 +103,39 @@ def test_personal_data(spark, docs, none):
     assert personal_data.mask(none).count() == 0
 
 
+def test_labelers_are_weighed_by_their_reliability():
+    """Made-up votes: the first labeler is right in 95 of 100 cases, the second in 80, the third in 60."""
+    right, counts, truth = (0.95, 0.8, 0.6), {}, {}
+    for votes in itertools.product((1, 2), repeat=3):
+        true, false = (0.5 * math.prod(p if v == good else 1 - p for p, v in zip(right, votes)) for good in (1, 2))
+        key = "card", votes[0] * 9 + votes[1] * 3 + votes[2]
+        counts[key], truth[key] = round(1e6 * (true + false)), true / (true + false)
+    found = personal_data.fit_votes(counts, rounds=3000)
+    assert found == pytest.approx(truth, abs=0.03)
+
+
+def test_spans_outside_the_fixed_patterns_are_learned(spark):
+    """Made-up numbers and addresses: the words around a span decide."""
+    def text(i: int, cue: str) -> str:
+        return f"row {i} {cue} {200 + i % 700}-555-{1000 + i} today"
+    rows = [(i, text(i, "please call" if i % 2 else "order serial")) for i in range(400)]
+    rows += [(2000 + i, f"please call +1 {200 + i}-555-{1000 + i} today") for i in range(400)]
+    rows += [(1000 + i, f"mail x{i}@host{i}.org or mail y{i} [at] host{i} [dot] org") for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [x.kind for x in r.added] for r in personal_data.find_personal_data(df).collect()}
+    assert all(found[i] == (["phone"] if i % 2 else []) for i in range(400))
+    assert all(found[1000 + i] == ["email"] for i in range(200))
+    masked = {r.doc_id: r.text for r in personal_data.mask(df).collect()}
+    assert masked[1] == "row 1 please call [PHONE] today" and masked[2] == rows[2][1] and masked[1003] == "mail [EMAIL] or mail [EMAIL]"
+
+
+def test_a_text_with_very_many_matches(spark):
+    text = "é 10.0.0.1 a@b.org " * 50_000
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert len(row.base) == 100_000 and not row.added
+    assert {text[x.start:x.end] for x in row.base} == {"10.0.0.1", "a@b.org"}
+
+
 def test_repeated_passages(docs, none):
     got = {r.id: (r.n_words, r.n_removed, hashlib.sha256(r.kept.encode()).hexdigest())
            for r in repeats.remove_repeats(docs.unionByName(docs.limit(5)), "doc_id", "text").collect()}
