@@ -14,6 +14,8 @@ node, edits): how far a word has been read, and where the trie stands.
 4. States that end at a word are neighbours; they are checked on the words themselves.
 
 Nodes are hashes of their prefixes, so a word of any length takes space in proportion to it.
+All joins merge sorted rows: every table here grows with the words, and Spark, which cannot
+foresee how many rows the Python tasks return, would broadcast some of them through its driver.
 
 Defined results for odd input: null and empty texts have no words; repeated rows
 count each time; an empty table gives an empty result.
@@ -170,19 +172,19 @@ def near_words(words: DataFrame) -> DataFrame:
     words = words.select("word").repartition(1 + count // WORDS_PER_TASK)
     left = longest // 2 + 1
     first = edges(words, left, turns=True).withColumnRenamed("letter", "taken")
-    frontier = written(edited(words).join(first, "key").where("taken IS NULL OR taken <> letter")
+    frontier = written(edited(words).join(first.hint("merge"), "key").where("taken IS NULL OR taken <> letter")
                        .select("word", "backwards", "at", F.col("child").alias("node")), "frontier")
     done = frontier.where(F.col("at") == F.length("word"))
     while left > 1:
         left //= 2  # a level reads at least half of what is left
         moving = frontier.where(F.col("at") < F.length("word")).mapInPandas(_next_edges, "word string, backwards boolean, at int, key long")
-        frontier = written(moving.join(edges(words, left, turns=False), "key").select("word", "backwards", "at", F.col("child").alias("node")), "frontier")
+        frontier = written(moving.join(edges(words, left, turns=False).hint("merge"), "key").select("word", "backwards", "at", F.col("child").alias("node")), "frontier")
         done = done.unionByName(frontier.where(F.col("at") == F.length("word")))
 
     def end(s: Spelled) -> Iterator[dict]:
         yield {"near": s.words, "node": s.node(np.array([s.length]))[:, 0]}
 
-    found = done.join(_over_words(words, end, "near string, backwards boolean, node long"), ["backwards", "node"]) \
+    found = done.join(_over_words(words, end, "near string, backwards boolean, node long").hint("merge"), ["backwards", "node"]) \
         .where("word <> near").select("word", "near").distinct().where(F.levenshtein("word", "near", 1) == 1)
     found = written(found, "near")
     return found.unionByName(found.where(F.length("word") > F.length("near")).select(F.col("near").alias("word"), F.col("word").alias("near")))
@@ -195,9 +197,9 @@ def group_variants(docs: DataFrame, text: str = "text", length: int = 5, least:
     ``ratio`` times as often; the root is reached by following forms to the last.
     """
     words = written(count_words(docs, text, length, least), "words")
-    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
-    formed = written(words.join(best, "word", "left").select(
+    formed = written(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(-F.col("best.col1") >= ratio * F.col("n"), F.struct(F.col("best.near").alias("form"), (-F.col("best.col1")).alias("n"))).alias("best"))
         .select("word", F.col("best.form").alias("form"), "n", "n_near", F.col("best.n").alias("form_n")), "forms")
@@ -205,8 +207,8 @@ def group_variants(docs: DataFrame, text: str = "text", length: int = 5, least:
     roots = formed.select("word", F.coalesce("form", "word").alias("root"))
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = written(roots.join(onward, "root").select("word", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")), "roots")
+        roots = written(roots.join(onward.hint("merge"), "root").select("word", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")), "roots")
         if not roots.where("moved").take(1):
             break
         roots = roots.drop("moved")
-    return formed.join(roots.select("word", "root"), "word").select("word", "form", "root", "n", "n_near", "form_n")
+    return formed.join(roots.select("word", "root").hint("merge"), "word").select("word", "form", "root", "n", "n_near", "form_n")

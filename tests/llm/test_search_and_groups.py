@@ -132,3 +132,15 @@ def test_spelling_variants_equal_all_pairs(spark):
     assert any(r[2] not in (r[0], r[1]) for r in want)  # some forms have a form of their own
     assert sorted(map(tuple, spelling.group_variants(df).collect()), key=str) == sorted(want, key=str)
     assert spelling.group_variants(df.limit(0)).count() == 0
+
+
+def test_spelling_variants_broadcast_no_words(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name, write=spelling.written):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+    monkeypatch.setattr(spelling, "written", noted)
+    out = spelling.group_variants(spark.createDataFrame([("wordy wordy wordy words words words",)], "text string"))
+    plans.append(out._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in p for p in plans) >= 5 and not any("Broadcast" in p for p in plans)
