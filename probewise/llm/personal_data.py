@@ -280,13 +280,12 @@ def _listed(spans: Column) -> Column:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
+    """Counts of base spans per kind, and the places of all personal data, in every document."""
     found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    every = F.concat("base", "added")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(every, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
         "doc_id", *map(count, KINDS),
-        F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(every).alias("spans"))
+        F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.concat("base", "added")).alias("spans"))

@@ -129,6 +129,17 @@ def test_spans_outside_the_fixed_patterns_are_learned(spark):
     assert masked[1] == "row 1 please call [PHONE] today" and masked[2] == rows[2][1] and masked[1003] == "mail [EMAIL] or mail [EMAIL]"
 
 
+def test_counts_cover_base_spans_and_places_all(spark, scratch):
+    """Made-up phone and card numbers: a card number straight behind a phone number is no base span of its own."""
+    rows = [(i, f"call +1 212 555 {1000 + i} card 4111 1111 1111 1111") for i in range(40)]
+    rows += [(100 + i, f"card 4111111111111111 4111111111111111 row {i}") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
+    found = {r.doc_id: r for r in personal_data.personal_data(spark, scratch).collect()}
+    assert {tuple(found[i])[1:5] for i in range(40)} == {(0, 0, 1, 1)}
+    assert {tuple(found[100 + i])[1:5] for i in range(40)} == {(0, 0, 0, 0)}
+    assert {found[100 + i].spans for i in range(40)} == {"card:5:21,card:22:38"}
+
+
 def test_a_text_with_very_many_matches(spark):
     text = "é 10.0.0.1 a@b.org " * 50_000
     row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
