@@ -5,6 +5,10 @@ For given probe effects each sample's effect follows from its own rows alone, so
 only the probe effects are solved for: rows of any set of samples add a slope
 and a curvature to them, and those of several sets can be summed.  Probe effects
 sum to zero; where groups of samples share no probe, they do in each group.
+
+The matrix of the unknowns grows with their square.  A target with fewer samples
+than probes is therefore solved the other way round: each probe's effect follows
+from its rows, and sample effects are solved for (``spread_and_means``, ``sample_results``).
 """
 
 from __future__ import annotations
@@ -100,21 +104,56 @@ def sample_errors(sample: np.ndarray, probe: np.ndarray, y: np.ndarray, probes:
     return effect, np.sqrt(variance * (1 / total + ((shares @ inverted) * shares).sum(axis=1)))
 
 
+def spread_and_means(probe: np.ndarray, sample: np.ndarray, y: np.ndarray, samples: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """What the rows of some probes add to the results of a fit that was solved for sample effects.
+
+    Sums over probes are kept by each probe's first sample, so that they can be told apart by groups later.
+    """
+    effect, r = residuals(probe, sample, y, samples, scale)
+    w, n = _weights(r, scale)[0], len(samples)
+    matrix, total, shares = _reduced(probe, sample, w, n)
+    first = np.full(len(total), n)
+    np.minimum.at(first, probe, sample)
+    means = np.zeros((n, n))
+    np.add.at(means, first, shares)
+    sums = [np.bincount(first, x, n) for x in (effect, np.ones(len(total)), 1 / total)]
+    return np.concatenate([[w @ (r * r), len(r), len(total)], *sums]), np.concatenate([matrix, means])
+
+
+def sample_results(sums: np.ndarray, matrices: np.ndarray, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Effect and standard error of each sample, from what ``spread_and_means`` returns for all probes."""
+    (squares, rows, probes), (effects, count, spread) = sums[:3], sums[3:].reshape(3, -1)
+    matrix, means = np.split(matrices, 2)
+    same, (inverted, free) = _parts(matrix)[0] > 0, inverse(matrix)
+    # Probe effects sum to zero, so their mean belongs to the sample effects, and adds to their errors.
+    count = same @ count
+    apart = np.eye(len(samples)) - same @ means / count[:, None]
+    variance = ((apart @ inverted) * apart).sum(axis=1) + same @ spread / count ** 2
+    spare = rows - probes - free
+    return samples + same @ effects / count, np.sqrt((squares / spare if spare > 0 else np.nan) * variance)
+
+
 def fit(sample: np.ndarray, probe: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Effect and standard error of each sample of one target; errors are NaN where the fit is exact."""
-    probes = probe_step(*slope_and_curvature(sample, probe, y, np.zeros(probe.max() + 1), np.inf))
-    effect, r = residuals(sample, probe, y, probes, np.inf)
+    few_samples = sample.max() < probe.max()
+    own, solved = (probe, sample) if few_samples else (sample, probe)
+    effects = probe_step(*slope_and_curvature(own, solved, y, np.zeros(solved.max() + 1), np.inf))
+    effect, r = residuals(own, solved, y, effects, np.inf)
     scale = np.median(np.abs(r)) / 0.6745
-    none = np.full(len(effect), np.nan)
-    if scale < 1e-9:
-        return effect, none
-    for _ in range(MAX_STEPS):
-        step = probe_step(*slope_and_curvature(sample, probe, y, probes, scale))
-        probes += step
+    exact = scale < 1e-9
+    for _ in range(0 if exact else MAX_STEPS):
+        step = probe_step(*slope_and_curvature(own, solved, y, effects, scale))
+        effects += step
         if np.abs(step).max() < TOLERANCE:
             break
-    (squares, rows, samples), matrix = spread_and_matrix(sample, probe, y, probes, scale)
+    if few_samples:
+        effect, error = sample_results(*spread_and_means(own, solved, y, effects, np.inf if exact else scale), effects)
+        return effect, error * np.nan if exact else error
+    none = np.full(len(effect), np.nan)
+    if exact:
+        return effect, none
+    (squares, rows, samples), matrix = spread_and_matrix(sample, probe, y, effects, scale)
     inverted, free = inverse(matrix)
     if rows <= samples + free:
-        return residuals(sample, probe, y, probes, scale)[0], none
-    return sample_errors(sample, probe, y, probes, scale, squares / (rows - samples - free), inverted)
+        return residuals(sample, probe, y, effects, scale)[0], none
+    return sample_errors(sample, probe, y, effects, scale, squares / (rows - samples - free), inverted)

@@ -3,7 +3,8 @@
 Targets that fit into a task are fitted there.  Larger ones are packed into
 blocks of whole samples once; every step of the fit sends the probe effects (as
 many as the array has probes for the target) to the blocks and sums what these
-answer, so no task holds more than one block.
+answer, so no task holds more than one block.  Targets with fewer samples than
+probes swap the two: blocks of whole probes, and sample effects that are sent.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import probe_model as model
@@ -64,7 +65,8 @@ def _arrays(row) -> tuple[np.ndarray, ...]:
     return np.frombuffer(row.sample, np.int64), probe, np.frombuffer(row.y), np.frombuffer(row.effects), row.scale
 
 
-def _fit_blocks(rows: DataFrame, target: str, block_cells: int) -> DataFrame:
+def _fit_blocks(rows: DataFrame, target: str, block_cells: int, swapped: bool = False) -> DataFrame:
+    """Value and standard error per target and sample; ``swapped`` rows have probes as samples and numbered samples as probes."""
     kind = rows.schema[target].dataType.simpleString()
     blocks, probes = _packed(rows, target, block_cells)
     places = blocks.select(target, "block")
@@ -125,6 +127,18 @@ def _fit_blocks(rows: DataFrame, target: str, block_cells: int) -> DataFrame:
         if (state.agg(F.max("change")).first()[0] or 0) < model.TOLERANCE:
             break
 
+    if swapped:
+        def solved(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for row in frame.itertuples():
+                    flat, n = np.frombuffer(b"".join(row.parts)), len(row.probes)
+                    effect, error = model.sample_results(flat[:3 * n + 3], flat[3 * n + 3:].reshape(2 * n, n), np.frombuffer(row.effects))
+                    yield pd.DataFrame({target: getattr(row, target), PROBE: row.probes, VALUE: effect,
+                                        "standard_error": error if np.isfinite(row.scale) else np.nan})
+
+        return summed(state.unionByName(exact), model.spread_and_means).mapInPandas(
+            solved, f"{target} {kind}, {PROBE} long, {VALUE} double, standard_error double")
+
     def inverted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
@@ -149,6 +163,21 @@ def _fit_blocks(rows: DataFrame, target: str, block_cells: int) -> DataFrame:
         finished, f"{target} {kind}, {SAMPLE} string, {VALUE} double, standard_error double")
 
 
+def _fit_large(rows: DataFrame, target: str, block_cells: int) -> DataFrame:
+    """Fit targets in blocks, solving for the effects of samples or of probes, whichever are fewer."""
+    sizes = rows.groupBy(target).agg(F.countDistinct(SAMPLE).alias("samples"), F.countDistinct(PROBE).alias("probes"))
+    few = _written(sizes.where("samples < probes").select(target), "few_samples")
+    fitted = _fit_blocks(rows.join(few, target, "left_anti"), target, block_cells)
+    if not few.take(1):
+        return fitted
+    numbers = _written(rows.join(few, target, "left_semi").select(target, SAMPLE).distinct().withColumn(
+        "number", F.row_number().over(Window.partitionBy(target).orderBy(SAMPLE)).cast("long")), "numbers")
+    swapped = rows.join(numbers, [target, SAMPLE]).select(
+        target, F.col(PROBE).cast("string").alias(SAMPLE), F.col("number").alias(PROBE), VALUE)
+    across = _fit_blocks(swapped, target, block_cells, swapped=True).withColumnRenamed(PROBE, "number")
+    return fitted.unionByName(across.join(numbers, [target, "number"]).select(fitted.columns))
+
+
 def probe_level_model(normalized: DataFrame, target: str, intensity: str, hot_cells: int | None = None) -> DataFrame:
     """``value``, ``standard_error`` and ``relative_error`` (to the target's median) per target and sample.
 
@@ -164,7 +193,7 @@ def probe_level_model(normalized: DataFrame, target: str, intensity: str, hot_ce
     fitted = rows.join(hot, target, "left_anti").groupBy(target).applyInPandas(
         _fit_target(target), f"{target} {kind}, {SAMPLE} string, {VALUE} double, standard_error double")
     if hot.count():
-        fitted = fitted.unionByName(_fit_blocks(_written(rows.join(hot, target, "left_semi"), "large"), target, hot_cells))
+        fitted = fitted.unionByName(_fit_large(_written(rows.join(hot, target, "left_semi"), "large"), target, hot_cells))
     fitted = _written(fitted.withColumn("standard_error", F.nanvl("standard_error", F.lit(None).cast("double"))), "model")
     hot.unpersist()
     middle = fitted.groupBy(target).agg(F.median("standard_error").alias("middle"))

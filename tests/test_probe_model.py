@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from probewise.functions import probe_model as model
 from probewise.operators.probe_model import probe_level_model
 
 
@@ -59,3 +60,32 @@ def test_model_equals_plain_fit(spark, hot_cells):
             assert row.standard_error == (None if error[s] is None else pytest.approx(error[s], rel=1e-6))
             if error[s] is not None:
                 assert row.relative_error == pytest.approx(error[s] / np.median(list(error.values())), rel=1e-6)
+
+
+def test_many_probes_of_few_samples_need_no_square_matrix(monkeypatch):
+    sizes = []
+
+    def noted(slope, curvature, step=model.probe_step):
+        sizes.append(curvature.size)
+        return step(slope, curvature)
+    monkeypatch.setattr(model, "probe_step", noted)
+    rng = np.random.default_rng(3)
+    sample, probe = np.repeat(np.arange(4), 500), np.tile(np.arange(500), 4)
+    effect, error = model.fit(sample, probe, sample / 3 + rng.normal(size=500)[probe] + rng.normal(size=2000) / 10)
+    assert max(sizes) == 16 and np.ptp(effect - np.arange(4) / 3) < 0.05 and (error < 0.01).all()
+
+
+def test_groups_of_samples_without_common_probes():
+    """Samples in groups get errors; where the fit is exact there are none, and both ways to solve it give the same effects."""
+    rng = np.random.default_rng(4)
+    sample = np.concatenate([np.repeat([0, 1, 2], 9), np.repeat([3, 4], 6)])
+    probe = np.concatenate([np.tile(np.arange(9), 3), np.tile(np.arange(9, 15), 2)])
+    for noise in (0.3, 0.0):
+        y = sample + probe / 7 + noise * rng.normal(size=len(sample))
+        effect, error = model.fit(sample, probe, y)
+        many = np.arange(20)  # samples of a group of their own, so that probes are fewer
+        other = model.fit(np.append(sample, 5 + many), np.append(probe, np.full(20, 15)), np.append(y, many + 0.0))
+        if noise:
+            assert np.isfinite(error).all()
+        else:
+            assert effect == pytest.approx(other[0][:5]) and np.isnan(error).all() and np.isnan(other[1]).all()
