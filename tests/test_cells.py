@@ -50,3 +50,13 @@ def test_source_over_a_folder_and_as_a_stream(spark, scratch):
         spark.readStream.format("array_scans").load(scratch + "/in").writeStream.format("parquet").option("path", scratch + "/out") \
             .option("checkpointLocation", scratch + "/progress").trigger(availableNow=True).start().awaitTermination()
         assert spark.read.parquet(scratch + "/out").count() == 12 + extra
+
+
+def test_storage_that_only_spark_can_open(spark, data_root, scratch):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.scans.link./in", "file://" + data_root)
+    for folder in ("sf0.001", "odd"):
+        near, far = (scans.scan_cells(spark, f"{root}/{folder}", f"{scratch}/{name}-{folder}")
+                     for root, name in ((data_root, "near"), ("viewfs://scans/in", "far")))
+        assert far.schema == near.schema and far.count() == near.count() > 0 and far.exceptAll(near).count() == 0
+        near, far = (spark.read.parquet(f"{scratch}/{name}-{folder}") for name in ("near", "far"))
+        assert far.count() == near.count() and far.exceptAll(near).count() == 0
