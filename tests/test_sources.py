@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import struct
+import tracemalloc
 from datetime import datetime, timezone
 
 import numpy as np
@@ -299,3 +300,17 @@ def test_outputs_are_written_whole_by_tasks_and_never_replaced(spark, scratch):
     assert outputs.write_outputs(rows.where("id < 100"), "name", out) == 0
     assert spark.read.parquet(f"{out}/k0.parquet").columns == ["id"] and spark.read.parquet(out).count() == rows.where("data").count()
     assert outputs.finished_outputs(spark, out).count() == 7
+
+
+def test_text_scans_take_little_memory():
+    """A made-up scan of 400 x 400 cells."""
+    size = 400
+    lines = "\n".join(f"{x}\t{y}\t{x + y}.5\t1.0\t16" for y in range(size) for x in range(size))
+    text = (f"[CEL]\nVersion=3\n\n[HEADER]\nCols={size}\nRows={size}\n\n[INTENSITY]\nNumberCells={size * size}\n"
+            f"CellHeader=X\tY\tMEAN\tSTDV\tNPIXELS\n{lines}\n\n[MASKS]\nNumberCells=0\n\n").encode()
+    tracemalloc.start()
+    info = cel.inspect_scan(text, cells=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert info.means[size * 3 + 7] == 10.5 and info.probes[-1] == size * size
+    assert peak < 250 * size * size
