@@ -25,8 +25,9 @@ from ..session import checkpoint_dir
 from .normalize import NORMALIZE_JOB_SQL, QUANTILE_NORMALIZE_PROBESETS_SQL
 
 SLOT = "slot"
-# Memory of one matrix cell in the kernel: its row as received, and the matrix with its working copies.
-BYTES_PER_CELL = 120
+# Memory of one matrix cell in its task: some 480 bytes while Spark removes repeats and sorts the rows, and 120 in the
+# kernel for the row as received and the matrix with its working copies.
+BYTES_PER_CELL = 600
 MAX_BROADCAST_HOT = 100_000
 OUTPUTS = ("expression", "cells", "convergence", "probes")
 

@@ -223,3 +223,8 @@ def test_hot_target_is_spread_before_its_first_checkpoint(spark, monkeypatch):
     assert seen["rows"] == 40 * 30 and seen["partitions"] > 1
     whole = polish.summarize(df, "target", "intensity", distinct=True).collect()
     assert {(r.target, r.sample): r.value for r in got} == pytest.approx({(r.target, r.sample): r.value for r in whole})
+
+
+def test_rows_of_the_largest_matrix_fit_into_a_task(spark):
+    """Rows that are sorted and freed of repeats take some 480 bytes each; the session has 6 GB."""
+    assert 0 < polish.cells_per_task(spark) * 480 * spark.sparkContext.defaultParallelism <= 6 << 30
