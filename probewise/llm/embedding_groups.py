@@ -4,6 +4,7 @@
 2. A bounded sample (``SAMPLE`` classes) fits the forest.  Every tree splits
    its rows again and again near the median of a random projection; rows close
    to a split go to both sides.  Splitting stops at small leaves.
+   There are so many trees that hardly any pair at the threshold is left apart in all of them.
 3. All vectors run down all trees.  Those that share a leaf are compared in
    double precision.  A pair that meets in several trees counts in the first leaf.
 4. Links join vectors into groups.
@@ -33,7 +34,10 @@ from pyspark.sql import functions as F
 from probewise.llm.common import written
 from probewise.llm.components import components
 
-TREES = 8
+TREES = 8  # at least
+MOST_TREES = 64
+MISSED = 0.001
+TURNED = 4096
 SAMPLE = 1 << 17
 LEAF_ROWS = 256  # of all vectors, as long as a leaf keeps LEAF_SAMPLE rows of the sample
 LEAF_SAMPLE = 16
@@ -116,6 +120,25 @@ def grow(sample: np.ndarray, total: int, trees: int = TREES, seed: int = 1) -> F
     return forest
 
 
+def trees_needed(sample: np.ndarray, forest: Forest, angle: float, seed: int = 2) -> int:
+    """How many trees like those of ``forest`` leave apart about ``MISSED`` of the pairs right at ``angle``.
+
+    Sample rows turned by ``angle`` in random directions show how often one tree parts such a pair.
+    The estimate takes this chance as equal for all rows; where it differs, somewhat more pairs are missed.
+    """
+    rows = sample[:TURNED]
+    aside = np.random.default_rng(seed).standard_normal(rows.shape)
+    aside -= (aside * rows).sum(axis=1)[:, None] * rows
+    aside /= np.maximum(np.linalg.norm(aside, axis=1), np.finfo(float).tiny)[:, None]
+    turned = math.cos(angle) * rows + math.sin(angle) * aside
+    met = 0
+    for tree, splits in enumerate(forest.splits):
+        here, there = (row * (2 * len(splits) + 2) + leaf for row, leaf in (forest.leaves(side, tree) for side in (rows, turned)))
+        met += len(np.unique(here[np.isin(here, there)] // (2 * len(splits) + 2)))
+    apart = 1 - met / max(len(rows) * len(forest.splits), 1)
+    return TREES if apart <= MISSED ** (1 / TREES) else min(MOST_TREES, math.ceil(math.log(MISSED) / math.log(apart)))
+
+
 def dense_balls(sample: np.ndarray, forest: Forest, angle: float) -> np.ndarray:
     """Centres with at least ``DENSE`` sample rows within half of ``angle``, the fullest first.
 
@@ -154,13 +177,18 @@ def dense_balls(sample: np.ndarray, forest: Forest, angle: float) -> np.ndarray:
 
 
 def _summed(ids: list[np.ndarray], a: np.ndarray, b: np.ndarray, copies: list[np.ndarray]) -> pd.DataFrame:
-    """One row per linked vector of either side: its links and the smallest key next to it."""
+    """One row per linked vector of either side: its links and the smallest key that the links connect it with."""
+    near = [side.copy() for side in ids]
+    while len(a):
+        least = np.minimum(near[0][a], near[1][b])
+        if np.array_equal(least, near[0][a]) and np.array_equal(least, near[1][b]):
+            break
+        np.minimum.at(near[0], a, least)
+        np.minimum.at(near[1], b, least)
     sides = []
     for s, (own, other) in enumerate(((a, b), (b, a))):
         links = np.bincount(own, weights=copies[1 - s][other], minlength=len(ids[s])).astype(np.int64)
-        near = ids[s].copy()
-        np.minimum.at(near, own, ids[1 - s][other])
-        sides.append(pd.DataFrame({"id": ids[s], "near": near, "links": links})[links > 0])
+        sides.append(pd.DataFrame({"id": ids[s], "near": near[s], "links": links})[links > 0])
     return pd.concat(sides)
 
 
@@ -188,8 +216,10 @@ def link_vectors(rows: DataFrame, key: str, vector: str, threshold: float = 0.9)
 
     sample = units(classes.where(F.size("vector") == width).where(
         F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < min(1.0, SAMPLE / total) * (1 << 30)).select("vector").toPandas()["vector"], width)
-    forest = grow(sample, total)
     angle = math.acos(threshold)
+    forest = grow(sample, total)
+    if (trees := trees_needed(sample, forest, angle)) > TREES:
+        forest = grow(sample, total, trees)
     centres = dense_balls(sample, forest, angle)
     shared = rows.sparkSession.sparkContext.broadcast((forest, centres))
 

@@ -59,6 +59,33 @@ def test_embedding_links_equal_all_pairs(spark, vectors, monkeypatch):
     assert sum(got[k][1] == want[k][1] for k in want) >= 0.95 * len(want)
 
 
+def test_links_of_one_leaf_keep_a_chain_together(spark):
+    """Along the chain the keys are out of order, so the smallest neighbours alone would split it."""
+    at = {1: 0, 3: 20, 4: 40, 2: 60}
+    rows = [(k, [math.cos(math.radians(a)), math.sin(math.radians(a))]) for k, a in at.items()]
+    got = embedding_groups.link_vectors(spark.createDataFrame(rows, "k long, v array<double>"), "k", "v").collect()
+    assert {r.k: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (2, 1), 4: (2, 1)}
+
+
+def test_trees_suffice_for_pairs_at_the_threshold():
+    draw = np.random.default_rng(1)
+    sample = draw.standard_normal((1 << 15, 32))
+    sample /= np.linalg.norm(sample, axis=1)[:, None]
+    angle, total = math.acos(0.9), 4_000_000
+    forest = embedding_groups.grow(sample, total)
+    trees = embedding_groups.trees_needed(sample, forest, angle)
+    assert embedding_groups.TREES < trees < embedding_groups.MOST_TREES
+    forest = embedding_groups.grow(sample, total, trees)
+    rows = sample[-2000:]
+    aside = draw.standard_normal(rows.shape)
+    aside -= (aside * rows).sum(axis=1)[:, None] * rows
+    turned = 0.9 * rows + math.sin(angle) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    met = set()
+    for tree in range(trees):
+        met |= {row for row, _ in set(zip(*forest.leaves(rows, tree))) & set(zip(*forest.leaves(turned, tree)))}
+    assert len(met) >= 0.995 * len(rows)
+
+
 def test_embedding_rows_without_key_and_empty_table(spark):
     df = spark.createDataFrame([(None, [1.0, 0.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0])], "k long, v array<float>")
     assert sorted(map(str, embedding_groups.link_vectors(df, "k", "v").collect())) == sorted(
