@@ -247,6 +247,17 @@ def test_layout_classes_do_not_hide_the_article(spark):
     assert got.text == "the article"
 
 
+def test_repeated_runs_decide_on_marked_articles(spark):
+    """Made-up pages: a notice in every article goes, a phrase that only some articles share stays."""
+    notice, phrase = "read all our stories with a trial subscription today", "a phrase that some of the articles share"
+    html = "<nav>menu</nav><article><h1>{}</h1><p>{}</p><p>{}</p></article>"
+    rows = [(i, f"http://a.b/{i}", html.format(phrase if i % 2 else f"title {i}", prose(30, i), notice)) for i in range(20)]
+    rows += [(20 + i, f"http://c.d/{i}", html.format("copy", prose(30, 1), f"number {i}")) for i in range(20)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{phrase if i % 2 else f'title {i}'}\n\n{prose(30, i)}" for i in range(20)} | {
+        20 + i: f"copy\n\n{prose(30, 1)}\n\nnumber {i}" for i in range(20)}
+
+
 def test_repeated_runs_equal_those_of_all_pairs():
     draw = random.Random(5)
     for size in (1, 2, 30, 200):
