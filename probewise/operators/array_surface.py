@@ -1,7 +1,7 @@
 """What the surface of an array shows: damaged areas, and probe sets above the background.
 
 Blemishes: each cell is compared with the same cell of all other scans of that
-array size (one aggregation by cell), then each scan's grid is smoothed and
+array size (one window by cell), then each scan's grid is smoothed and
 searched for connected areas in a task of its own.  A grid is bounded by the
 array's design.
 
@@ -16,10 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..plans.joins import lookup_join
 from ..schema import INTENSITY, PROBE, PROBESET, SAMPLE
 
 REACH = 2  # cells on either side that smoothing looks at
 STRIPE_CELLS = 1 << 18
+TASK_CELLS = 2_000_000  # sorted in one task
 DAMAGED = "sample string, probe long, x int, y int, kind string, blemish long, deviation double"
 
 
@@ -63,9 +65,13 @@ def damaged_cells(cells: DataFrame, sizes: DataFrame, limit: float = 1.0) -> Dat
 
     ``limit`` is the smoothed deviation, in powers of two, from which a cell is bright or dim.
     """
-    values = cells.join(sizes.select(SAMPLE, "cols", "rows"), SAMPLE) \
-        .select(SAMPLE, "cols", "rows", PROBE, F.log2(F.greatest(INTENSITY, F.lit(1.0))).alias("value"))
-    usual = values.groupBy("cols", "rows", PROBE).agg(F.median("value").alias("usual"))
+    sizes = sizes.select(SAMPLE, "cols", "rows")
+    total = sizes.agg(F.sum(F.col("cols").cast("long") * F.col("rows"))).first()[0] or 0
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_CELLS))
+    place = ["cols", "rows", PROBE]
+    values = lookup_join(cells, sizes, SAMPLE) \
+        .select(SAMPLE, *place, F.log2(F.greatest(INTENSITY, F.lit(1.0))).alias("value")).repartition(tasks, *place)
+    difference = F.col("value") - F.median("value").over(Window.partitionBy(*place))
 
     def search(scan: pd.DataFrame) -> pd.DataFrame:
         cols, rows = int(scan["cols"].iloc[0]), int(scan["rows"].iloc[0])
@@ -78,7 +84,7 @@ def damaged_cells(cells: DataFrame, sizes: DataFrame, limit: float = 1.0) -> Dat
         return pd.DataFrame({"sample": scan["sample"].iloc[0], "probe": y * cols + x + 1, "x": x, "y": y,
                              "kind": np.where(kind[y, x] > 0, "bright", "dim"), "blemish": areas(kind)[y, x] + 1, "deviation": grid[y, x]})
 
-    return values.join(usual, ["cols", "rows", PROBE]).select(SAMPLE, "cols", "rows", PROBE, (F.col("value") - F.col("usual")).alias("difference")) \
+    return values.select(SAMPLE, *place, difference.alias("difference")).repartition(tasks, SAMPLE) \
         .groupBy(SAMPLE).applyInPandas(search, DAMAGED)
 
 

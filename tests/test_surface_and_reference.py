@@ -66,6 +66,14 @@ def test_blemishes_equal_a_search_cell_by_cell(spark):
     assert {w[2] for w in want} == {"bright", "dim"}
 
 
+def test_cells_are_sorted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(array_surface, "TASK_CELLS", 50)
+    cells = spark.createDataFrame([(f"s{k}", i + 1, float(i + k)) for k in range(10) for i in range(100)], "sample string, probe long, intensity_value double")
+    sizes = spark.createDataFrame([(f"s{k}", 10, 10) for k in range(10)], "sample string, cols int, rows int")
+    plan = array_surface.damaged_cells(cells, sizes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 20), REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning") == 2
+
+
 def test_areas_join_by_sides_only():
     kind = np.array([[1, 0, 1, 1], [0, 1, 0, 1], [-1, 1, 1, 1], [-1, -1, 0, 0]])
     assert array_surface.areas(kind)[kind != 0].tolist() == [0, 2, 2, 2, 2, 8, 2, 2, 2, 8, 8]
