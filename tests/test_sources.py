@@ -55,6 +55,12 @@ def test_decode_both_formats_plain_and_gzipped(spark):
         assert [got[(s, p)] for p in range(1, 7)] == pytest.approx(MEANS)
 
 
+def test_scans_are_dealt_into_tasks_by_their_bytes(spark, monkeypatch):
+    files = _files(spark, [(f"/x/{i}.CEL", _v4()) for i in range(20)]).coalesce(1)
+    monkeypatch.setattr(cel, "TASK_BYTES", len(_v4()))
+    assert cel.decoded_cells(files).rdd.getNumPartitions() == cel.scan_info(files).rdd.getNumPartitions() == 20
+
+
 def test_file_check_reasons(spark):
     good = _v3()
     files = _files(spark, [
