@@ -61,6 +61,17 @@ def test_scans_are_dealt_into_tasks_by_their_bytes(spark, monkeypatch):
     assert cel.decoded_cells(files).rdd.getNumPartitions() == cel.scan_info(files).rdd.getNumPartitions() == 20
 
 
+def test_latest_scan_is_chosen_without_sorting_cells(spark):
+    """The newest of three files named alike is cut off, so the second counts."""
+    files = _files(spark, [("/x/a.CEL", _v3()), ("/y/a.CEL", _v4()), ("/z/a.CEL", _v4()[:-30]), ("/x/b.CEL", _v3()), ("/x/c.CEL", b"")])
+    for latest, chosen in ((True, "/y/a.CEL"), (False, "/x/a.CEL")):
+        cells = cel.read_cel(files, latest)
+        after_decoding = cells._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+        assert not any(step in after_decoding for step in ("Exchange", "Sort", "Window"))
+        want = cel.decode_cells(files.where(F.col("path").isin(chosen, "/x/b.CEL")))
+        assert cells.exceptAll(want).count() == want.exceptAll(cells).count() == 0 < want.count()
+
+
 def test_file_check_reasons(spark):
     good = _v3()
     files = _files(spark, [
