@@ -28,6 +28,7 @@ SLOT = "slot"
 # Memory of one matrix cell in its task: some 480 bytes while Spark removes repeats and sorts the rows, and 120 in the
 # kernel for the row as received and the matrix with its working copies.
 BYTES_PER_CELL = 600
+TASK_ROWS = 500_000  # of ordinary targets that share a task
 MAX_BROADCAST_HOT = 100_000
 OUTPUTS = ("expression", "cells", "convergence", "probes")
 
@@ -359,8 +360,8 @@ def cells_per_task(spark: SparkSession) -> int:
     return int(size // tasks // 2 // BYTES_PER_CELL)
 
 
-def hot_targets(df: DataFrame, target: str, hot_cells: int) -> DataFrame:
-    """Targets whose polish matrix would exceed ``hot_cells`` cells (samples x largest sample's rows).
+def matrix_sizes(df: DataFrame, target: str) -> DataFrame:
+    """Per target its ``rows`` and the ``cells`` of its polish matrix (samples x largest sample's rows).
 
     Two partial aggregations over ``df`` (target, sample).  ``df`` may be any
     table with the same or more rows per target and sample than the polish
@@ -368,8 +369,12 @@ def hot_targets(df: DataFrame, target: str, hot_cells: int) -> DataFrame:
     sends a target to the distributed path, which gives the same fit.
     """
     per = df.where(F.col(target).isNotNull()).groupBy(target, SAMPLE).count()
-    size = per.groupBy(target).agg(F.count(F.lit(1)).alias("samples"), F.max("count").alias("slots"))
-    return size.where(F.col("samples") * F.col("slots") > hot_cells).select(target)
+    return per.groupBy(target).agg(F.sum("count").alias("rows"), (F.count(F.lit(1)) * F.max("count")).alias("cells"))
+
+
+def hot_targets(df: DataFrame, target: str, hot_cells: int) -> DataFrame:
+    """Targets whose polish matrix would exceed ``hot_cells`` cells."""
+    return matrix_sizes(df, target).where(F.col("cells") > hot_cells).select(target)
 
 
 def median_polish_targets(df: DataFrame, target: str, output: str = "expression", align: str = "position",
@@ -381,7 +386,8 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
     Targets whose matrix has more than ``hot_cells`` cells (by default as many as
     a task has memory for) take the distributed path; the rest are fitted by the stacked NumPy kernel.  Hot targets are split
     off before any shuffle and then spread by target and sample, so none of them
-    passes through one task.  Rows with a null target are ignored.
+    passes through one task.  Ordinary targets are dealt into ``partitions`` tasks,
+    and into more where ``TASK_ROWS`` demands it.  Rows with a null target are ignored.
 
     ``distinct=True`` counts rows that are equal in all columns of ``df`` once.
     With ``intensity``, the values are log2 of that column.  Matrix sizes come
@@ -397,18 +403,22 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
         sizes_from = data
 
+    if hot_cells is None:
+        hot_cells = cells_per_task(df.sparkSession)
+    sizes = matrix_sizes(sizes_from, target).persist(StorageLevel.MEMORY_AND_DISK)
+    is_hot = F.col("cells") > hot_cells
+    n_hot, rows = sizes.agg(F.count_if(is_hot), F.sum("rows")).first()
+    tasks = max(partitions or df.sparkSession.sparkContext.defaultParallelism, -(-(rows or 0) // TASK_ROWS))
+
     def spread(rows: DataFrame, *keys: str) -> DataFrame:
-        rows = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+        rows = rows.repartition(tasks, *keys)
         if distinct:  # repeats share the keys, so this needs no further shuffle
             rows = rows.distinct()
         return (log2_values(rows, intensity) if intensity else rows).select(target, SAMPLE, PROBE, VALUE)
 
-    if hot_cells is None:
-        hot_cells = cells_per_task(df.sparkSession)
-    hot = hot_targets(sizes_from, target, hot_cells).persist(StorageLevel.MEMORY_AND_DISK)
-    n_hot = hot.count()
     if n_hot == 0:
         return polish_groups(spread(data, target), target, output, align, max_iterations, eps, partitioned=True)
+    hot = sizes.where(is_hot).select(target)
     keys = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT else hot
     small = spread(data.join(keys, target, "left_anti"), target)
     big = spread(data.join(keys, target, "left_semi"), target, SAMPLE)

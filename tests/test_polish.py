@@ -228,3 +228,10 @@ def test_hot_target_is_spread_before_its_first_checkpoint(spark, monkeypatch):
 def test_rows_of_the_largest_matrix_fit_into_a_task(spark):
     """Rows that are sorted and freed of repeats take some 480 bytes each; the session has 6 GB."""
     assert 0 < polish.cells_per_task(spark) * 480 * spark.sparkContext.defaultParallelism <= 6 << 30
+
+
+def test_ordinary_targets_are_dealt_into_tasks_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(polish, "TASK_ROWS", 100)
+    df = spark.createDataFrame([(f"s{s}", p, f"t{t}", float(s + p)) for s in range(10) for t in range(50) for p in range(4)],
+                               "sample string, probe long, target string, intensity double")
+    assert polish.summarize(df, "target", "intensity", distinct=True).rdd.getNumPartitions() == 20
