@@ -28,6 +28,8 @@ SLOT = "slot"
 # Memory of one matrix cell in its task: some 480 bytes while Spark removes repeats and sorts the rows, and 120 in the
 # kernel for the row as received and the matrix with its working copies.
 BYTES_PER_CELL = 600
+# The kernel works outside Spark's memory, so its matrices are bounded whatever an executor's memory is.
+MOST_CELLS = 1_000_000
 TASK_ROWS = 500_000  # of ordinary targets that share a task
 MAX_BROADCAST_HOT = 100_000
 OUTPUTS = ("expression", "cells", "convergence", "probes")
@@ -347,7 +349,7 @@ def polish_distributed(df: DataFrame, target: str, output: str = "expression", a
 
 
 def cells_per_task(spark: SparkSession) -> int:
-    """The largest matrix (in cells) that half of a task's share of its executor's memory holds.
+    """The largest matrix (in cells) that half of a task's share of its executor's memory holds, at most ``MOST_CELLS``.
 
     Larger targets are polished by distributed aggregation instead of in one task.
     """
@@ -357,7 +359,7 @@ def cells_per_task(spark: SparkSession) -> int:
     memory = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
     size = context._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(memory)
     tasks = context.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    return int(size // tasks // 2 // BYTES_PER_CELL)
+    return min(int(size // tasks // 2 // BYTES_PER_CELL), MOST_CELLS)
 
 
 def matrix_sizes(df: DataFrame, target: str) -> DataFrame:

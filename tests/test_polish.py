@@ -235,3 +235,8 @@ def test_ordinary_targets_are_dealt_into_tasks_by_their_rows(spark, monkeypatch)
     df = spark.createDataFrame([(f"s{s}", p, f"t{t}", float(s + p)) for s in range(10) for t in range(50) for p in range(4)],
                                "sample string, probe long, target string, intensity double")
     assert polish.summarize(df, "target", "intensity", distinct=True).rdd.getNumPartitions() == 20
+
+
+def test_matrices_of_one_task_are_bounded_at_any_executor_memory(spark, monkeypatch):
+    monkeypatch.setattr(polish, "BYTES_PER_CELL", 1)
+    assert polish.cells_per_task(spark) == polish.MOST_CELLS
