@@ -9,6 +9,7 @@ import tracemalloc
 from datetime import datetime, timezone
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -331,3 +332,40 @@ def test_text_scans_take_little_memory():
     tracemalloc.stop()
     assert info.means[size * 3 + 7] == 10.5 and info.probes[-1] == size * size
     assert peak < 250 * size * size
+
+
+def _binary_scan(size, algorithm=b"a"):
+    """A made-up scan whose cells hold their place in the file."""
+    cells = np.zeros(size * size, cel.V4_CELL)
+    cells["mean"] = np.arange(size * size)
+    head = struct.pack("<5i", 64, 4, size, size, size * size)
+    texts = b"".join(struct.pack("<i", len(t)) + t for t in (b"header", algorithm, b""))
+    return head + texts + struct.pack("<4i", 0, 0, 0, 0) + cells.tobytes()
+
+
+def test_binary_scans_are_decoded_in_little_memory():
+    size = 1500
+    content = gzip.compress(_binary_scan(size), 1)
+    files = pa.record_batch({"path": ["/a/s.CEL.gz"], "modification_time": pa.array([0], pa.timestamp("us", "UTC")), "content": [content]})
+    tracemalloc.start()
+    total, last = 0, None
+    for batch in cel._cell_batches([files]):
+        total, last = total + batch.num_rows, batch.slice(batch.num_rows - 1).to_pylist()[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == size * size and (last["probe"], last["intensity_value"]) == (total, total - 1)
+    assert peak < len(content) + 8 * size * size
+
+
+def test_pieces_of_a_binary_scan_give_the_whole():
+    """Made-up files: plain, in two gzip members, cut, damaged, and with a header longer than a piece."""
+    scan = _binary_scan(400)
+    packed = gzip.compress(scan[:700_000]) + gzip.compress(scan[700_000:])
+    damaged = bytearray(packed)
+    damaged[len(packed) // 2] ^= 255
+    for content, reason in ((scan, None), (packed, None), (packed + b"rest", None), (scan[:-1], "truncated"), (packed[:-9], "bad_gzip"),
+                            (bytes(damaged), "bad_gzip"), (_binary_scan(400, b"x" * 3 * cel.STRETCH), None)):
+        info = cel.inspect_scan(content, cells=True)
+        assert (info.valid, info.reason) == (reason is None, reason)
+        if reason is None:
+            assert (info.means == np.arange(160_000)).all() and info.probes[-1] == 160_000
