@@ -362,21 +362,22 @@ def cells_per_task(spark: SparkSession) -> int:
     return min(int(size // tasks // 2 // BYTES_PER_CELL), MOST_CELLS)
 
 
-def matrix_sizes(df: DataFrame, target: str) -> DataFrame:
+def matrix_sizes(df: DataFrame, target: str, partitions: int | None = None) -> DataFrame:
     """Per target its ``rows`` and the ``cells`` of its polish matrix (samples x largest sample's rows).
 
-    Two partial aggregations over ``df`` (target, sample).  ``df`` may be any
-    table with the same or more rows per target and sample than the polish
-    input, such as the stored source before deduplication: over-counting only
-    sends a target to the distributed path, which gives the same fit.
+    ``df`` (target, sample) may be any table with the same or more rows per
+    target and sample than the polish input, such as the stored source before
+    deduplication: over-counting only sends a target to the distributed path,
+    which gives the same fit.  With ``partitions``, that many tasks share the counts.
     """
-    per = df.where(F.col(target).isNotNull()).groupBy(target, SAMPLE).count()
+    rows = df.where(F.col(target).isNotNull()).select(target, SAMPLE)
+    per = (rows.repartition(partitions, target, SAMPLE) if partitions else rows).groupBy(target, SAMPLE).count()
     return per.groupBy(target).agg(F.sum("count").alias("rows"), (F.count(F.lit(1)) * F.max("count")).alias("cells"))
 
 
-def hot_targets(df: DataFrame, target: str, hot_cells: int) -> DataFrame:
+def hot_targets(df: DataFrame, target: str, hot_cells: int, partitions: int | None = None) -> DataFrame:
     """Targets whose polish matrix would exceed ``hot_cells`` cells."""
-    return matrix_sizes(df, target).where(F.col("cells") > hot_cells).select(target)
+    return matrix_sizes(df, target, partitions).where(F.col("cells") > hot_cells).select(target)
 
 
 def median_polish_targets(df: DataFrame, target: str, output: str = "expression", align: str = "position",
@@ -407,10 +408,18 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
 
     if hot_cells is None:
         hot_cells = cells_per_task(df.sparkSession)
-    sizes = matrix_sizes(sizes_from, target).persist(StorageLevel.MEMORY_AND_DISK)
-    is_hot = F.col("cells") > hot_cells
-    n_hot, rows = sizes.agg(F.count_if(is_hot), F.sum("rows")).first()
+    counts = sizes_from.where(F.col(target).isNotNull()).groupBy(target).agg(F.count(F.lit(1)).alias("rows"))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    # The largest sample has a row less than the target for each other sample, so n rows fill at most ((n + 1) / 2)^2 cells.
+    # Only targets that may be hot by this are counted by sample.
+    may_be_hot = (F.col("rows") + 1) * (F.col("rows") + 1) > 4 * hot_cells
+    candidates, rows = counts.agg(F.count_if(may_be_hot), F.sum("rows")).first()
     tasks = max(partitions or df.sparkSession.sparkContext.defaultParallelism, -(-(rows or 0) // TASK_ROWS))
+    n_hot = 0
+    if candidates:
+        counted = lookup_join(sizes_from, counts.where(may_be_hot).select(target), target, "left_semi")
+        hot = hot_targets(counted, target, hot_cells, tasks).persist(StorageLevel.MEMORY_AND_DISK)
+        n_hot = hot.count()
 
     def spread(rows: DataFrame, *keys: str) -> DataFrame:
         rows = rows.repartition(tasks, *keys)
@@ -420,7 +429,6 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
 
     if n_hot == 0:
         return polish_groups(spread(data, target), target, output, align, max_iterations, eps, partitioned=True)
-    hot = sizes.where(is_hot).select(target)
     keys = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT else hot
     small = spread(data.join(keys, target, "left_anti"), target)
     big = spread(data.join(keys, target, "left_semi"), target, SAMPLE)

@@ -240,3 +240,19 @@ def test_ordinary_targets_are_dealt_into_tasks_by_their_rows(spark, monkeypatch)
 def test_matrices_of_one_task_are_bounded_at_any_executor_memory(spark, monkeypatch):
     monkeypatch.setattr(polish, "BYTES_PER_CELL", 1)
     assert polish.cells_per_task(spark) == polish.MOST_CELLS
+
+
+def test_only_targets_that_may_be_hot_are_counted_by_sample(spark, monkeypatch):
+    """The widest matrix of 21 rows has 11 x 11 cells: one sample with 11 rows and ten with one."""
+    counted, split = [], []
+    sizes, distributed = polish.matrix_sizes, polish.polish_distributed
+    monkeypatch.setattr(polish, "matrix_sizes", lambda df, *args: counted.append(
+        {r.target for r in df.select("target").distinct().collect()}) or sizes(df, *args))
+    monkeypatch.setattr(polish, "polish_distributed", lambda df, *args: split.append(df.count()) or distributed(df, *args))
+    rows = [("s0", p, "wide", float(p + 1)) for p in range(11)] + [(f"s{s}", 0, "wide", 2.0) for s in range(1, 11)]
+    rows += [(f"s{s}", p, f"t{t}", float(s + p + 1)) for t in range(20) for s in range(4) for p in range(3)]
+    df = spark.createDataFrame(rows, "sample string, probe long, target string, intensity double")
+    polish.summarize(df, "target", "intensity", hot_cells=121)
+    assert (counted, split) == ([], [])
+    polish.summarize(df, "target", "intensity", hot_cells=120)
+    assert (counted, split) == ([{"wide"}], [21])
