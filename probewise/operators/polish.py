@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.polish_kernel import nanmedian, layout, median_polish_stack
-from ..plans.joins import lookup_join
+from ..plans.joins import group_row_number, lookup_join
 from ..schema import PROBE, SAMPLE, VALUE
 from ..session import checkpoint_dir
 from .normalize import NORMALIZE_JOB_SQL, QUANTILE_NORMALIZE_PROBESETS_SQL
@@ -245,9 +245,11 @@ def polish_groups(df: DataFrame, target: str, output: str = "expression", align:
 
 
 def polish_distributed(df: DataFrame, target: str, output: str = "expression", align: str = "position",
-                       max_iterations: int = 10, eps: float = 0.01) -> DataFrame:
+                       max_iterations: int = 10, eps: float = 0.01, partitions: int | None = None) -> DataFrame:
     """Median polish with Spark aggregations only, for targets too large for one task.
 
+    Cells get their slots in ``partitions`` tasks, none of which needs a whole sample.
+
     Per iteration: exact column medians (grouped by target and slot), exact row
     medians (grouped by target and sample), per-target medians of the effects.
     The residual table is checkpointed each iteration; targets that converge
@@ -258,18 +260,15 @@ def polish_distributed(df: DataFrame, target: str, output: str = "expression", a
     spark = df.sparkSession
     checkpoint_dir(spark)
     from pyspark.sql import Window
+    by_value = [F.col(PROBE).asc(), F.col(VALUE).asc_nulls_last()]
+    cells = df.select(target, SAMPLE, PROBE, VALUE)
     if align == "position":
-        w = Window.partitionBy(target, SAMPLE).orderBy(F.col(PROBE).asc(), F.col(VALUE).asc_nulls_last())
-        cells = df.select(target, SAMPLE, PROBE, VALUE,
-                          (F.row_number().over(w) - 1).cast("long").alias(SLOT))
+        cells = group_row_number(cells, [target, SAMPLE], by_value, SLOT, partitions)
     else:
         w = Window.partitionBy(target, SAMPLE, PROBE).orderBy(F.col(VALUE).asc_nulls_last())
-        cells = df.select(target, SAMPLE, PROBE, VALUE,
-                          (F.row_number().over(w) - 1).cast("long").alias("_copy"))
-        key = Window.partitionBy(target).orderBy(PROBE, "_copy")
-        cols = cells.select(target, PROBE, "_copy").distinct() \
-            .withColumn(SLOT, (F.dense_rank().over(key) - 1).cast("long"))
-        cells = cells.join(cols, [target, PROBE, "_copy"]).drop("_copy")
+        cells = cells.withColumn("_copy", (F.row_number().over(w) - 1).cast("long"))
+        cols = group_row_number(cells.select(target, PROBE, "_copy").distinct(), [target], [PROBE, "_copy"], SLOT, partitions)
+        cells = lookup_join(cells, cols, [target, PROBE, "_copy"]).drop("_copy")
     cells = cells.select(target, SAMPLE, SLOT, F.col(VALUE).alias("r")).checkpoint()
     rows = cells.select(target, SAMPLE).distinct().withColumn("row_eff", F.lit(0.0))
     cols = cells.select(target, SLOT).distinct().withColumn("col_eff", F.lit(0.0))
@@ -388,8 +387,8 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
 
     Targets whose matrix has more than ``hot_cells`` cells (by default as many as
     a task has memory for) take the distributed path; the rest are fitted by the stacked NumPy kernel.  Hot targets are split
-    off before any shuffle and then spread by target and sample, so none of them
-    passes through one task.  Ordinary targets are dealt into ``partitions`` tasks,
+    off before any shuffle and then spread by target, sample and probe, so none of
+    them passes through one task, nor does one sample's share of them.  Ordinary targets are dealt into ``partitions`` tasks,
     and into more where ``TASK_ROWS`` demands it.  Rows with a null target are ignored.
 
     ``distinct=True`` counts rows that are equal in all columns of ``df`` once.
@@ -431,9 +430,9 @@ def median_polish_targets(df: DataFrame, target: str, output: str = "expression"
         return polish_groups(spread(data, target), target, output, align, max_iterations, eps, partitioned=True)
     keys = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT else hot
     small = spread(data.join(keys, target, "left_anti"), target)
-    big = spread(data.join(keys, target, "left_semi"), target, SAMPLE)
+    big = spread(data.join(keys, target, "left_semi"), target, SAMPLE, PROBE)
     return polish_groups(small, target, output, align, max_iterations, eps, partitioned=True).unionByName(
-        polish_distributed(big, target, output, align, max_iterations, eps))
+        polish_distributed(big, target, output, align, max_iterations, eps, tasks))
 
 
 def summarize(df: DataFrame, target: str, value: str, output: str = "expression", align: str = "position",

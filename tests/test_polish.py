@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from probewise.functions.polish_kernel import layout, median_polish_stack
 from probewise.operators import polish
 from probewise.plans import store
+from probewise.plans.joins import group_row_number
 
 P2 = {"1-24": [14, 15, 14], "25-74": [7, 4, 7], "75-199": [8, 2, 10], "200++": [15, 9, 10], "NA": [0, 2, 0]}
 
@@ -256,3 +257,12 @@ def test_only_targets_that_may_be_hot_are_counted_by_sample(spark, monkeypatch):
     assert (counted, split) == ([], [])
     polish.summarize(df, "target", "intensity", hot_cells=120)
     assert (counted, split) == ([{"wide"}], [21])
+
+
+def test_rows_of_a_large_sample_are_numbered_in_several_tasks(spark):
+    rows = spark.range(8000).selectExpr("'t' AS target", "IF(id < 7000, 'a', 'b') AS sample", "(id * 37) % 7000 AS probe")
+    got = group_row_number(rows, ["target", "sample"], ["probe"], "slot", 8)
+    assert max(r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()) < 3000
+    for sample, size in (("a", 7000), ("b", 1000)):
+        found = [(r.probe, r.slot) for r in got.where(F.col("sample") == sample).collect()]
+        assert len(found) == size and [slot for _, slot in sorted(found)] == list(range(size))
